@@ -42,9 +42,13 @@ def grain_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in FACT_GRAIN]
 
 
-def number_grain(grain: DataFrame) -> DataFrame:
-    """fs_key 1..n over distinct raw tuples in ascending tuple order, NULLs first."""
-    return assign_gapless_keys(grain, grain_order(), "fs_key")
+def number_grain(grain: DataFrame, per_day: bool = False) -> DataFrame:
+    """fs_key 1..n over distinct raw tuples in ascending tuple order, NULLs first; with
+    ``per_day`` the numbering restarts for each calendar day of last_update."""
+    if not per_day:
+        return assign_gapless_keys(grain, grain_order(), "fs_key")
+    days = grain.withColumn("_day", F.to_date("last_update"))
+    return assign_gapless_keys(days, grain_order(), "fs_key", group_by=["_day"]).drop("_day")
 
 
 def priced(grain: DataFrame, with_key: bool = True) -> DataFrame:
@@ -61,9 +65,11 @@ def priced(grain: DataFrame, with_key: bool = True) -> DataFrame:
         line_amount(F.col("quantity"), F.col("price")).alias("amount"))
 
 
-def build_fact(orders: DataFrame, products: DataFrame, keep: Column | None = None) -> DataFrame:
-    """Fact rows with gapless fs_key for the orders passing ``keep``."""
-    return priced(number_grain(fact_grain(orders, products, keep)))
+def build_fact(orders: DataFrame, products: DataFrame, keep: Column | None = None,
+               per_day: bool = False) -> DataFrame:
+    """Fact rows with gapless fs_key for the orders passing ``keep``; with ``per_day``
+    keys restart at 1 in each day's slice."""
+    return priced(number_grain(fact_grain(orders, products, keep), per_day))
 
 
 def unkeyed_fact(orders: DataFrame, products: DataFrame, keep: Column | None = None) -> DataFrame:
