@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.jobs.common import (AS_OF, BACKFILL_FIRST, BACKFILL_LAST, INCREMENT_DAY,
                                     SNAPSHOT_DAY, SNAPSHOT_FIRST, SNAPSHOT_LAST, new_warehouse)
 from ledgerloom.plans import warehouse as plan
-from ledgerloom.schemas import FACT_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_SUMMARY_COLUMNS
+from ledgerloom.schemas import (FACT_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, SNAPSHOT_COLUMNS,
+                                SNAPSHOT_SUMMARY_COLUMNS)
+from ledgerloom.sources.jdbc import override_types, read_in_ranges
 from ledgerloom.sources.tables import read_orders, read_products
 
 
@@ -82,3 +84,22 @@ def snapshot_backfill(spark: SparkSession, sf_dir: str, first: str = SNAPSHOT_FI
     plan.snapshot_days(wh, read_orders(spark, sf_dir, "order_detail"),
                        read_products(spark, sf_dir), first, last)
     return wh.table(plan.SNAPSHOT_SUMMARY).select(*SNAPSHOT_SUMMARY_COLUMNS)
+
+
+def import_products_full(spark: SparkSession, sf_dir: str, warehouse=None) -> DataFrame:
+    """Copy the whole product dimension (``products`` stands for the source table) into the
+    staging table with one reader, replacing all rows; a failed copy leaves the old rows."""
+    wh = warehouse or new_warehouse(spark, "import_products")
+    return plan.stage_products(wh, read_products(spark, sf_dir)).select(*PRODUCT_COLUMNS)
+
+
+def import_orders_split(spark: SparkSession, sf_dir: str, ranges: int = 4,
+                        warehouse=None) -> DataFrame:
+    """Copy ``order_detail`` (standing for the source table) in ``ranges`` parallel ranges of
+    last_update, forcing order_date to date and last_update to timestamp, into a dropped and
+    recreated staging table.  Rows with NULL or out-of-range versions are kept."""
+    wh = warehouse or new_warehouse(spark, "import_orders")
+    source = spark.read.parquet(f"{sf_dir.rstrip('/')}/order_detail.parquet")
+    split = read_in_ranges(source, "last_update", ranges)
+    typed = override_types(split, {"order_date": "date", "last_update": "timestamp_ntz"})
+    return plan.stage_orders(wh, typed).select(*ORDER_COLUMNS)

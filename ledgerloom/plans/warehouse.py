@@ -65,19 +65,22 @@ def stage_orders(wh: Warehouse, orders: DataFrame) -> DataFrame:
 
 def write_layers(wh: Warehouse, fact: DataFrame, staged: DataFrame,
                  days: list | None = None) -> None:
-    """Write summary, datamart and report from the written fact rows.
+    """Write summary, datamart and report from the fact rows just written.
 
     With ``days`` only those ``load_day`` partitions are replaced; otherwise each table is
-    replaced whole.  Each layer is read back from its table before the next one uses it.
+    replaced whole.  ``fact`` should be materialized (checkpointed) rows: each layer is
+    derived from it by aggregations, without listing the written tables again.
     """
-    def put(name: str, df: DataFrame) -> DataFrame:
+    def put(name: str, df: DataFrame) -> None:
         if days is None:
-            return _visible(wh.replace(name, _with_day(df), DAY, "fs_key"))
-        written = wh.replace_partitions(name, _with_day(df), DAY, days, "fs_key")
-        return _visible(written.filter(F.col(DAY).isin(days)))
-
-    summary = put(SUMMARY, build_summary(fact))
-    datamart = put(DATAMART, build_datamart(summary))
+            wh.replace(name, _with_day(df), DAY, "fs_key")
+        else:
+            wh.replace_partitions(name, _with_day(df), DAY, days, "fs_key")
+
+    summary = build_summary(fact)
+    datamart = build_datamart(summary)
+    put(SUMMARY, summary)
+    put(DATAMART, datamart)
     put(REPORT, build_report(summary, datamart, staged))
 
 
@@ -88,8 +91,9 @@ def initial_load(wh: Warehouse, orders: DataFrame, products: DataFrame,
     staged_products = stage_products(wh, products)
     staged = stage_orders(wh, orders)
     fact = build_fact(staged, staged_products, up_to(F.col("last_update"), as_of))
-    written = _visible(wh.replace(FACT, _with_day(fact), DAY, "fs_key"))
-    write_layers(wh, written, staged)
+    fact = fact.checkpoint(eager=True)
+    wh.replace(FACT, _with_day(fact), DAY, "fs_key")
+    write_layers(wh, fact, staged)
     return wh.table(FACT).select(*FACT_COLUMNS)
 
 
@@ -117,10 +121,10 @@ def incremental_load(wh: Warehouse, changes: DataFrame, products: DataFrame,
     extract_increment(wh, changes, day, day + dt.timedelta(days=1))
     merged = merge_increment(wh)
     slice_rows = build_fact(merged, staged_products, on_day(F.col("last_update"), day))
+    slice_rows = slice_rows.checkpoint(eager=True)
     fact = wh.replace_partitions(FACT, _with_day(slice_rows), DAY, [day], "fs_key")
-    fact_day = _visible(fact.filter(F.col(DAY) == date_lit(day)))
-    write_layers(wh, fact_day, merged, [day])
-    return fact_day.select(*FACT_COLUMNS)
+    write_layers(wh, slice_rows, merged, [day])
+    return _visible(fact.filter(F.col(DAY) == date_lit(day))).select(*FACT_COLUMNS)
 
 
 def delete_day(wh: Warehouse, name: str, day: str | dt.date) -> DataFrame:

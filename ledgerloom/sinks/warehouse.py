@@ -57,7 +57,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         if bucket_by:
-            writer = writer.bucketBy(self.buckets, bucket_by).sortBy(bucket_by)
+            writer = writer.bucketBy(self.buckets, bucket_by)
         writer.saveAsTable(f"`{self.database}`.`{stage}`")
         return stage
 

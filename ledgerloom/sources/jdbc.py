@@ -74,3 +74,35 @@ def read_changes(df: DataFrame, version_column: str, since=None, until=None) ->
     changed rows leave the source.
     """
     return df.filter(in_range(F.col(version_column), since, until))
+
+
+def split_ranges(lo, hi, parts: int, column: str):
+    """Predicates cutting ``column`` into ``parts`` ranges between ``lo`` and ``hi`` the way
+    Spark's JDBC reader does: the first range also takes NULL and everything below ``lo``,
+    the last everything from its start up, so together they cover every row exactly once."""
+    c = F.col(column)
+    if lo is None or hi is None or parts <= 1 or lo == hi:
+        return [F.lit(True)]
+    step = (hi - lo) / parts
+    cuts = [lo + step * i for i in range(1, parts)]
+
+    def lit(v):
+        if isinstance(v, dt.datetime):
+            return F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz")
+        return F.lit(v)
+
+    preds = [c.isNull() | (c < lit(cuts[0]))]
+    preds += [(c >= lit(a)) & (c < lit(b)) for a, b in zip(cuts, cuts[1:])]
+    preds.append(c >= lit(cuts[-1]))
+    return preds
+
+
+def read_in_ranges(df: DataFrame, column: str, parts: int) -> DataFrame:
+    """Read any source in ``parts`` ranges of ``column`` (one scan per range, each with its
+    range predicate pushed into the source), as a split import does against a database."""
+    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    pieces = [df.filter(p) for p in split_ranges(bounds["lo"], bounds["hi"], parts, column)]
+    result = pieces[0]
+    for piece in pieces[1:]:
+        result = result.unionByName(piece)
+    return result

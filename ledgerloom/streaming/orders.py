@@ -107,8 +107,7 @@ def rebuild_days(wh: Warehouse, merged: DataFrame, products: DataFrame,
                  days: list[dt.date]) -> None:
     """Replace the given days' slices of fact, summary, datamart and report."""
     day_of = F.to_date(F.col("last_update"))
-    slices = build_fact(merged, products, day_of.isin(days), per_day=True)
-    fact = wh.replace_partitions(plan.FACT, slices.withColumn(plan.DAY, F.to_date("load_time")),
-                                 plan.DAY, days, "fs_key")
-    fact_days = fact.filter(F.col(plan.DAY).isin(days)).drop(plan.DAY)
-    plan.write_layers(wh, fact_days, merged, days)
+    slices = build_fact(merged, products, day_of.isin(days), per_day=True).checkpoint(eager=True)
+    wh.replace_partitions(plan.FACT, slices.withColumn(plan.DAY, F.to_date("load_time")),
+                          plan.DAY, days, "fs_key")
+    plan.write_layers(wh, slices, merged, days)

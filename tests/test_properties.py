@@ -100,3 +100,11 @@ def test_jobs_run_on_odd_tables(spark, data_dir):
     counts = {r["outcome"]: r["lines"] for r in files.load_outcome_counts(spark, odd).collect()}
     total = spark.read.parquet(f"{odd}/order_file_lines.parquet").count()
     assert sum(counts.values()) == total
+
+
+@pytest.mark.parametrize("parts", [1, 2, 5])
+def test_range_split_read_keeps_every_row(spark, parts):
+    from ledgerloom.sources.jdbc import read_in_ranges
+    rows = [(i, None if i % 7 == 0 else ts(D1, i % 24)) for i in range(60)]
+    df = spark.createDataFrame(rows, "id int, lu timestamp_ntz")
+    assert sorted(read_in_ranges(df, "lu", parts).collect()) == sorted(df.collect())

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from ledgerloom.jobs import files, migration, orders, profiles, sales
+from ledgerloom.jobs import files, loads, migration, orders, profiles, sales
 from ledgerloom.jobs.reference import reference_sql
 
 TABLES = ["order_detail", "order_changes", "products", "order_file_lines",
@@ -58,6 +58,10 @@ JOBS = {
     "order_revision_counts": profiles.order_revision_counts,
     "unknown_product_orders": profiles.unknown_product_orders,
     "duplicate_product_ids": profiles.duplicate_product_ids,
+    "import_products_full": loads.import_products_full,
+    "import_orders_split": loads.import_orders_split,
+    "snapshot_load": loads.snapshot_load,
+    "snapshot_backfill": loads.snapshot_backfill,
 }
 
 
@@ -91,5 +95,4 @@ def test_job_matches_reference_sql(spark, duck, data_dir, name):
 
 
 def test_every_reference_sql_has_a_job():
-    assert set(reference_sql()) - set(JOBS) <= {"snapshot_load", "snapshot_backfill",
-                                                "warehouse_load_dispatch"}
+    assert set(reference_sql()) - set(JOBS) <= {"warehouse_load_dispatch"}
