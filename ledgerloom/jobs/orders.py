@@ -93,3 +93,30 @@ def late_rows_outside_slice(spark: SparkSession, sf_dir: str, as_of: str = AS_OF
 
 def rebuild_cutoff(day: str):
     return end_of_day(day)
+
+
+def change_extract_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each changed row would do to the staged base, counted per change day.
+
+    kind is the first that applies: 'unkeyed' (NULL order id or version), 'new_order'
+    (order id absent from the base), 'redelivery' (an exact copy of a base row), 'stale'
+    (older than the base's newest version of the order), 'tie' (at that newest version
+    with other values) or 'update' (newer).  change_day is the day of last_update.
+    """
+    base, changes = _both(spark, sf_dir)
+    newest = (base.filter(F.col("order_id").isNotNull()).groupBy("order_id")
+              .agg(F.max("last_update").alias("_base_newest"), F.lit(True).alias("_known")))
+    copies = base.select(F.struct(*ORDER_COLUMNS).alias("_row")).distinct() \
+        .withColumn("_copy", F.lit(True))
+    rows = changes.withColumn("_row", F.struct(*ORDER_COLUMNS))
+    marked = (lookup_join(rows, newest, ["order_id"], "left")
+              .join(copies, "_row", "left"))
+    lu, newest_lu = F.col("last_update"), F.col("_base_newest")
+    kind = (F.when(F.col("order_id").isNull() | lu.isNull(), "unkeyed")
+            .when(F.col("_known").isNull(), "new_order")
+            .when(F.col("_copy").isNotNull(), "redelivery")
+            .when(newest_lu.isNotNull() & (lu < newest_lu), "stale")
+            .when(newest_lu.isNotNull() & (lu == newest_lu), "tie")
+            .otherwise("update"))
+    return (marked.groupBy(F.to_date(lu).alias("change_day"), kind.alias("kind"))
+            .agg(F.count(F.lit(1)).alias("rows")))

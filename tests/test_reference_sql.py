@@ -21,6 +21,7 @@ JOBS = {
     "stale_changes_rejected": orders.stale_changes_rejected,
     "extract_changed_orders": orders.extract_changed_orders,
     "late_rows_outside_slice": orders.late_rows_outside_slice,
+    "change_extract_profile": orders.change_extract_profile,
     "enrich_with_product_key": sales.enrich_with_product_key,
     "assign_fs_keys": sales.assign_fs_keys,
     "build_fact_day_slice": sales.build_fact_day_slice,
