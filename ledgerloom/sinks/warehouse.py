@@ -29,11 +29,16 @@ class Warehouse:
     """A catalog database whose tables live under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, database: str = "ledgerloom",
-                 buckets: int = 3):
+                 buckets: int = 3, fmt: str = "parquet"):
+        """``buckets``: hash buckets on the bucket column of bucketed tables (the reporting
+        tables); ``fmt``: file format of every table, ``parquet`` or ``orc``."""
+        if fmt not in ("parquet", "orc"):
+            raise ValueError(f"unsupported table format {fmt!r}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
         self.buckets = buckets
+        self.fmt = fmt
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_db'")
 
     # names -----------------------------------------------------------------------------
@@ -53,7 +58,7 @@ class Warehouse:
     def _stage(self, name: str, df: DataFrame, path: str, partition_by: str | None,
                bucket_by: str | None) -> str:
         stage = f"_stage_{name}_{uuid.uuid4().hex[:8]}"
-        writer = df.write.format("parquet").option("path", path)
+        writer = df.write.format(self.fmt).option("path", path)
         if partition_by:
             writer = writer.partitionBy(partition_by)
         if bucket_by:
@@ -101,7 +106,7 @@ class Warehouse:
             spec = f"{partition_by}={text}"
             folder = f"{path}/{spec}"
             if not self._has_files(folder):
-                df.limit(0).drop(partition_by).write.format("parquet").mode("append").save(folder)
+                df.limit(0).drop(partition_by).write.format(self.fmt).mode("append").save(folder)
             clause = f"PARTITION ({partition_by}='{text}')"
             if spec in present:
                 self.spark.sql(f"ALTER TABLE {self.qualified(name)} {clause} SET LOCATION '{folder}'")
@@ -118,13 +123,18 @@ class Warehouse:
         df.select(*columns).write.insertInto(self.qualified(name))
         return self.table(name)
 
+    def define_view(self, name: str, df: DataFrame) -> DataFrame:
+        """Name a query for the session (dropped and recreated on each call)."""
+        df.createOrReplaceTempView(name)
+        return self.spark.table(name)
+
     def drop(self, name: str) -> None:
         """Forget a table; its files stay where they are."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     def _has_files(self, folder: str) -> bool:
         try:
-            return self.spark.read.format("parquet").load(folder).inputFiles() != []
+            return self.spark.read.format(self.fmt).load(folder).inputFiles() != []
         except Exception:
             return False
 

@@ -18,7 +18,7 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     to number lines exactly; load files are produced one per batch and sized accordingly.
     A final newline does not start an extra line.
     """
-    files = (spark.read.option("wholetext", True).text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_name").alias("source_file"),
                      F.col("value").alias("text")))
     body = F.regexp_replace("text", r"\n\z", "")
