@@ -118,3 +118,20 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFram
     return (spread.withColumn("_rep", F.explode(F.sequence(F.lit(1).cast("bigint"),
                                                            F.col("_size"))))
             .drop("_chunk", "_size", "_rep"))
+
+
+def sampled_hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+                     fraction: float = 1e-3, seed: int = 17) -> list[tuple]:
+    """Key values that probably hold more than ``rows_per_task`` rows, found from a
+    Bernoulli sample of the key columns only (column pruning keeps the scan narrow).
+
+    A key is reported when its sampled count reaches half its expected count at the
+    threshold, so the list has at most (sampled rows) / (that count) entries: a bound that
+    does not grow with the number of distinct keys.  Which keys are reported only decides
+    how rows are routed, never which rows come out, so the sample need not be exact.
+    """
+    needed = max(1, int(rows_per_task * fraction / 2))
+    sampled = (df.select(*keys).dropna().sample(fraction=fraction, seed=seed)
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("_hits"))
+               .filter(F.col("_hits") >= needed))
+    return [tuple(r[k] for k in keys) for r in sampled.collect()]

@@ -7,17 +7,18 @@ NULL cannot take part and disappear.
 
 The merge is one shuffle on the key: a window computes each key's newest version and the
 following DISTINCT reuses that hash partitioning (its grouping columns include the key),
-so no second exchange is planned.  Rows of a key stay in one task, which suits order keys
-(a handful of versions each); the window spills rather than failing if a key is large.
+so no second exchange is planned.  Keys too large for one task are found by sampling and
+merged apart with aggregations and a broadcast of their newest versions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.functions.time import up_to
-from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.joins import DEFAULT_ROWS_PER_TASK, lookup_join, sampled_hot_keys
 
 
 def union_positional(*frames: DataFrame) -> DataFrame:
@@ -39,10 +40,34 @@ def newest_version(rows: DataFrame, key: str = "order_id", version: str = "last_
     return rows.groupBy(key).agg(F.max(version).alias(out))
 
 
-def latest_versions(rows: DataFrame, key: str = "order_id",
-                    version: str = "last_update") -> DataFrame:
-    """Distinct rows carrying their key's newest version; NULL key or version drops."""
+def latest_versions(rows: DataFrame, key: str = "order_id", version: str = "last_update",
+                    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+                    sample_fraction: float = 1e-3) -> DataFrame:
+    """Distinct rows carrying their key's newest version; NULL key or version drops.
+
+    Ordinary keys go through one window on the key.  Keys that a sample shows to hold
+    more rows than one task should (``sampled_hot_keys``) are split off: their newest
+    versions come from a partially aggregated GROUP BY and are broadcast back (there are
+    few such keys), and their DISTINCT hashes on all columns, so no task holds a hot key.
+    """
     present = rows.filter(F.col(key).isNotNull() & F.col(version).isNotNull())
+    hot = sampled_hot_keys(present, [key], rows_per_task, sample_fraction)
+    if not hot:
+        return _latest_by_window(present, key, version)
+    spark = rows.sparkSession
+    key_type = present.schema[key].dataType
+    hot_keys = F.broadcast(spark.createDataFrame([(k[0],) for k in hot],
+                                                 T.StructType([T.StructField(key, key_type)])))
+    cold = _latest_by_window(present.join(hot_keys, key, "left_anti"), key, version)
+    hot_rows = present.join(hot_keys, key, "left_semi")
+    newest = hot_rows.groupBy(key).agg(F.max(version).alias("_newest"))
+    hot_latest = (hot_rows.join(F.broadcast(newest), key)
+                  .filter(F.col(version) == F.col("_newest"))
+                  .drop("_newest").select(*rows.columns).distinct())
+    return cold.unionByName(hot_latest)
+
+
+def _latest_by_window(present: DataFrame, key: str, version: str) -> DataFrame:
     newest = F.max(version).over(Window.partitionBy(key))
     return (present.withColumn("_newest", newest)
             .filter(F.col(version) == F.col("_newest"))

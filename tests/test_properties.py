@@ -108,3 +108,17 @@ def test_range_split_read_keeps_every_row(spark, parts):
     rows = [(i, None if i % 7 == 0 else ts(D1, i % 24)) for i in range(60)]
     df = spark.createDataFrame(rows, "id int, lu timestamp_ntz")
     assert sorted(read_in_ranges(df, "lu", parts).collect()) == sorted(df.collect())
+
+
+def test_latest_versions_with_a_hot_key(spark):
+    from ledgerloom.operators.versions import latest_versions
+    rows = [(1, D1, "A", q, "1.00", ts(D1, q % 5)) for q in range(300)] + \
+           [(1, D1, "A", 4, "1.00", ts(D1, 4))] + \
+           [(k, D2, "B", 1, "1.00", ts(D2, k % 3)) for k in range(2, 40)]
+    df = orders(spark, rows)
+    from ledgerloom.operators.joins import sampled_hot_keys
+    assert sampled_hot_keys(df, ["order_id"], rows_per_task=50, fraction=1.0) == [(1,)]
+    split = latest_versions(df, rows_per_task=50, sample_fraction=1.0)
+    plain = latest_versions(df, rows_per_task=10 ** 9)
+    assert Counter(split.collect()) == Counter(plain.collect())
+    assert split.filter(F.col("order_id") == 1).count() == 60
