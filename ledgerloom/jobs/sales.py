@@ -213,8 +213,13 @@ def snapshot_daily_totals(spark: SparkSession, sf_dir: str, day: str = SNAPSHOT_
     return daily_totals(rows)
 
 
-def approx_distinct_orders_per_day(spark: SparkSession, sf_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct order ids per order date (1% standard error)."""
+def approx_distinct_orders_per_day(spark: SparkSession, sf_dir: str, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate of distinct order ids per order date.
+
+    Each task sends one sketch per date instead of shuffling (date, order id) pairs.  A
+    0.5% standard error (2^16 registers, ~48 KB per date and task) keeps small dates, where
+    a register collision costs a whole order, within a few percent.
+    """
     orders = read_orders(spark, sf_dir, "order_detail")
     return (orders.filter(F.col("order_date").isNotNull()).groupBy("order_date")
             .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("orders_estimate")))
