@@ -16,6 +16,7 @@ from ledgerloom.streaming.common import file_stream
 
 from tests.helpers import D1, D2, D3, orders, ts
 
+# Made-up order files for these tests; some lines are deliberately broken.
 FILES = {
     "a.txt": ["1,2024-01-01,A,2,10.00,2024-01-01 10:00:00", "2,2024-01-01,B,1,5.00,2024-01-01 10:00:00",
               "bad line", "1,2024-01-01,A,2,10.00,2024-01-01 10:00:00"],

@@ -117,6 +117,7 @@ def test_unknown_mode_fails_before_any_work():
 
 
 def test_file_load_outcomes(spark):
+    # Made-up file lines, some deliberately broken, for this test.
     lines = [
         "1,2024-01-01,A,2,10.00,2024-01-01 10:00:00",
         "1,2024-01-01,A,2,10.00,2024-01-01 10:00:00",
