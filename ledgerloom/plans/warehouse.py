@@ -113,11 +113,14 @@ def merge_increment(wh: Warehouse) -> DataFrame:
     return written
 
 
-def incremental_load(wh: Warehouse, changes: DataFrame, products: DataFrame,
+def incremental_load(wh: Warehouse, changes: DataFrame, products: DataFrame | None,
                      day: str | dt.date | None = None) -> DataFrame:
-    """One day's increment; returns the new fact slice for that day."""
+    """One day's increment; returns the new fact slice for that day.
+
+    ``products`` refreshes the product staging table first; ``None`` keeps the staged one
+    (a backfill stages it once for all its days)."""
     day = as_date(day) if day is not None else dt.date.today()
-    staged_products = stage_products(wh, products)
+    staged_products = stage_products(wh, products) if products is not None else wh.table(PRODUCTS)
     extract_increment(wh, changes, day, day + dt.timedelta(days=1))
     merged = merge_increment(wh)
     slice_rows = build_fact(merged, staged_products, on_day(F.col("last_update"), day))
@@ -195,10 +198,11 @@ def backfill_days(wh: Warehouse, changes: DataFrame, products: DataFrame,
     """
     start, stop = as_date(first), as_date(last)
     done = finished_days(wh)
+    stage_products(wh, products)
     day = start
     while day <= stop:
         if day not in done:
-            incremental_load(wh, changes, products, day)
+            incremental_load(wh, changes, None, day)
             log = wh.spark.range(1).select(date_lit(day).alias("day"),
                                            F.current_timestamp().alias("finished_at"))
             wh.append(RUNS, log)
