@@ -164,3 +164,20 @@ def test_migration_check(spark):
     assert ids == [2, 3, 3, 4]
     empty = source.limit(0)
     assert migration.check_migration(empty, target).first().asDict() == {"diff": 0, "passed": True}
+
+
+def test_backfill_resumes_and_reruns_cleanly(spark, wh):
+    plan.initial_load(wh, orders(spark, INITIAL_ROWS), products(spark), ts(D2, 23))
+    changes = orders(spark, CHANGE_ROWS)
+    plan.backfill_days(wh, changes, products(spark), D2, D2)
+    resumed = as_tuples(plan.backfill_days(wh, changes, products(spark), D2, D3))
+    assert sorted(r[0] for r in wh.table(plan.RUNS).select("day").collect()) == [D2, D3]
+    assert as_tuples(plan.backfill_days(wh, changes, products(spark), D2, D3)) == resumed
+
+    fresh = Warehouse(spark, default_warehouse_root(spark, "fresh"),
+                      database=f"t_fresh_{dt.datetime.now().strftime('%H%M%S%f')}")
+    plan.initial_load(fresh, orders(spark, INITIAL_ROWS), products(spark), ts(D2, 23))
+    assert as_tuples(plan.backfill_days(fresh, changes, products(spark), D2, D3)) == resumed
+    # The D2 slice is rebuilt from the merged base: order 7 (late, D2 15:00) joins it.
+    d2 = wh.table(plan.FACT).filter(F.col("load_day") == D2)
+    assert sorted(r["order_id"] for r in d2.collect()) == [3, 4, 7]
