@@ -103,3 +103,14 @@ def import_orders_split(spark: SparkSession, sf_dir: str, ranges: int = 4,
     split = read_in_ranges(source, "last_update", ranges)
     typed = override_types(split, {"order_date": "date", "last_update": "timestamp_ntz"})
     return plan.stage_orders(wh, typed).select(*ORDER_COLUMNS)
+
+
+def report_after_increment(spark: SparkSession, sf_dir: str, as_of: str = AS_OF,
+                           day: str = INCREMENT_DAY, warehouse=None) -> DataFrame:
+    """The whole report table after an initial load as of ``as_of`` and one increment for
+    ``day``: rows of other days keep the fan-out counts of the initial load; only ``day``'s
+    rows are recomputed over the merged base."""
+    wh = warehouse or new_warehouse(spark, "report_after_increment")
+    initial_load(spark, sf_dir, as_of, wh)
+    incremental_load(spark, sf_dir, day, wh)
+    return wh.table(plan.REPORT).select("fs_key", "load_time", "totalmrpsales")
