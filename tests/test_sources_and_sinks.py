@@ -70,3 +70,18 @@ def test_replace_partitions_leaves_other_days(spark):
                           "load_day", [D2], "fs_key")
     assert as_tuples(wh.table("t"), "fs_key", "load_day") == [(1, D1), (9, D2)]
     assert set(wh.table("t").filter(F.col("load_day") == D1).inputFiles()) == files_before
+
+
+def test_read_line_files_across_splits(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    text = [f"{i},line" for i in range(1, 3001)]
+    with open(os.path.join(folder, "big.txt"), "w", newline="") as f:
+        f.write("\n".join(text) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_line_files(spark, folder)
+        assert df.rdd.getNumPartitions() > 1
+        got = {r["line_no"]: r["raw_line"] for r in df.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {i + 1: line for i, line in enumerate(text)}
