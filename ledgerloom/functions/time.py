@@ -69,11 +69,6 @@ def end_of_day(day: str | dt.date) -> dt.datetime:
     return dt.datetime.combine(as_date(day), dt.time(23, 59, 59, 999999))
 
 
-def days_between(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
-    start, stop = as_date(first), as_date(last)
-    return [start + dt.timedelta(days=i) for i in range((stop - start).days + 1)]
-
-
 def now_instant() -> dt.datetime:
     """The run instant, read once, to the second."""
     return dt.datetime.now().replace(microsecond=0)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.time import end_of_day, on_day, up_to
+from ledgerloom.functions.time import on_day, up_to
 from ledgerloom.jobs.common import AS_OF, EXTRACT_SINCE, EXTRACT_UNTIL, INCREMENT_DAY, \
     RECONSTRUCT_AT, new_warehouse
 from ledgerloom.operators.joins import lookup_join
-from ledgerloom.operators.versions import (latest_versions, newest_version, reconcile,
+from ledgerloom.operators.versions import (newest_version, reconcile,
                                            stale_rows, union_distinct, union_positional,
                                            version_ties, versions_as_of)
 from ledgerloom.plans import warehouse as plan
@@ -91,10 +91,6 @@ def late_rows_outside_slice(spark: SparkSession, sf_dir: str, as_of: str = AS_OF
     return after.unionByName(never_loaded).distinct()
 
 
-def rebuild_cutoff(day: str):
-    return end_of_day(day)
-
-
 def change_extract_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each changed row would do to the staged base, counted per change day.
 

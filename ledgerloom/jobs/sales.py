@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import to_money
-from ledgerloom.functions.time import end_of_day, on_day, up_to
+from ledgerloom.functions.time import date_lit, end_of_day, on_day, up_to
 from ledgerloom.jobs.common import AS_OF, INCREMENT_DAY, SLICE_DAY, SNAPSHOT_DAY
 from ledgerloom.operators.layers import (build_datamart, build_report, build_summary,
                                          report_join_rows)
-from ledgerloom.operators.versions import latest_versions, reconcile, union_positional
+from ledgerloom.operators.versions import reconcile, union_positional
 from ledgerloom.plans.fact import (build_fact, enrich, fact_grain, number_grain, snapshot_rows,
                                    unkeyed_fact)
 from ledgerloom.plans.warehouse import daily_totals
-from ledgerloom.functions.time import date_lit, in_range
 from ledgerloom.schemas import FACT_COLUMNS, FACT_GRAIN, ORDER_COLUMNS
 from ledgerloom.sources.tables import read_orders, read_products
 

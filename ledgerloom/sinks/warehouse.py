@@ -20,7 +20,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.session import shuffle_width
 
@@ -137,12 +136,3 @@ class Warehouse:
             return self.spark.read.format(self.fmt).load(folder).inputFiles() != []
         except Exception:
             return False
-
-
-def partition_values(df: DataFrame, column: str) -> list:
-    """Distinct values of a partition column (bounded: one per day in the slice)."""
-    return [r[0] for r in df.select(column).distinct().collect()]
-
-
-def load_day(column: str = "load_time"):
-    return F.to_date(F.col(column))
