@@ -16,6 +16,7 @@ once (``as_of`` or ``day``), never per statement.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,9 +80,14 @@ def write_layers(wh: Warehouse, fact: DataFrame, staged: DataFrame,
 
     summary = build_summary(fact)
     datamart = build_datamart(summary)
-    put(SUMMARY, summary)
-    put(DATAMART, datamart)
-    put(REPORT, build_report(summary, datamart, staged))
+    report = build_report(summary, datamart, staged)
+    # The layers depend only on the fact rows: their writes are independent Spark jobs and
+    # run concurrently; each table still switches only after its own write has committed.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        writes = [pool.submit(put, name, df) for name, df in
+                  ((SUMMARY, summary), (DATAMART, datamart), (REPORT, report))]
+        for write in writes:
+            write.result()
 
 
 def initial_load(wh: Warehouse, orders: DataFrame, products: DataFrame,
