@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.jobs.common import (AS_OF, BACKFILL_FIRST, BACKFILL_LAST, INCREMENT_DAY,
                                     SNAPSHOT_DAY, SNAPSHOT_FIRST, SNAPSHOT_LAST, new_warehouse)
@@ -114,3 +115,16 @@ def report_after_increment(spark: SparkSession, sf_dir: str, as_of: str = AS_OF,
     initial_load(spark, sf_dir, as_of, wh)
     incremental_load(spark, sf_dir, day, wh)
     return wh.table(plan.REPORT).select("fs_key", "load_time", "totalmrpsales")
+
+
+def fact_key_integrity(spark: SparkSession, sf_dir: str, as_of: str = AS_OF,
+                       day: str = INCREMENT_DAY, warehouse=None) -> DataFrame:
+    """Per load day of the fact after an initial load and one increment: rows, distinct
+    fs_key values, smallest and largest key, and whether the keys of that day's slice are
+    unique.  Keys restart at 1 in an increment's slice, so they repeat across days."""
+    fact = fact_after_increment(spark, sf_dir, as_of, day, warehouse)
+    per_day = (fact.groupBy(F.to_date("load_time").alias("load_day"))
+               .agg(F.count(F.lit(1)).alias("fact_rows"),
+                    F.count_distinct("fs_key").alias("distinct_keys"),
+                    F.min("fs_key").alias("min_key"), F.max("fs_key").alias("max_key")))
+    return per_day.withColumn("unique_keys", F.col("fact_rows") == F.col("distinct_keys"))

@@ -103,4 +103,4 @@ def test_every_reference_sql_has_a_job():
     # The daily backfill (fourteen committed runs) is checked against its SQL by the
     # registered-query comparison rather than here, to keep the suite short.
     assert set(reference_sql()) - set(JOBS) <= {"warehouse_load_dispatch", "backfill_day_range",
-                                                "report_after_increment"}
+                                                "report_after_increment", "fact_key_integrity"}
