@@ -70,7 +70,7 @@ def build_report_layer(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) ->
     """Report measure per datamart key and load time, with the fan-out over staged orders
     of the same date kept in the numbers (computed in factored form)."""
     orders, fact = _fact_as_of(spark, sf_dir, as_of)
-    summary = build_summary(fact)
+    summary = build_summary(fact).checkpoint(eager=True)
     return build_report(summary, build_datamart(summary), orders)
 
 
@@ -97,7 +97,7 @@ def incremental_slice(spark: SparkSession, sf_dir: str, day: str = INCREMENT_DAY
 def build_report_day_slice(spark: SparkSession, sf_dir: str, day: str = INCREMENT_DAY) -> DataFrame:
     """Report rows for one increment day's slice, fanned out over the merged base."""
     merged, fact = _increment_slice(spark, sf_dir, day)
-    summary = build_summary(fact)
+    summary = build_summary(fact).checkpoint(eager=True)
     return build_report(summary, build_datamart(summary), merged)
 
 

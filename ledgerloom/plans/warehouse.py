@@ -78,7 +78,8 @@ def write_layers(wh: Warehouse, fact: DataFrame, staged: DataFrame,
         else:
             wh.replace_partitions(name, _with_day(df), DAY, days, "fs_key")
 
-    summary = build_summary(fact)
+    # The summary feeds its own table, the datamart and the report (twice): aggregate once.
+    summary = build_summary(fact).checkpoint(eager=True)
     datamart = build_datamart(summary)
     report = build_report(summary, datamart, staged)
     # The layers depend only on the fact rows: their writes are independent Spark jobs and
