@@ -11,8 +11,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Reliable checkpoints cut lineage so that a lost executor never forces a recompute
-    from the sources.  When the session has no checkpoint folder (a local test session),
-    one is made under the session's warehouse folder, which is shared storage on a cluster.
+    from the sources.  Only a session on one machine may do without the setting: its folder is
+    then made under the session's warehouse folder.  On a cluster that could be each
+    executor's own disk, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -20,8 +21,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
