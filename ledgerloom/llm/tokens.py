@@ -10,7 +10,10 @@ from tokenizers import Tokenizer
 
 #: The split of byte-level BPE: contractions, words, numbers and signs, each with one space before.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-WORDS_KEPT = 1_500_000
+#: Byte-level BPE shows printable bytes as themselves and the others, in order, from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+KEPT = 1_200_000
 
 
 class _Pieces(dict):
@@ -28,11 +31,14 @@ class _Pieces(dict):
 
 
 class _Words(dict):
-    def __init__(self, encode):
-        self.encode = encode
+    """Ids of single words, as bytes, by the tokenizer's merges alone."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.merge = tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.encode(word)
+        shown = word.encode().decode("latin-1").translate(BYTE_SIGNS)
+        ids = self[word] = np.array([t.id for t in self.merge(shown)], "<u4").tobytes()
         return ids
 
 
@@ -49,7 +55,8 @@ class CachedTokenizer:
     def __init__(self, source: str):
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.encode_special_tokens = True
-        self._clear()
+        self.words = _Words(self.tokenizer)
+        self.first, self.rest = _Pieces("", self.words.__getitem__), _Pieces(" ", self.words.__getitem__)
 
     @classmethod
     def shared(cls, source: str) -> CachedTokenizer:
@@ -58,10 +65,6 @@ class CachedTokenizer:
             cls._shared = source, cls(source)
         return cls._shared[1]
 
-    def _clear(self) -> None:
-        words = _Words(self._whole)
-        self.first, self.rest = _Pieces("", words.__getitem__), _Pieces(" ", words.__getitem__)
-
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -69,8 +72,9 @@ class CachedTokenizer:
         """Ids as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if len(self.rest) > WORDS_KEPT:
-            self._clear()
+        for kept in (self.first, self.rest, self.words):
+            if len(kept) > KEPT:
+                kept.clear()
         first, *rest = text.split(" ")
         try:
             return self.first[first] + b"".join(map(self.rest.__getitem__, rest))
