@@ -19,8 +19,9 @@ from ledgerloom.llm.common import cut_lineage
 from ledgerloom.llm.ngram_trie import TrigramTrie, discount, to_disk
 
 WORDS, CELLS, TOKENS = 0, 1, 2
-#: Neighbours of a text's first and last token.
-START, NONE = np.uint64(1), np.uint64(2)
+#: Frequent words are numbered by themselves; words before the scored pair share as many classes.
+OFTEN_BITS = 17
+START = 2 << OFTEN_BITS
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,28 +71,43 @@ class SingleWords:
     divided among all words, by their spelling or by a part of the corpus.
     """
 
-    SHARE, DISCOUNT = 2.0**-17, 0.75
+    SHARE, DISCOUNT = 2.0**-OFTEN_BITS, 0.75
 
     def __init__(self, counts: dict[int, int], tokens: int):
         known = sorted(k for k, n in counts.items() if n >= tokens * self.SHARE)
         self.words = np.array(known or [0], np.uint64)
         self.chance = np.array([(counts[k] - self.DISCOUNT) / tokens for k in known] or [0.0])
 
-    def mix(self, hashes: np.ndarray, spelled: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
-        """Probabilities of words given those by spelling; ``seen`` counts them in a part of the corpus."""
+    def number(self, hashes: np.ndarray) -> np.ndarray:
+        """A frequent word's place in the table; for others 32 bits of the hash, above all places."""
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        often, rest = self.words[at] == hashes, spelled
+        return np.where(self.words[at] == hashes, at, (hashes >> np.uint64(32)).astype(np.int64) + (1 << OFTEN_BITS))
+
+    def mix(self, numbers: np.ndarray, spelled: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
+        """Probabilities of words given those by spelling; ``seen`` counts them in a part of the corpus."""
+        often, rest = numbers < 1 << OFTEN_BITS, spelled
         if seen is not None and (rare := np.where(often, 0, seen)).any():
             cut, total = discount(rare), rare.sum()
             rest = np.maximum(rare - cut, 0) / total + cut * (rare > 0).sum() / total * spelled
-        return np.where(often, self.chance[at], 0) + (1 - self.chance.sum()) * rest
+        return np.where(often, self.chance[np.where(often, numbers, 0)], 0) + (1 - self.chance.sum()) * rest
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
 
 
-def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling):
+def _planes(values: np.ndarray) -> np.ndarray:
+    """Unsigned numbers as one row for each byte they need, which compresses far better."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+
+
+def _join(planes: np.ndarray) -> np.ndarray:
+    """The numbers that ``_planes`` took apart."""
+    return sum(p.astype(np.int64) << 8 * i for i, p in enumerate(planes))
+
+
+def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling, singles: SingleWords):
     """Build the function that sends every token, with its neighbours, to the shard of its word.
 
     A frequent word is many contexts: one for each class of the word before it.  The number
@@ -102,26 +118,32 @@ def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = TaskContext.get().partitionId() << 33
         for words, texts, keys, learn in _read(batches, 1 << 22):
-            hashes = _hashes(words)
-            logs = np.append(base.logs(words), [0, 0]).astype(np.float32)
-            hashes = np.append(hashes, [START, NONE])
+            hashes, logs = _hashes(words), base.logs(words)
+            numbers = singles.number(hashes)
+            start = np.log10(singles.mix(numbers, 10**logs))
             own, sizes = np.concatenate(texts), np.fromiter(map(len, texts), np.int64, len(texts))
-            text, ends = np.repeat(np.arange(len(texts), dtype=np.uint32), sizes), np.cumsum(sizes)
-            before, after = np.roll(own, 1), np.roll(own, -1)
-            before[ends - sizes], after[ends - 1] = len(words), len(words) + 1
+            text, ends = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes)
             split = np.ones(len(hashes), np.uint64)
             if len(often):
                 at = np.minimum(np.searchsorted(often, hashes), len(often) - 1)
                 split = np.where(often[at] == hashes, classes[at], split)
-            part = ((hashes[before] >> np.uint64(20)) % split[own]).astype(np.uint32)
+            last = np.where(numbers < 1 << OFTEN_BITS, numbers, numbers % (1 << OFTEN_BITS) + (1 << OFTEN_BITS))[np.roll(own, 1)]
+            last[ends - sizes] = START
+            follows = np.ones(len(own), bool)
+            follows[ends - 1] = False
+            after = np.roll(own, -1)
+            part = (last.astype(np.uint64) * MIX >> np.uint64(40)) % split[own]
             shard = (((hashes[own] + part * MIX) * MIX >> np.uint64(32)) % np.uint64(shards)).astype(np.uint32)
             order = np.argsort(shard.astype(np.uint16) if shards <= 1 << 16 else shard, kind="stable")
             cuts = np.flatnonzero(np.diff(shard[order], prepend=shards + 1))
             for chosen in np.split(order, cuts[1:]):
-                used, codes = np.unique(np.concatenate([before[chosen], own[chosen], after[chosen]]), return_inverse=True)
+                middles, middle = np.unique(own[chosen], return_inverse=True)
+                nexts, following = np.unique(after[chosen], return_inverse=True)
                 there, of = np.unique(text[chosen], return_inverse=True)
-                block = {"hashes": hashes[used], "logs": logs[used], "codes": codes.astype(np.uint32).reshape(3, -1),
-                         "part": part[chosen], "of": of.astype(np.uint32), "rows": row + there.astype(np.int64),
+                block = {"words": hashes[middles], "own": _planes(middle), "part": _planes(part[chosen]),
+                         "before": _planes(last[chosen]), "numbers": _planes(numbers[nexts]),
+                         "logs": logs[nexts].astype(np.float16), "after": _planes(following), "follows": np.packbits(follows[chosen]),
+                         "start": start[own[chosen][last[chosen] == START]], "of": _planes(of), "rows": row + there,
                          "keys": [keys[i] for i in there], "learn": np.array(learn)[there]}
                 yield pd.DataFrame({"shard": [int(shard[chosen[0]])],
                                     "block": [zstandard.compress(pickle.dumps(block, protocol=5), 1)]})
@@ -133,51 +155,50 @@ def _score_shard(tokens: int, distinct: int, often: dict[int, int], singles: Sin
     """Build the function that learns one shard's trie and scores all tokens of the shard."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
         blocks = [pickle.loads(zstandard.decompress(b)) for b in group["block"]]
-        hashes, at = np.unique(np.concatenate([b["hashes"] for b in blocks]), return_index=True)
+        words = np.unique(np.concatenate([b["words"] for b in blocks]))
+        numbers, at = np.unique(np.concatenate([_join(b["numbers"]) for b in blocks]), return_index=True)
         spelled = 10.0 ** np.concatenate([b["logs"] for b in blocks])[at].astype(np.float64)
-        columns, contexts = [], []
+        counts, contexts = np.zeros(len(words), np.int64), []
         for b in blocks:
-            codes = np.searchsorted(hashes, b["hashes"])[b.pop("codes")]
-            columns.append(codes)
-            contexts.append(hashes[codes[1]] + b.pop("part") * MIX)
+            for name in ("of", "own", "before", "after"):
+                b[name] = _join(b[name]).astype(np.int32)
+            b["own"] = np.searchsorted(words, b["words"]).astype(np.int32)[b["own"]]
+            b["after"] = np.searchsorted(numbers, _join(b["numbers"])).astype(np.int32)[b["after"]]
+            b["follows"] = np.unpackbits(b["follows"], count=len(b["own"])).astype(bool)
+            contexts.append(words[b["own"]] + _join(b["part"]).astype(np.uint64) * MIX)
+            counts += np.bincount(b["own"][b["learn"][b["of"]]], minlength=len(words))
         middles, middle = np.unique(np.concatenate(contexts), return_inverse=True)
-        middle = np.split(middle, np.cumsum([len(c) for c in contexts])[:-1])
-        teach = [b["learn"][b["of"]] for b in blocks]
-        counts = np.zeros(len(hashes), np.int64)
-        for c, t in zip(columns, teach, strict=True):
-            counts += np.bincount(c[1][t], minlength=len(hashes))
-        for word, n in often.items():
-            here = np.searchsorted(hashes, np.uint64(word))
-            if here < len(hashes) and hashes[here] == np.uint64(word):
+        for b, m in zip(blocks, np.split(middle.astype(np.int32), np.cumsum([len(c) for c in contexts])[:-1]), strict=True):
+            b["middle"] = m
+        del contexts, middle
+        for word, n in often.items():  # their tokens lie in many shards
+            here = np.searchsorted(words, np.uint64(word))
+            if here < len(words) and words[here] == np.uint64(word):
                 counts[here] = n
-        last = int(np.searchsorted(hashes, NONE))
-        last = last if last < len(hashes) and hashes[last] == NONE else -1
-        learned = [np.concatenate([x[t & (c[2] != last)] for x, c, t in zip(xs, columns, teach, strict=True)])
-                   for xs in ([c[0] for c in columns], middle, [c[2] for c in columns])]
+        taught = [b["follows"] & b["learn"][b["of"]] for b in blocks]
+        before, middle, after = (np.concatenate([b[name][t] for b, t in zip(blocks, taught, strict=True)])
+                                 for name in ("before", "middle", "after"))
         # A shard's contexts are a random part of all, so what follows them tells of rare words.
-        base = singles.mix(hashes, spelled, np.bincount(learned[2], minlength=len(hashes)))
-        trie = TrigramTrie(len(middles), len(hashes), *learned, base)
-        del learned, contexts
-        plain = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        out = []
+        base = singles.mix(numbers, spelled, np.bincount(after, minlength=len(numbers)))
+        trie = TrigramTrie(len(middles), START + 1, before, middle, after, base)
+        del before, middle, after, taught
+        plain, out = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1))), []
         with tempfile.TemporaryDirectory() as folder:
             to_disk([trie.next, trie.last, trie.follow, trie.chance, trie.longer, trie.head_rest], folder)
-            for b, (before, own, after), mid in zip(blocks, columns, middle, strict=True):
-                follows = np.flatnonzero(after != last)
-                score = np.zeros(len(own))
-                score[follows] = trie.score(before[follows], mid[follows], after[follows], base)
-                first = hashes[before] == START
-                score[first] += np.log10(singles.mix(hashes, spelled)[own[first]])
+            for b in blocks:
+                on, score = b["follows"], np.zeros(len(b["own"]))
+                score[on] = trie.score(b["before"][on], b["middle"][on], b["after"][on], base)
+                score[b["before"] == START] += b["start"]
                 add = lambda values, b=b: np.bincount(b["of"], values, len(b["rows"]))
                 out.append(pd.DataFrame({
                     "row": b["rows"], "key": pd.array(b["keys"], "Int64"), "learn": b["learn"], "n_tokens": add(None),
-                    "n_known": add(counts[own] > 0).astype(np.int64), "base_score": add(plain[own]), "score": add(score)}))
+                    "n_known": add(counts[b["own"]] > 0).astype(np.int64), "base_score": add(plain[b["own"]]), "score": add(score)}))
         return pd.concat(out)
     return run
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", *,
-                shard_tokens: int = 2_000_000) -> DataFrame:
+                shard_tokens: int = 3_000_000) -> DataFrame:
     """Score every text under an n-gram model of the texts where ``learn`` holds.
 
     A-Z are lower-cased; tokens are the words between ASCII white space and one end a text.
@@ -205,8 +226,9 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     known = {r.item % (1 << 64): r.n for r in counts.where((F.col("kind") == WORDS) & (F.col("n") >= least)).collect()}
     often = {word: n for word, n in known.items() if 2 * shards * n >= tokens}
     parts = {word: 1 + 2 * shards * n // tokens for word, n in often.items()}
-    scored = (rows.mapInPandas(_deal(shards, parts, spelling.Spelling(table)), "shard int, block binary")
-              .groupBy("shard").applyInPandas(_score_shard(tokens, distinct, often, SingleWords(known, tokens)), "row long, key long, learn boolean, "
+    singles = SingleWords(known, tokens)
+    scored = (rows.mapInPandas(_deal(shards, parts, spelling.Spelling(table), singles), "shard int, block binary")
+              .groupBy("shard").applyInPandas(_score_shard(tokens, distinct, often, singles), "row long, key long, learn boolean, "
                                               "n_tokens long, n_known long, base_score double, score double"))
     return (scored.groupBy("row", "key", "learn").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
             .select(F.col("key").alias(key), (~F.col("learn")).alias("held_out"), "n_tokens", "n_known",

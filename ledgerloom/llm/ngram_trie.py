@@ -15,35 +15,58 @@ _PLACE = np.array([([i for i in range(8) if b >> i & 1] + [0] * 8)[:8] for b in
 class EliasFano:
     """A non-decreasing sequence: low bits side by side, high bits in unary.
 
-    Takes about two bits more than the low bits for each value, and reads any value by a
-    select on the unary part, which has one counter for every 64 bits.
+    Takes about two bits more than the low bits for each value.  A value is read by a
+    select among the ones of the unary part, and found by a select among its zeros; one counter
+    for every 64 bits serves both.
     """
 
     def __init__(self, values: np.ndarray):
         values = np.asarray(values, np.uint64)
         self.size = len(values)
         top = int(values[-1]) if self.size else 0
-        self.low_bits = max(0, (top // max(self.size, 1)).bit_length() - 1) if self.size else 0
-        low = values & np.uint64((1 << self.low_bits) - 1)
-        self.low = _pack(low, self.low_bits)
+        self.low_bits = max(0, (top // max(self.size, 1)).bit_length() - 1)
+        self.low = _pack(values & np.uint64((1 << self.low_bits) - 1), self.low_bits)
         high = (values >> np.uint64(self.low_bits)).astype(np.int64) + np.arange(self.size)
-        bits = np.zeros((int(high[-1]) // 64 + 1) * 64 if self.size else 64, np.uint8)
-        bits[high] = 1
+        bits = np.zeros((int(high[-1] if self.size else 0) // 64 + 2) * 64, bool)
+        bits[high] = True
         self.high = np.packbits(bits, bitorder="little")
-        self.before = np.concatenate([[0], np.cumsum(_ONES[self.high].reshape(-1, 8).sum(1, dtype=np.int64))]).astype(np.uint32)
+        self.ones = np.append(0, np.cumsum(_ONES[self.high].reshape(-1, 8).sum(1, dtype=np.int64))).astype(np.int64)
+        self.zeros = np.arange(len(self.ones)) * 64 - self.ones
+
+    def _select(self, counters: np.ndarray, flip: int, index: np.ndarray) -> np.ndarray:
+        """Place of the one (or, with ``flip`` of 255, the zero) that ``index`` others precede."""
+        word = np.searchsorted(counters, index, side="right") - 1
+        left, place = (index - counters[word]).astype(np.uint8), word * 8
+        done = np.zeros(len(index), bool)
+        for _ in range(7):
+            ones = _ONES[self.high[place] ^ flip]
+            done |= left < ones
+            left -= np.where(done, 0, ones).astype(np.uint8)
+            place += ~done
+        return place * 8 + _PLACE[self.high[place] ^ flip, left]
 
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
         """Values at an array of indices."""
         index = np.asarray(index, np.int64)
-        word = np.searchsorted(self.before, index, side="right") - 1
-        left, at = index - self.before[word], word * 8
-        inside = self.high.reshape(-1, 8)[word]
-        upto = np.cumsum(_ONES[inside], axis=1, dtype=np.uint8)
-        byte = (upto <= left[:, None]).sum(1)
-        row = np.arange(len(index))
-        left = left - np.where(byte > 0, upto[row, byte - 1], 0)
-        place = (at + byte) * 8 + _PLACE[inside[row, byte], left]
-        return ((place - index) << self.low_bits) | _unpack(self.low, self.low_bits, index)
+        return ((self._select(self.ones, 0, index) - index) << self.low_bits) | _unpack(self.low, self.low_bits, index)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """Index of each value, or -1: two selects give the values with its high part, halving does the rest."""
+        high, low = values >> self.low_bits, values & ((1 << self.low_bits) - 1)
+        found = np.full(len(values), -1, np.int64)
+        live = np.flatnonzero((high < self.zeros[-1]) & (self.size > 0))
+        high, low = high[live], low[live]
+        end = self._select(self.zeros, 255, high) - high
+        first = np.where(high > 0, self._select(self.zeros, 255, np.maximum(high - 1, 0)) + 1 - high, 0)
+        while len(live):
+            there = first < end
+            live, low, first, end = live[there], low[there], first[there], end[there]
+            middle = (first + end) >> 1
+            own = _unpack(self.low, self.low_bits, middle)
+            same, less = own == low, own < low
+            found[live[same]] = middle[same]
+            first, end = np.where(less, middle + 1, first), np.where(less, end, np.where(same, first, middle))
+        return found
 
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -58,15 +81,15 @@ def _unpack(packed: np.ndarray, width: int, index: np.ndarray) -> np.ndarray:
     if not width:
         return np.zeros(len(index), np.int64)
     at = index * width
-    words = np.lib.stride_tricks.sliding_window_view(packed, 8)[at >> 3].copy().view("<u8")[:, 0]
-    return ((words >> (at & 7).astype(np.uint64)) & np.uint64((1 << width) - 1)).astype(np.int64)
+    every = np.ndarray(len(packed) - 7, "<i8", packed, strides=(1,))  # eight bytes from every place on
+    return (every[at >> 3] >> (at & 7)) & ((1 << width) - 1)
 
 
 class Level:
     """Successors of a row of contexts.
 
-    Each context has a range of the level; ids are stored relative to the context, on top
-    of its own base, which makes the whole level non-decreasing.
+    Each context has a range of the level, which begins where its pointer says.  Ids are
+    stored on top of the context's own base, which makes the whole level increasing.
     """
 
     def __init__(self, contexts: int, context: np.ndarray, word: np.ndarray, words: int):
@@ -75,20 +98,8 @@ class Level:
         self.ids = EliasFano(context.astype(np.int64) * self.words + word)
 
     def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Index of each successor in its context's range, -1 where it never followed."""
-        low, end = self.starts[context], self.starts[context + 1]
-        high, goal = end.copy(), context * self.words + word
-        live = np.flatnonzero(low < high)
-        while len(live):
-            middle = (low[live] + high[live]) >> 1
-            less = self.ids[middle] < goal[live]
-            low[live] = np.where(less, middle + 1, low[live])
-            high[live] = np.where(less, high[live], middle)
-            live = live[low[live] < high[live]]
-        inside = np.flatnonzero(low < end)
-        found = np.full(len(context), -1, np.int64)
-        found[inside] = np.where(self.ids[low[inside]] == goal[inside], low[inside], -1)
-        return found
+        """Index of each successor in the level, -1 where it never followed its context."""
+        return self.ids.find(context * self.words + word)
 
 
 class Codes:
@@ -134,8 +145,8 @@ class TrigramTrie:
     by its spelling.
     """
 
-    def __init__(self, middles: int, words: int, before: np.ndarray, middle: np.ndarray, after: np.ndarray, base: np.ndarray):
-        middle = middle.astype(np.int64)
+    def __init__(self, middles: int, befores: int, before: np.ndarray, middle: np.ndarray, after: np.ndarray, base: np.ndarray):
+        middle, words = middle.astype(np.int64), len(base)
         pairs, pair = np.unique(middle * words + after, return_inverse=True)
         pair_middle, pair_word = pairs // words, pairs % words
         self.next = Level(middles, pair_middle, pair_word, words)
@@ -146,8 +157,8 @@ class TrigramTrie:
         chance = (pair_count - cut) / np.maximum(total[pair_middle], 1) + self.rest[pair_middle] * base[pair_word]
         self.chance = Codes(np.log10(chance))
 
-        heads, head = np.unique(middle * words + before, return_inverse=True)
-        self.last = Level(middles, heads // words, heads % words, words)
+        heads, head = np.unique(middle * befores + before, return_inverse=True)
+        self.last = Level(middles, heads // befores, heads % befores, befores)
         first = np.searchsorted(pair_middle, np.arange(middles))
         place = pair - first[middle]
         width = int(place.max(initial=0)) + 1
@@ -157,10 +168,9 @@ class TrigramTrie:
         cut = discount(count)
         total, kinds = np.bincount(head, minlength=len(heads)), np.bincount(triple_head, minlength=len(heads))
         head_rest = cut * kinds / np.maximum(total, 1)
-        lower = chance[first[heads[triple_head] // words] + triple_place]
+        lower = chance[first[heads[triple_head] // befores] + triple_place]
         self.longer = Codes(np.log10((count - cut) / total[triple_head] + head_rest[triple_head] * lower))
         self.head_rest = Codes(np.log10(head_rest))
-        self.first = EliasFano(first)
 
     def score(self, before: np.ndarray, middle: np.ndarray, after: np.ndarray, base: np.ndarray) -> np.ndarray:
         """log10 probability of ``after`` given the two words before it."""
@@ -171,6 +181,6 @@ class TrigramTrie:
         known = np.flatnonzero(head >= 0)
         out[known] += self.head_rest[head[known]]
         both = known[pair[known] >= 0]
-        triple = self.follow.find(head[both], pair[both] - self.first[middle[both]])
+        triple = self.follow.find(head[both], pair[both] - self.next.starts[middle[both]])
         out[both[triple >= 0]] = self.longer[triple[triple >= 0]]
         return out
