@@ -10,6 +10,7 @@ from ledgerloom.jobs.common import (AS_OF, BACKFILL_FIRST, BACKFILL_LAST, INCREM
 from ledgerloom.plans import warehouse as plan
 from ledgerloom.schemas import (FACT_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, SNAPSHOT_COLUMNS,
                                 SNAPSHOT_SUMMARY_COLUMNS)
+from ledgerloom.session import shuffle_width
 from ledgerloom.sources.jdbc import override_types, read_in_ranges
 from ledgerloom.sources.tables import read_orders, read_products
 
@@ -50,13 +51,13 @@ def backfill_day_range(spark: SparkSession, sf_dir: str, as_of: str = AS_OF,
     [first, last] in order, each committed before the next; a restart with the same
     warehouse resumes at the first unfinished day.  Returns the final fact table."""
     wh = warehouse or new_warehouse(spark, "backfill")
-    if not wh.exists(plan.FACT):
+    if not wh.mark("initial_load"):
         initial_load(spark, sf_dir, as_of, wh)
     return plan.backfill_days(wh, read_orders(spark, sf_dir, "order_changes"),
                               read_products(spark, sf_dir), first, last)
 
 
-def warehouse_load_dispatch(spark: SparkSession, sf_dir: str, mode: str = "initial",
+def warehouse_load_dispatch(spark: SparkSession, sf_dir: str, mode: str,
                             as_of: str = AS_OF, day: str = INCREMENT_DAY,
                             warehouse=None) -> DataFrame:
     """Run the initial or the incremental load by ``mode``; any other mode fails before
@@ -123,6 +124,8 @@ def fact_key_integrity(spark: SparkSession, sf_dir: str, as_of: str = AS_OF,
     fs_key values, smallest and largest key, and whether the keys of that day's slice are
     unique.  Keys restart at 1 in an increment's slice, so they repeat across days."""
     fact = fact_after_increment(spark, sf_dir, as_of, day, warehouse)
+    # The table is read by its few buckets; spread its rows over all tasks before counting.
+    fact = fact.repartition(shuffle_width(spark), F.to_date("load_time"), "fs_key")
     per_day = (fact.groupBy(F.to_date("load_time").alias("load_day"))
                .agg(F.count(F.lit(1)).alias("fact_rows"),
                     F.count_distinct("fs_key").alias("distinct_keys"),

@@ -36,7 +36,6 @@ INCREMENT = "order_detail_incr"
 PRODUCTS = "products"
 FACT, SUMMARY, DATAMART, REPORT = "fact", "summary", "datamart", "report"
 SNAPSHOT_FACT, SNAPSHOT_SUMMARY = "snapshot_fact", "snapshot_summary"
-RUNS = "load_runs"
 DAY = "load_day"
 
 LOAD_MODES = ("initial", "incremental")
@@ -50,57 +49,55 @@ def _visible(df: DataFrame) -> DataFrame:
     return df.drop(DAY)
 
 
+def _typed_orders(orders: DataFrame) -> DataFrame:
+    typed = orders.select(*[F.col("order_id").cast("bigint"),
+                            F.col("order_date").cast("date"), "product_id",
+                            F.col("quantity").cast("int"), F.col("price").cast("decimal(20,2)"),
+                            F.col("last_update").cast("timestamp_ntz")])
+    return typed.toDF(*ORDER_COLUMNS)
+
+
 def stage_products(wh: Warehouse, products: DataFrame) -> DataFrame:
     """Replace all rows of the product staging table, keeping its definition."""
     return wh.replace(PRODUCTS, products.select(*PRODUCT_COLUMNS))
 
 
 def stage_orders(wh: Warehouse, orders: DataFrame) -> DataFrame:
-    """Drop and recreate the order staging table from imported rows."""
-    typed = orders.select(*[F.col("order_id").cast("bigint"),
-                            F.col("order_date").cast("date"), "product_id",
-                            F.col("quantity").cast("int"), F.col("price").cast("decimal(20,2)"),
-                            F.col("last_update").cast("timestamp_ntz")])
-    return wh.replace(BASE, typed.toDF(*ORDER_COLUMNS))
+    """Replace all rows of the order staging table by imported ones."""
+    return wh.replace(BASE, _typed_orders(orders))
 
 
-def write_layers(wh: Warehouse, fact: DataFrame, staged: DataFrame,
-                 days: list | None = None) -> None:
-    """Write summary, datamart and report from the fact rows just written.
+def write_layers(wh: Warehouse, fact: DataFrame, staged: DataFrame, days: list | None = None) -> list[dict]:
+    """Write fact, summary, datamart and report from fact rows; returns the switches to commit.
 
-    With ``days`` only those ``load_day`` partitions are replaced; otherwise each table is
-    replaced whole.  ``fact`` should be materialized (checkpointed) rows: each layer is
-    derived from it by aggregations, without listing the written tables again.
+    With ``days`` only those ``load_day`` partitions are written, otherwise whole tables.
+    ``fact`` must rest on checkpointed rows, so that all four tables see the same keys.  The four
+    writes are independent Spark jobs and run at the same time.
     """
-    def put(name: str, df: DataFrame) -> None:
+    def put(name: str, df: DataFrame) -> dict:
         if days is None:
-            wh.replace(name, _with_day(df), DAY, "fs_key")
-        else:
-            wh.replace_partitions(name, _with_day(df), DAY, days, "fs_key")
+            return wh.write(name, _with_day(df), DAY, "fs_key")
+        return wh.write_partitions(name, _with_day(df), DAY, days, "fs_key")
 
     # The summary feeds its own table, the datamart and the report (twice): aggregate once.
-    summary = build_summary(fact).checkpoint(eager=True)
-    datamart = build_datamart(summary)
-    report = build_report(summary, datamart, staged)
-    # The layers depend only on the fact rows: their writes are independent Spark jobs and
-    # run concurrently; each table still switches only after its own write has committed.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        writes = [pool.submit(put, name, df) for name, df in
-                  ((SUMMARY, summary), (DATAMART, datamart), (REPORT, report))]
-        for write in writes:
-            write.result()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        first = pool.submit(put, FACT, fact)
+        summary = build_summary(fact).checkpoint(eager=True)
+        datamart = build_datamart(summary)
+        layers = ((SUMMARY, summary), (DATAMART, datamart), (REPORT, build_report(summary, datamart, staged)))
+        return [write.result() for write in [first, *(pool.submit(put, name, df) for name, df in layers)]]
 
 
 def initial_load(wh: Warehouse, orders: DataFrame, products: DataFrame,
                  as_of: str | dt.datetime | None = None) -> DataFrame:
-    """Full load as of one instant; returns the fact table as written."""
+    """Full load as of one instant; returns the fact table as written.
+
+    All six tables are written before any of them switches, and switch together."""
     as_of = as_instant(as_of) if as_of is not None else now_instant()
-    staged_products = stage_products(wh, products)
-    staged = stage_orders(wh, orders)
+    switches = [wh.write(PRODUCTS, products.select(*PRODUCT_COLUMNS)), wh.write(BASE, _typed_orders(orders))]
+    staged_products, staged = map(wh.staged, switches)
     fact = build_fact(staged, staged_products, up_to(F.col("last_update"), as_of))
-    fact = fact.checkpoint(eager=True)
-    wh.replace(FACT, _with_day(fact), DAY, "fs_key")
-    write_layers(wh, fact, staged)
+    wh.commit(switches + write_layers(wh, fact, staged), initial_load=as_of)
     return wh.table(FACT).select(*FACT_COLUMNS)
 
 
@@ -110,31 +107,35 @@ def extract_increment(wh: Warehouse, changes: DataFrame, since=None, until=None)
     return wh.replace(INCREMENT, rows)
 
 
+def _write_merged(wh: Warehouse) -> list[dict]:
+    """Write base and increment merged; the base switches as the increment is dropped."""
+    merged = reconcile(wh.table(BASE).select(*ORDER_COLUMNS), wh.table(INCREMENT).select(*ORDER_COLUMNS))
+    return [wh.write(BASE, merged), {"table": INCREMENT, "drop": True}]
+
+
 def merge_increment(wh: Warehouse) -> DataFrame:
-    """Merge the increment into the base: the merged rows go to a new location, the base
-    switches to it, and only then is the consumed increment dropped."""
-    merged = reconcile(wh.table(BASE).select(*ORDER_COLUMNS),
-                       wh.table(INCREMENT).select(*ORDER_COLUMNS))
-    written = wh.replace(BASE, merged)
-    wh.drop(INCREMENT)
-    return written
+    """Merge the increment into the base; a failure leaves both as they were."""
+    wh.commit(_write_merged(wh))
+    return wh.table(BASE)
 
 
 def incremental_load(wh: Warehouse, changes: DataFrame, products: DataFrame | None,
                      day: str | dt.date | None = None) -> DataFrame:
     """One day's increment; returns the new fact slice for that day.
 
-    ``products`` refreshes the product staging table first; ``None`` keeps the staged one
-    (a backfill stages it once for all its days)."""
+    ``products`` refreshes the product staging table; ``None`` keeps the staged one (a
+    backfill stages it once for all its days).  Products, base and the day's four slices switch
+    together after all are written."""
     day = as_date(day) if day is not None else dt.date.today()
-    staged_products = stage_products(wh, products) if products is not None else wh.table(PRODUCTS)
     extract_increment(wh, changes, day, day + dt.timedelta(days=1))
-    merged = merge_increment(wh)
-    slice_rows = build_fact(merged, staged_products, on_day(F.col("last_update"), day))
-    slice_rows = slice_rows.checkpoint(eager=True)
-    fact = wh.replace_partitions(FACT, _with_day(slice_rows), DAY, [day], "fs_key")
-    write_layers(wh, slice_rows, merged, [day])
-    return _visible(fact.filter(F.col(DAY) == date_lit(day))).select(*FACT_COLUMNS)
+    switches = _write_merged(wh)
+    merged, staged_products = wh.staged(switches[0]), None
+    if products is not None:
+        switches.append(wh.write(PRODUCTS, products.select(*PRODUCT_COLUMNS)))
+        staged_products = wh.staged(switches[-1])
+    slice_rows = build_fact(merged, staged_products or wh.table(PRODUCTS), on_day(F.col("last_update"), day))
+    wh.commit(switches + write_layers(wh, slice_rows, merged, [day]), **{f"day {day}": "loaded"})
+    return _visible(wh.table(FACT).filter(F.col(DAY) == date_lit(day))).select(*FACT_COLUMNS)
 
 
 def delete_day(wh: Warehouse, name: str, day: str | dt.date) -> DataFrame:
@@ -189,30 +190,19 @@ def snapshot_days(wh: Warehouse, orders: DataFrame, products: DataFrame,
     return scratch
 
 
-def finished_days(wh: Warehouse) -> set:
-    if not wh.exists(RUNS):
-        return set()
-    return {r[0] for r in wh.table(RUNS).select("day").distinct().collect()}
-
-
 def backfill_days(wh: Warehouse, changes: DataFrame, products: DataFrame,
                   first: str | dt.date, last: str | dt.date) -> DataFrame:
     """Run the incremental load for each day of [first, last] in order.
 
-    Each day commits (base, four tables, then a row in the run log) before the next
-    starts; a restart skips the days already in the run log, so rerunning a finished range
-    changes nothing.  Returns the fact table.
+    A day's tables and the mark that it is loaded are committed together, so a restart goes
+    on with the first unfinished day, and rerunning a finished range changes nothing.
+    Returns the fact table.
     """
-    start, stop = as_date(first), as_date(last)
-    done = finished_days(wh)
+    day, stop = as_date(first), as_date(last)
     stage_products(wh, products)
-    day = start
     while day <= stop:
-        if day not in done:
+        if not wh.mark(f"day {day}"):
             incremental_load(wh, changes, None, day)
-            log = wh.spark.range(1).select(date_lit(day).alias("day"),
-                                           F.current_timestamp().alias("finished_at"))
-            wh.append(RUNS, log)
         day += dt.timedelta(days=1)
     return wh.table(FACT).select(*FACT_COLUMNS)
 

@@ -1,28 +1,31 @@
-"""Catalog tables that are replaced safely: whole, one partition at a time, or appended.
+"""Catalog tables that are replaced safely: whole, one partition at a time, or together.
 
-Nothing is overwritten in place.  New rows are always written to a fresh folder through a
-staging table with the target's partition and bucket layout (so bucketed files carry
-their bucket ids); only when the write has committed does the catalog switch to it:
+Nothing is overwritten in place.  New rows are first written to a fresh folder, as a staging
+table with the target's layout (so bucketed files carry their bucket ids).  Then the catalog
+switches to them:
 
-* whole table:  drop the old external table's entry and rename the staging table to it;
-* partition:    ``ALTER TABLE ... PARTITION (...) SET LOCATION`` (or ``ADD PARTITION``),
-                which also empties a partition when the new slice has no rows;
-* append:       ``INSERT INTO``, which commits new files only when the job succeeds.
+* ``commit`` records all switches of a load, and the marks that say how far it got, with
+  one catalog call.  From then on the load counts as done: the switches follow at once, and after a
+  stop in between the next session that opens the warehouse finishes them.
+* A stop before that call leaves every table as it was.
 
-A failed write therefore leaves the previous rows readable.  Tables are external; the
-folders a table no longer points to are left in place for the storage's own retention
-rules, because the library only removes what it made itself in the same run.
+Tables are external.  The folders a table no longer points to are left in place for the
+storage's own clean-up, because the library only removes what it made in the same run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import shuffle_width
 
+#: The table whose properties hold marks and the switches still to do.
+JOURNAL = "_journal"
+
 
 class Warehouse:
     """A catalog database whose tables live under one root folder."""
@@ -39,6 +42,9 @@ class Warehouse:
         self.buckets = buckets
         self.fmt = fmt
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_db'")
+        if not self.exists(JOURNAL):
+            spark.sql(f"CREATE TABLE {self.qualified(JOURNAL)} (note string) USING {fmt} LOCATION '{self.root}/{JOURNAL}'")
+        self._switch()
 
     # names -----------------------------------------------------------------------------
     def qualified(self, name: str) -> str:
@@ -79,39 +85,97 @@ class Warehouse:
         return df.repartitionByRange(shuffle_width(self.spark), *order)
 
     # writes ----------------------------------------------------------------------------
-    def replace(self, name: str, df: DataFrame, partition_by: str | None = None,
-                bucket_by: str | None = None) -> DataFrame:
-        """Replace all rows of ``name``; the old table stays readable until the switch."""
-        path = self._fresh(name)
-        stage = self._stage(name, self._spread(df, partition_by, bucket_by), path, partition_by, bucket_by)
-        if self.exists(name):
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-        self.spark.sql(f"ALTER TABLE `{self.database}`.`{stage}` RENAME TO {self.qualified(name)}")
-        return self.table(name)
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None, bucket_by: str | None = None) -> dict:
+        """Write all new rows of ``name``; they count once the returned switch is committed."""
+        stage = self._stage(name, self._spread(df, partition_by, bucket_by), self._fresh(name), partition_by, bucket_by)
+        return {"table": name, "stage": stage}
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: str, values: list,
-                           bucket_by: str | None = None) -> DataFrame:
-        """Replace the partitions ``values`` of ``name`` with the rows of ``df`` (whose
-        partition column must hold only those values).  A value without rows becomes an
-        empty partition; other partitions keep their files."""
+    def write_partitions(self, name: str, df: DataFrame, partition_by: str, values: list,
+                         bucket_by: str | None = None) -> dict:
+        """Write the new rows of some partitions; ``df`` must hold only those ``values``.
+
+        A value without rows loses its partition; other partitions keep their files."""
         if not self.exists(name):
-            return self.replace(name, df, partition_by, bucket_by)
+            return self.write(name, df, partition_by, bucket_by)
         path = self._fresh(name)
         stage = self._stage(name, self._spread(df, partition_by, bucket_by), path, partition_by, bucket_by)
+        filled = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS `{self.database}`.`{stage}`").collect()}
         self.spark.sql(f"DROP TABLE `{self.database}`.`{stage}`")
-        present = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()}
-        for value in values:
-            text = value.isoformat() if hasattr(value, "isoformat") else str(value)
-            spec = f"{partition_by}={text}"
-            folder = f"{path}/{spec}"
-            if not self._has_files(folder):
-                df.limit(0).drop(partition_by).write.format(self.fmt).mode("append").save(folder)
-            clause = f"PARTITION ({partition_by}='{text}')"
-            if spec in present:
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} {clause} SET LOCATION '{folder}'")
+        texts = [v.isoformat() if hasattr(v, "isoformat") else str(v) for v in values]
+        return {"table": name, "by": partition_by, "from": path,
+                "filled": [t for t in texts if f"{partition_by}={t}" in filled],
+                "empty": [t for t in texts if f"{partition_by}={t}" not in filled]}
+
+    def staged(self, switch: dict) -> DataFrame:
+        """The rows of a whole table written but not yet committed."""
+        return self.spark.read.format(self.fmt).table(f"`{self.database}`.`{switch['stage']}`")
+
+    def commit(self, switches: list[dict], **marks: str) -> None:
+        """Make written rows count, all at once, together with marks that a restart can read."""
+        values = {"pending": json.dumps(switches), **{f"mark.{k}": str(v) for k, v in marks.items()}}
+        pairs = ", ".join("'{}'='{}'".format(k, v.replace("\\", "\\\\").replace("'", "\\'")) for k, v in values.items())
+        self.spark.sql(f"ALTER TABLE {self.qualified(JOURNAL)} SET TBLPROPERTIES ({pairs})")
+        self._switch()
+
+    def mark(self, name: str) -> str | None:
+        """What the last commit with this mark said."""
+        return self._journal().get(f"mark.{name}")
+
+    def _journal(self) -> dict[str, str]:
+        return {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(JOURNAL)}").collect()}
+
+    def _switch(self) -> None:
+        """Do the committed switches.  Each may run again after a stop at any point."""
+        pending = json.loads(self._journal().get("pending") or "[]")
+        for switch in pending:
+            self._apply(switch)
+        if pending:
+            self.spark.sql(f"ALTER TABLE {self.qualified(JOURNAL)} SET TBLPROPERTIES ('pending'='[]')")
+
+    def _apply(self, switch: dict) -> None:
+        name = self.qualified(switch["table"])
+        if "drop" in switch:
+            self.drop(switch["table"])
+        elif "stage" in switch:
+            if not self.exists(switch["stage"]):
+                return  # renamed before the stop
+            stage = f"`{self.database}`.`{switch['stage']}`"
+            if self._same_layout(switch["table"], switch["stage"]):
+                place = self.spark.sql(f"DESCRIBE FORMATTED {stage}").where("col_name = 'Location'").first()["data_type"]
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
+                self.spark.sql(f"DROP TABLE {stage}")
             else:
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD {clause} LOCATION '{folder}'")
-        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+                self.spark.sql(f"ALTER TABLE {stage} RENAME TO {name}")
+        else:
+            for text in switch["empty"]:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({switch['by']}='{text}')")
+            for text in switch["filled"]:
+                part = f"PARTITION ({switch['by']}='{text}')"
+                place = f"'{switch['from']}/{switch['by']}={text}'"
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION {place}")
+                self.spark.sql(f"ALTER TABLE {name} {part} SET LOCATION {place}")
+        if "drop" not in switch:
+            self.spark.sql(f"REFRESH TABLE {name}")
+
+    def _same_layout(self, name: str, stage: str) -> bool:
+        """Whether a table can keep its definition and only point to new files."""
+        if not self.exists(name):
+            return False
+        old, new = ([(c.name, c.dataType, c.isPartition, c.isBucket) for c in self.spark.catalog.listColumns(f"{self.database}.{t}")]
+                    for t in (name, stage))
+        return old == new and not any(c[2] for c in old)
+
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None,
+                bucket_by: str | None = None) -> DataFrame:
+        """Replace all rows of ``name``, keeping the definition of an unpartitioned table."""
+        self.commit([self.write(name, df, partition_by, bucket_by)])
+        return self.table(name)
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: str, values: list,
+                           bucket_by: str | None = None) -> DataFrame:
+        """Replace the partitions ``values`` of ``name`` with the rows of ``df``."""
+        self.commit([self.write_partitions(name, df, partition_by, values, bucket_by)])
         return self.table(name)
 
     def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -130,9 +194,3 @@ class Warehouse:
     def drop(self, name: str) -> None:
         """Forget a table; its files stay where they are."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-
-    def _has_files(self, folder: str) -> bool:
-        try:
-            return self.spark.read.format(self.fmt).load(folder).inputFiles() != []
-        except Exception:
-            return False

@@ -1,16 +1,16 @@
 """Changed orders applied as they arrive: upserts, daily totals and daily fact slices.
 
-Each micro-batch of changed rows is merged into the staged base by newest version (ties
-kept, no side preferred) and the base is switched to the merged rows.  The merge is
-idempotent, so a batch replayed after a stop changes nothing more, and merging batch by
-batch equals merging all changes at once.
+Each micro-batch is appended to a log of changes under its batch id; the base itself is
+not rewritten.  Readers merge base and log by newest version (ties kept, no side preferred),
+so a replayed batch changes nothing more and batches may be cut anywhere.  ``compact``
+folds the log into the base now and then.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import line_amount, to_money
@@ -20,8 +20,9 @@ from ledgerloom.plans import warehouse as plan
 from ledgerloom.plans.fact import build_fact
 from ledgerloom.schemas import ORDER_COLUMNS
 from ledgerloom.sinks.warehouse import Warehouse
-from ledgerloom.streaming.common import commit_batch, run_batches
+from ledgerloom.streaming.common import commit_batch, committed, run_batches
 
+CHANGES = "order_change_log"
 TOTALS = "daily_sales_totals"
 TOTAL_UPDATES = "daily_sales_updates"
 
@@ -33,17 +34,32 @@ def start_base(wh: Warehouse, base: DataFrame) -> DataFrame:
     return wh.table(plan.BASE)
 
 
-def _merge_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    merged = reconcile(wh.table(plan.BASE).select(*ORDER_COLUMNS), batch.select(*ORDER_COLUMNS))
-    return wh.replace(plan.BASE, merged)
+def logged_changes(wh: Warehouse) -> DataFrame:
+    """All changes that arrived since the log was last folded into the base."""
+    log = committed(wh, CHANGES)
+    return (wh.table(plan.BASE).limit(0) if log is None else log).select(*ORDER_COLUMNS)
+
+
+def current_orders(wh: Warehouse) -> DataFrame:
+    """The newest versions among the base and the logged changes."""
+    return reconcile(wh.table(plan.BASE).select(*ORDER_COLUMNS), logged_changes(wh))
+
+
+def compact(wh: Warehouse) -> DataFrame:
+    """Write the merged rows as the new base and drop the log, in one commit.
+
+    Run it between streaming runs."""
+    wh.commit([wh.write(plan.BASE, current_orders(wh)), {"table": CHANGES, "drop": True}])
+    return wh.table(plan.BASE)
 
 
 def upsert_orders(wh: Warehouse, base: DataFrame, stream: DataFrame,
                   checkpoint_location: str) -> DataFrame:
-    """Apply streamed changed rows to the base; returns the base after the last batch."""
+    """Apply streamed changed rows; returns the orders as they stand after the last batch."""
     start_base(wh, base)
-    run_batches(stream, lambda batch, batch_id: _merge_batch(wh, batch), checkpoint_location)
-    return wh.table(plan.BASE).select(*ORDER_COLUMNS)
+    run_batches(stream, lambda batch, batch_id: commit_batch(wh, CHANGES, batch.select(*ORDER_COLUMNS), batch_id),
+                checkpoint_location)
+    return current_orders(wh)
 
 
 def daily_totals(base: DataFrame) -> DataFrame:
@@ -57,7 +73,7 @@ def maintain_daily_totals(wh: Warehouse, base: DataFrame, stream: DataFrame,
                           checkpoint_location: str) -> DataFrame:
     """Keep per-date totals over the merged base while changes stream in.
 
-    After each batch the totals are recomputed from the merged base (one aggregation to a
+    After each batch the totals are recomputed from the merged orders (one aggregation to a
     row per date) and the table is switched to them; the dates whose totals changed are
     appended to an updates table under the batch id.  A total may go down when a newer
     version replaces an older one.
@@ -68,8 +84,8 @@ def maintain_daily_totals(wh: Warehouse, base: DataFrame, stream: DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = wh.table(TOTALS).checkpoint(eager=True)
-        merged = _merge_batch(wh, batch)
-        after = wh.replace(TOTALS, daily_totals(merged))
+        commit_batch(wh, CHANGES, batch.select(*ORDER_COLUMNS), batch_id)
+        after = wh.replace(TOTALS, daily_totals(current_orders(wh)))
         changed = after.join(before, ["order_date", "n_rows", "total"], "left_anti")
         commit_batch(wh, TOTAL_UPDATES, changed, batch_id)
 
@@ -81,9 +97,10 @@ def run_daily_increments(wh: Warehouse, stream: DataFrame, products: DataFrame,
                          checkpoint_location: str, first_day: str | dt.date) -> DataFrame:
     """Run the incremental load continuously.
 
-    Each batch's changes are merged into the base; then the fact slice (with summary,
-    datamart and report) of every change day in the batch on or after ``first_day`` is
-    rebuilt from the merged base, all days in one pass with keys numbered from 1 per day.
+    Each batch's changes are logged; then the fact slice (with summary, datamart and report)
+    of every change day in the batch on or after ``first_day`` is rebuilt, all days in one
+    pass with keys numbered from 1 per day.  A slice holds the newest version of each order
+    as of the end of its day, so it doesn't depend on how changes are cut into batches.
     Days before ``first_day`` were closed by an earlier load: their changes reach the base
     but never reopen a slice.  Returns the fact table.
     """
@@ -95,19 +112,19 @@ def run_daily_increments(wh: Warehouse, stream: DataFrame, products: DataFrame,
         days = sorted(r[0] for r in rows.filter(F.col("last_update").isNotNull())
                       .select(F.to_date("last_update").alias("d")).filter(F.col("d") >= start)
                       .distinct().collect())
-        merged = _merge_batch(wh, rows)
+        commit_batch(wh, CHANGES, rows, batch_id)
         if days:
-            rebuild_days(wh, merged, staged_products, days)
+            rebuild_days(wh, staged_products, days)
 
     run_batches(stream, handle, checkpoint_location)
     return wh.table(plan.FACT).drop(plan.DAY)
 
 
-def rebuild_days(wh: Warehouse, merged: DataFrame, products: DataFrame,
-                 days: list[dt.date]) -> None:
+def rebuild_days(wh: Warehouse, products: DataFrame, days: list[dt.date]) -> None:
     """Replace the given days' slices of fact, summary, datamart and report."""
-    day_of = F.to_date(F.col("last_update"))
-    slices = build_fact(merged, products, day_of.isin(days), per_day=True).checkpoint(eager=True)
-    wh.replace_partitions(plan.FACT, slices.withColumn(plan.DAY, F.to_date("load_time")),
-                          plan.DAY, days, "fs_key")
-    plan.write_layers(wh, slices, merged, days)
+    day = F.to_date(F.col("last_update"))
+    rows = wh.table(plan.BASE).select(*ORDER_COLUMNS).union(logged_changes(wh)).filter(day.isin(days) & F.col("order_id").isNotNull())
+    newest = F.max("last_update").over(Window.partitionBy("order_id", day))
+    closing = rows.withColumn("newest", newest).filter("last_update = newest").drop("newest").distinct()
+    slices = build_fact(closing, products, F.lit(True), per_day=True)
+    wh.commit(plan.write_layers(wh, slices, current_orders(wh), days))

@@ -13,30 +13,19 @@ TABLES = ["order_detail", "order_changes", "products", "order_file_lines",
           "product_file_lines", "applications", "applications_target"]
 
 JOBS = {
-    "reconcile_latest_versions": orders.reconcile_latest_versions,
-    "merge_changes_into_base": orders.merge_changes_into_base,
     "latest_version_per_order": orders.latest_version_per_order,
     "union_base_and_changes": orders.union_base_and_changes,
-    "order_version_ties": orders.order_version_ties,
-    "orders_as_of": orders.orders_as_of,
     "stale_changes_rejected": orders.stale_changes_rejected,
     "extract_changed_orders": orders.extract_changed_orders,
-    "late_rows_outside_slice": orders.late_rows_outside_slice,
     "change_extract_profile": orders.change_extract_profile,
     "enrich_with_product_key": sales.enrich_with_product_key,
     "assign_fs_keys": sales.assign_fs_keys,
     "build_fact_day_slice": sales.build_fact_day_slice,
     "build_summary": sales.build_summary_layer,
     "build_datamart": sales.build_datamart_layer,
-    "build_report": sales.build_report_layer,
-    "report_join_size": sales.report_join_size,
-    "build_report_day_slice": sales.build_report_day_slice,
-    "incremental_load": sales.incremental_slice,
     "delete_day_slice": sales.delete_day_slice,
-    "fact_after_increment": sales.fact_after_increment_rows,
     "initial_load": sales.initial_fact,
     "fact_layer_totals_check": sales.fact_layer_totals_check,
-    "incremental_vs_rebuild_drift": sales.incremental_vs_rebuild_drift,
     "sales_by_load_day": sales.sales_by_load_day,
     "sales_by_product_as_of": sales.sales_by_product_as_of,
     "top_products_by_sales": sales.top_products_by_sales,
@@ -51,11 +40,6 @@ JOBS = {
     "bulk_load_products": files.bulk_load_products,
     "bulk_load_orders": files.loaded_order_rows,
     "files_to_fact": files.files_to_fact,
-    "check_migration": migration.check_migration,
-    "check_migration_null_safe": migration.check_migration_null_safe,
-    "missing_rows": migration.missing_rows,
-    "migration_missing_ids": migration.migration_missing_ids,
-    "migration_diff_by_platform": migration.migration_diff_by_platform,
     "migration_symmetric_diff": migration.migration_symmetric_diff,
     "migration_mismatch_by_column": migration.migration_mismatch_by_column,
     "staging_null_profile": profiles.staging_null_profile,

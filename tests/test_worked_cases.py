@@ -171,7 +171,7 @@ def test_backfill_resumes_and_reruns_cleanly(spark, wh):
     changes = orders(spark, CHANGE_ROWS)
     plan.backfill_days(wh, changes, products(spark), D2, D2)
     resumed = as_tuples(plan.backfill_days(wh, changes, products(spark), D2, D3))
-    assert sorted(r[0] for r in wh.table(plan.RUNS).select("day").collect()) == [D2, D3]
+    assert wh.mark(f"day {D2}") and wh.mark(f"day {D3}")
     assert as_tuples(plan.backfill_days(wh, changes, products(spark), D2, D3)) == resumed
 
     fresh = Warehouse(spark, default_warehouse_root(spark, "fresh"),
