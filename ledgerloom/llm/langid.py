@@ -52,8 +52,8 @@ class LanguageModel:
         """Languages and scores from 0 to 1; ``und`` and 0 for a text without a letter."""
         known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
         langs, scores = ["und"] * len(texts), np.zeros(len(texts))
-        for at in range(0, len(known), 256):
-            batch = known[at:at + 256]
+        for at in range(0, len(known), 64):
+            batch = known[at:at + 64]
             held = np.zeros((len(batch), 1 << BITS), np.float32)
             for row, i in zip(held, batch, strict=True):
                 on = grams(texts[i])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import cut_lineage
 from ledgerloom.llm.components import connected_components
+from ledgerloom.session import shuffle_width
 
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -85,7 +86,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     marked = cut_lineage(docs.select(F.col(key).alias("key"), fingerprint_column(text, shingle_words)
                                      .alias("print")))
     owners = cut_lineage(marked.groupBy("print").agg(F.min("key").alias("least")))
-    groups = connected_components(link_fingerprints(owners.select("print"), max_bits))
+    # Few tasks hold the short table of fingerprints; their many variants need all of them.
+    spread = owners.select("print").repartition(shuffle_width(docs.sparkSession), "print")
+    groups = connected_components(link_fingerprints(spread, max_bits))
     placed = (owners.join(groups.withColumnRenamed("node", "print"), "print", "left")
               .withColumn("component", F.coalesce("component", "print")))
     least = placed.groupBy("component").agg(F.min("least").alias("component_id"))
