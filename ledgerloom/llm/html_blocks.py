@@ -109,6 +109,6 @@ def features(page: list[Block]) -> np.ndarray:
         slots = np.array([_slot(w, WORD_WIDTH) for w in words])
         said = np.bincount(slots[:, 0], slots[:, 1], WORD_WIDTH)
         row[PATH_WIDTH:-3] = said / max(np.linalg.norm(said), 1)
-        size = len(block.text)
+        size = max(len(block.text), 1)
         row[-3:] = np.log1p(size) / 4, min(block.linked / size, 1), min(8 * sum(map(block.text.count, ".!?")) / len(words), 2)
     return out

@@ -141,7 +141,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", *, sample: int = 200
     draw = F.pmod(F.xxhash64(html), F.lit(1 << 30)) < int(min(1.0, sample / max(count, 1)) * (1 << 30))
     words = F.slice(F.split(F.regexp_replace(html, "<[^>]*>", " "), r"\s+"), 1, 500)
     seen = pages.where(draw).select(words.alias("words")).limit(2 * sample).collect()
-    model = train_labeller(sorted({w for r in seen for w in r.words or [] if w}))
+    model = train_labeller(sorted({w for r in seen for w in r.words or [] if w and not set(w) & set("<>&")}))
 
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
