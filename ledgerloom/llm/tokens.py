@@ -13,7 +13,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: Byte-level BPE shows printable bytes as themselves and the others, in order, from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
-KEPT = 1_200_000
+#: Entries remembered; single words are dear to encode, text between spaces is cheap to put together.
+WORDS_KEPT, PIECES_KEPT = 800_000, 250_000
 
 
 class _Pieces(dict):
@@ -72,8 +73,8 @@ class CachedTokenizer:
         """Ids as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        for kept in (self.first, self.rest, self.words):
-            if len(kept) > KEPT:
+        for kept, most in ((self.first, PIECES_KEPT), (self.rest, PIECES_KEPT), (self.words, WORDS_KEPT)):
+            if len(kept) > most:
                 kept.clear()
         first, *rest = text.split(" ")
         try:
