@@ -143,7 +143,7 @@ def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling, singles:
                 block = {"words": hashes[middles], "own": _planes(middle), "part": _planes(part[chosen]),
                          "before": _planes(last[chosen]), "numbers": _planes(numbers[nexts]),
                          "logs": logs[nexts].astype(np.float16), "after": _planes(following), "follows": np.packbits(follows[chosen]),
-                         "start": start[own[chosen][last[chosen] == START]], "of": _planes(of), "rows": row + there,
+                         "start": start[own[chosen][last[chosen] == START]], "of": _planes(of), "rows": there, "batch": row,
                          "keys": [keys[i] for i in there], "learn": np.array(learn)[there]}
                 yield pd.DataFrame({"shard": [int(shard[chosen[0]])],
                                     "block": [zstandard.compress(pickle.dumps(block, protocol=5), 1)]})
@@ -190,13 +190,25 @@ def _score_shard(tokens: int, distinct: int, often: dict[int, int], singles: Sin
                 score[on] = trie.score(b["before"][on], b["middle"][on], b["after"][on], base)
                 score[b["before"] == START] += b["start"]
                 add = lambda values, b=b: np.bincount(b["of"], values, len(b["rows"]))
-                out.append(pd.DataFrame({
-                    "row": b["rows"], "key": pd.array(b["keys"], "Int64"), "learn": b["learn"], "n_tokens": add(None),
-                    "n_known": add(counts[b["own"]] > 0).astype(np.int64), "base_score": add(plain[b["own"]]), "score": add(score)}))
-        return pd.concat(out)
+                sums = add(None), add(counts[b["own"]] > 0), add(plain[b["own"]]), add(score)
+                out.append((b["batch"], zstandard.compress(pickle.dumps((b["rows"], b["keys"], b["learn"], sums), protocol=5), 1)))
+        return pd.DataFrame(out, columns=["batch", "sums"])
     return run
 
 
+def _add_up(group: pd.DataFrame) -> pd.DataFrame:
+    """Join what all shards say about the texts of one portion: one row a text."""
+    parts = [pickle.loads(zstandard.decompress(p)) for p in group["sums"]]
+    size = 1 + max(int(rows[-1]) for rows, *_ in parts)
+    keys, learn, totals = np.full(size, None, object), np.zeros(size, bool), np.zeros((4, size))
+    for rows, own, teaches, sums in parts:
+        keys[rows], learn[rows] = own, teaches
+        for total, values in zip(totals, sums, strict=True):
+            total[rows] += values
+    return pd.DataFrame({"key": pd.array(keys, "Int64"), "learn": learn, "n_tokens": totals[0].astype(np.int64),
+                         "n_known": totals[1].astype(np.int64), "base_score": totals[2], "score": totals[3]})
+
+
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", *,
                 shard_tokens: int = 3_000_000) -> DataFrame:
     """Score every text under an n-gram model of the texts where ``learn`` holds.
@@ -228,8 +240,9 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     parts = {word: 1 + 2 * shards * n // tokens for word, n in often.items()}
     singles = SingleWords(known, tokens)
     scored = (rows.mapInPandas(_deal(shards, parts, spelling.Spelling(table), singles), "shard int, block binary")
-              .groupBy("shard").applyInPandas(_score_shard(tokens, distinct, often, singles), "row long, key long, learn boolean, "
-                                              "n_tokens long, n_known long, base_score double, score double"))
-    return (scored.groupBy("row", "key", "learn").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+              .groupBy("shard").applyInPandas(_score_shard(tokens, distinct, often, singles), "batch long, sums binary")
+              .groupBy("batch").applyInPandas(_add_up, "key long, learn boolean, n_tokens long, n_known long, "
+                                                       "base_score double, score double"))
+    return (scored
             .select(F.col("key").alias(key), (~F.col("learn")).alias("held_out"), "n_tokens", "n_known",
                     F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"))
