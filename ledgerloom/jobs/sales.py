@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import to_money
-from ledgerloom.functions.time import date_lit, end_of_day, on_day, up_to
-from ledgerloom.jobs.common import AS_OF, INCREMENT_DAY, SLICE_DAY, SNAPSHOT_DAY
+from ledgerloom.functions.time import as_date, date_lit, end_of_day, on_day, up_to
+from ledgerloom.jobs.common import AS_OF, INCREMENT_DAY, SLICE_DAY, SNAPSHOT_DAY, new_warehouse
 from ledgerloom.operators.layers import (build_datamart, build_report, build_summary,
                                          report_join_rows)
 from ledgerloom.operators.versions import reconcile, union_positional
 from ledgerloom.plans.fact import (build_fact, enrich, fact_grain, number_grain, snapshot_rows,
                                    unkeyed_fact)
-from ledgerloom.plans.warehouse import daily_totals
+from ledgerloom.plans.warehouse import DAY, REPORT, daily_totals
 from ledgerloom.schemas import FACT_COLUMNS, FACT_GRAIN, ORDER_COLUMNS
 from ledgerloom.sources.tables import read_orders, read_products
 
@@ -94,11 +94,16 @@ def incremental_slice(spark: SparkSession, sf_dir: str, day: str = INCREMENT_DAY
     return _increment_slice(spark, sf_dir, day)[1]
 
 
-def build_report_day_slice(spark: SparkSession, sf_dir: str, day: str = INCREMENT_DAY) -> DataFrame:
-    """Report rows for one increment day's slice, fanned out over the merged base."""
+def build_report_day_slice(spark: SparkSession, sf_dir: str, day: str = INCREMENT_DAY,
+                           warehouse=None) -> DataFrame:
+    """Replace one increment day's rows of the report table, fanned out over the merged base.
+    Returns that day's rows; other days keep theirs."""
+    wh = warehouse or new_warehouse(spark, "report_slice")
     merged, fact = _increment_slice(spark, sf_dir, day)
     summary = build_summary(fact).checkpoint(eager=True)
-    return build_report(summary, build_datamart(summary), merged)
+    rows = build_report(summary, build_datamart(summary), merged)
+    table = wh.replace_partitions(REPORT, rows.withColumn(DAY, F.to_date("load_time")), DAY, [as_date(day)], "fs_key")
+    return table.filter(F.col(DAY) == date_lit(day)).select(*rows.columns)
 
 
 def delete_day_slice(spark: SparkSession, sf_dir: str, as_of: str = AS_OF,
@@ -242,9 +247,10 @@ def load_volume_anomalies(spark: SparkSession, sf_dir: str, window_days: int = 2
 
     Rows of staged and changed orders are grouped by the calendar day of last_update
     (one row per day, so the per-day series is small).  Each day is compared with the
-    mean and standard deviation of the ``window_days`` days before it; a z-score beyond
-    ``threshold`` in rows or sales flags the day.  Days with fewer than 7 earlier days
-    are not judged.
+    mean and standard deviation of the loads in the ``window_days`` calendar days before it; a
+    z-score beyond ``threshold`` in rows or sales flags the day.  Where those loads were all
+    alike there is no score, and any other value is flagged.  Days with fewer than 7 loads in
+    the window are not judged.
     """
     orders = read_orders(spark, sf_dir, "order_detail")
     changes = read_orders(spark, sf_dir, "order_changes")
@@ -253,7 +259,7 @@ def load_volume_anomalies(spark: SparkSession, sf_dir: str, window_days: int = 2
              .agg(F.count(F.lit(1)).alias("rows"),
                   to_money(F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("price")))
                   .alias("sales")))
-    trailing = Window.orderBy("load_day").rowsBetween(-window_days, -1)
+    trailing = Window.orderBy(F.unix_date("load_day")).rangeBetween(-window_days, -1)
     feats = daily.select(
         "load_day", "rows", "sales",
         F.count("rows").over(trailing).alias("history_days"),
@@ -265,13 +271,15 @@ def load_volume_anomalies(spark: SparkSession, sf_dir: str, window_days: int = 2
     def z(value, mean, sd):
         return F.when(F.col(sd) > 0, (value - F.col(mean)) / F.col(sd))
 
+    def strays(value, mean, sd):
+        return F.when(F.col(sd) > 0, F.abs(z(value, mean, sd)) > threshold).otherwise(value != F.col(mean))
+
+    sales = F.col("sales").cast("double")
     scored = feats.select(
         "load_day", "rows", "sales", "expected_rows", "expected_sales",
         z(F.col("rows"), "expected_rows", "_sd_rows").alias("rows_z"),
-        z(F.col("sales").cast("double"), "expected_sales", "_sd_sales").alias("sales_z"),
-        "history_days")
-    flagged = (F.col("history_days") >= 7) & (
-        (F.abs(F.coalesce("rows_z", F.lit(0.0))) > threshold)
-        | (F.abs(F.coalesce("sales_z", F.lit(0.0))) > threshold))
-    return scored.select("load_day", "rows", "sales", "expected_rows", "expected_sales",
-                         "rows_z", "sales_z", flagged.alias("anomaly"))
+        z(sales, "expected_sales", "_sd_sales").alias("sales_z"),
+        ((F.col("history_days") >= 7)
+         & (F.coalesce(strays(F.col("rows"), "expected_rows", "_sd_rows"), F.lit(False))
+            | F.coalesce(strays(sales, "expected_sales", "_sd_sales"), F.lit(False)))).alias("anomaly"))
+    return scored

@@ -12,7 +12,9 @@ looked-up side:
 * ``size_check="adaptive"`` (for sides derived from the large table, such as per-key
   aggregates, which cost a full evaluation to count): a shuffle join that adaptive query
   execution turns into a broadcast when the side's measured shuffle output is small, and
-  whose skewed partitions it splits at run time.
+  whose skewed partitions it splits at run time.  Spark splits them only where each side is
+  shuffled for the join alone, and a side grouped by the join key is not.  A digest of the
+  key is therefore joined on as well, which sends the grouped rows through a shuffle of their own.
 
 Every path is exact, so thresholds only change the plan, never the rows.
 """
@@ -49,7 +51,13 @@ def lookup_join(left: DataFrame, right: DataFrame, on: list[str] | str, how: str
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     if size_check == "adaptive":
-        return left.join(right, keys, how)
+        for k in keys:  # equal values of different types have different digests
+            types = {df.select(k).schema[0].dataType.simpleString() for df in (left, right)}
+            if len(types) > 1:
+                raise ValueError(f"column {k!r} has different types: {', '.join(sorted(types))}")
+        digest = F.xxhash64(*keys)
+        return (left.withColumn("_digest", digest)
+                .join(right.withColumn("_digest", digest), [*keys, "_digest"], how).drop("_digest"))
     if size_check != "count":
         raise ValueError(f"unknown size check {size_check!r}")
     right_rows = right.count()
@@ -121,7 +129,7 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFram
 
 
 def sampled_hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                     fraction: float = 1e-3, seed: int = 17) -> list[tuple]:
+                     fraction: float = 1e-3, seed: int = 17) -> DataFrame:
     """Key values that probably hold more than ``rows_per_task`` rows, found from a
     Bernoulli sample of the key columns only (column pruning keeps the scan narrow).
 
@@ -131,7 +139,6 @@ def sampled_hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = DEFAUL
     how rows are routed, never which rows come out, so the sample need not be exact.
     """
     needed = max(1, int(rows_per_task * fraction / 2))
-    sampled = (df.select(*keys).dropna().sample(fraction=fraction, seed=seed)
-               .groupBy(*keys).agg(F.count(F.lit(1)).alias("_hits"))
-               .filter(F.col("_hits") >= needed))
-    return [tuple(r[k] for k in keys) for r in sampled.collect()]
+    return (df.select(*keys).dropna().sample(fraction=fraction, seed=seed)
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("_hits"))
+            .filter(F.col("_hits") >= needed).select(*keys))

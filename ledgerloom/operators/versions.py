@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerloom.functions.time import up_to
 from ledgerloom.operators.joins import DEFAULT_ROWS_PER_TASK, lookup_join, sampled_hot_keys
+from ledgerloom.session import checkpoint_dir
 
 
 def union_positional(*frames: DataFrame) -> DataFrame:
@@ -51,13 +51,11 @@ def latest_versions(rows: DataFrame, key: str = "order_id", version: str = "last
     few such keys), and their DISTINCT hashes on all columns, so no task holds a hot key.
     """
     present = rows.filter(F.col(key).isNotNull() & F.col(version).isNotNull())
-    hot = sampled_hot_keys(present, [key], rows_per_task, sample_fraction)
-    if not hot:
+    checkpoint_dir(rows.sparkSession)
+    hot = sampled_hot_keys(present, [key], rows_per_task, sample_fraction).checkpoint(eager=True)
+    if hot.isEmpty():
         return _latest_by_window(present, key, version)
-    spark = rows.sparkSession
-    key_type = present.schema[key].dataType
-    hot_keys = F.broadcast(spark.createDataFrame([(k[0],) for k in hot],
-                                                 T.StructType([T.StructField(key, key_type)])))
+    hot_keys = F.broadcast(hot)
     cold = _latest_by_window(present.join(hot_keys, key, "left_anti"), key, version)
     hot_rows = present.join(hot_keys, key, "left_semi")
     newest = hot_rows.groupBy(key).agg(F.max(version).alias("_newest"))

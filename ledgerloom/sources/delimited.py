@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as (source_file, line_no, raw_line), line numbers from 1.
 
+    ``path`` is a file, a folder or a pattern.  ``source_file`` is the full path, because files
+    in different folders may share a name.
+
     Files are read in the usual byte-range splits, so a large file spreads over many tasks.
     Only a newline ends a line (a carriage return stays in the raw line).  A line's number
     is its position within its split plus the line count of the file's earlier splits: the
@@ -21,7 +24,7 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     line count and first position) is aggregated and joined back, so no line moves.
     """
     lines = (spark.read.option("lineSep", "\n").text(path)
-             .select(F.col("_metadata.file_name").alias("source_file"),
+             .select(F.col("_metadata.file_path").alias("source_file"),
                      F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("_pos"),
                      F.col("value").alias("raw_line")))

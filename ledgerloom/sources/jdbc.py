@@ -2,7 +2,7 @@
 
 ``import_table`` copies a dimension with a single connection.  ``import_split`` reads a
 table or a free-form query in parallel ranges of a split column: it asks the source for the
-column's bounds, then lets Spark's JDBC reader issue one range query per partition.  Rows
+column's bounds, then gives Spark's JDBC reader one condition per partition.  Rows
 with a NULL split value or outside the bounds are still read (the first and last ranges
 are open), so the number of ranges never changes the rows.  Timestamps are read without a
 time zone so that wall-clock values survive whatever zone the session uses.
@@ -47,16 +47,8 @@ def import_split(spark: SparkSession, url: str, source: str, split_by: str,
     ``type_overrides`` forces column types on import, e.g. a date and a timestamp column.
     """
     lo, hi = split_bounds(spark, url, source, split_by, properties)
-    reader = _reader(spark, url, properties).option("dbtable", source)
-    if lo is not None and hi is not None and num_partitions > 1:
-        if isinstance(lo, dt.datetime):
-            lo, hi = lo.isoformat(sep=" "), hi.isoformat(sep=" ")
-        elif isinstance(lo, dt.date):
-            lo, hi = lo.isoformat(), hi.isoformat()
-        reader = (reader.option("partitionColumn", split_by)
-                  .option("lowerBound", str(lo)).option("upperBound", str(hi))
-                  .option("numPartitions", int(num_partitions)))
-    df = reader.load()
+    df = _reader(spark, url, properties).jdbc(
+        url, source, predicates=split_ranges(lo, hi, num_partitions, split_by), properties={})
     return override_types(df, type_overrides or {})
 
 
@@ -76,32 +68,32 @@ def read_changes(df: DataFrame, version_column: str, since=None, until=None) ->
     return df.filter(in_range(F.col(version_column), since, until))
 
 
-def split_ranges(lo, hi, parts: int, column: str):
-    """Predicates cutting ``column`` into ``parts`` ranges between ``lo`` and ``hi`` the way
-    Spark's JDBC reader does: the first range also takes NULL and everything below ``lo``,
-    the last everything from its start up, so together they cover every row exactly once."""
-    c = F.col(column)
+def split_ranges(lo, hi, parts: int, column: str, timestamp: str = "TIMESTAMP") -> list[str]:
+    """SQL conditions that cut ``column`` into ``parts`` ranges between ``lo`` and ``hi``.
+
+    The first range also takes NULL and everything below ``lo``, the last everything from its
+    start up, so together they cover every row exactly once, rows outside the bounds included.
+    ``timestamp`` is the source's keyword for a literal without a time zone.
+    """
     if lo is None or hi is None or parts <= 1 or lo == hi:
-        return [F.lit(True)]
-    step = (hi - lo) / parts
-    cuts = [lo + step * i for i in range(1, parts)]
+        return ["1 = 1"]
 
-    def lit(v):
-        if isinstance(v, dt.datetime):
-            return F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz")
-        return F.lit(v)
+    def literal(value) -> str:
+        if isinstance(value, dt.datetime):
+            return f"{timestamp} '{value.isoformat(sep=' ')}'"
+        return f"DATE '{value.isoformat()}'" if isinstance(value, dt.date) else str(value)
 
-    preds = [c.isNull() | (c < lit(cuts[0]))]
-    preds += [(c >= lit(a)) & (c < lit(b)) for a, b in zip(cuts, cuts[1:])]
-    preds.append(c >= lit(cuts[-1]))
-    return preds
+    cuts = [literal(lo + (hi - lo) * i // parts) for i in range(1, parts)]
+    return [f"{column} IS NULL OR {column} < {cuts[0]}",
+            *[f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])],
+            f"{column} >= {cuts[-1]}"]
 
 
 def read_in_ranges(df: DataFrame, column: str, parts: int) -> DataFrame:
     """Read any source in ``parts`` ranges of ``column`` (one scan per range, each with its
     range predicate pushed into the source), as a split import does against a database."""
     bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    pieces = [df.filter(p) for p in split_ranges(bounds["lo"], bounds["hi"], parts, column)]
+    pieces = [df.filter(p) for p in split_ranges(bounds["lo"], bounds["hi"], parts, column, "TIMESTAMP_NTZ")]
     result = pieces[0]
     for piece in pieces[1:]:
         result = result.unionByName(piece)

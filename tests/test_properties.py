@@ -117,7 +117,7 @@ def test_latest_versions_with_a_hot_key(spark):
            [(k, D2, "B", 1, "1.00", ts(D2, k % 3)) for k in range(2, 40)]
     df = orders(spark, rows)
     from ledgerloom.operators.joins import sampled_hot_keys
-    assert sampled_hot_keys(df, ["order_id"], rows_per_task=50, fraction=1.0) == [(1,)]
+    assert sampled_hot_keys(df, ["order_id"], rows_per_task=50, fraction=1.0).collect() == [(1,)]
     split = latest_versions(df, rows_per_task=50, sample_fraction=1.0)
     plain = latest_versions(df, rows_per_task=10 ** 9)
     assert Counter(split.collect()) == Counter(plain.collect())

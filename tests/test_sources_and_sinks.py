@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import warehouse as plan
+from ledgerloom.plans.ingest import bulk_load_orders, load_order_files
 from ledgerloom.session import default_warehouse_root
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.delimited import read_line_files
+from ledgerloom.sources.jdbc import split_ranges
 
 from tests.helpers import D1, D2, as_tuples, orders, products, ts
 
@@ -27,7 +29,7 @@ def test_read_line_files_numbers_lines(spark):
         f.write("1,a\r\n\n2,b\n")
     with open(os.path.join(folder, "orders_2.txt"), "w", newline="") as f:
         f.write("3,c")
-    got = as_tuples(read_line_files(spark, folder), "source_file", "line_no", "raw_line")
+    got = sorted((os.path.basename(path), *line) for path, *line in as_tuples(read_line_files(spark, folder)))
     assert got == [("orders_1.txt", 1, "1,a\r"), ("orders_1.txt", 2, ""),
                    ("orders_1.txt", 3, "2,b"), ("orders_2.txt", 1, "3,c")]
 
@@ -85,3 +87,40 @@ def test_read_line_files_across_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {i + 1: line for i, line in enumerate(text)}
+
+
+def test_load_files_of_two_folders_with_equal_names(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for sub, rows in (("a", [1, 2]), ("b", [3, 1, 4])):
+        os.mkdir(os.path.join(folder, sub))
+        with open(os.path.join(folder, sub, "orders.txt"), "w", newline="") as f:
+            f.writelines(f"{i},2024-01-01,A,1,1.00,2024-01-01 09:00:00\n" for i in rows)
+    lines = read_line_files(spark, f"{folder}/*/orders.txt")
+    assert sorted(r["line_no"] for r in lines.collect()) == [1, 1, 2, 2, 3]
+    got = load_order_files(_wh(spark, "paths"), f"{folder}/*/orders.txt")
+    assert as_tuples(got["loaded"], "order_id") == [(1,), (2,), (3,), (4,)]
+    assert dict(as_tuples(got["counts"])) == {"loaded": 4, "duplicate": 1, "conflict": 0, "invalid": 0}
+
+
+def test_bulk_load_writes_error_tables(spark):
+    # Made-up lines, some broken on purpose.
+    good = "2024-01-01,A,1,1.00,2024-01-01 09:00:00"
+    texts = [f"1,{good}", f"1,{good.replace('A', 'B')}", f"1,{good}", f"x,{good}", "too,few"]
+    lines = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(texts)],
+                                  "source_file string, line_no long, raw_line string")
+    wh = _wh(spark, "errors")
+    got = bulk_load_orders(wh, lines)
+    assert as_tuples(wh.table("order_detail_base"), "order_id", "product_id") == [(1, "A")]
+    assert as_tuples(wh.table("order_detail_base_conflicts"), "line_no", "product_id") == [(2, "B")]
+    assert as_tuples(wh.table("order_detail_base_invalid"), "line_no", "reason", "field") == [
+        (4, "type", "order_id"), (5, "field count", None)]
+    assert dict(as_tuples(got["counts"])) == {"loaded": 1, "duplicate": 1, "conflict": 1, "invalid": 2}
+
+
+@pytest.mark.parametrize("lo, hi, kind, outside", [
+    (-3, 17, "long", [-9, 40]), (D1, dt.date(2024, 3, 1), "date", [dt.date(2023, 1, 1), dt.date(2025, 1, 1)]),
+    (ts(D1, 1), ts(D2, 5, 7), "timestamp_ntz", [ts(D1, 0), dt.datetime(2025, 1, 1, 0, 0, 0, 5)]), (4, 4, "long", [1, 9])])
+def test_ranges_of_a_split_import_cover_each_row_once(spark, lo, hi, kind, outside):
+    df = spark.createDataFrame([(v,) for v in [None, lo, hi, lo + (hi - lo) / 2 if kind != "long" else 8, *outside]], f"v {kind}")
+    hits = [F.expr(condition).cast("int") for condition in split_ranges(lo, hi, 4, "v", "TIMESTAMP_NTZ")]
+    assert {r[0] for r in df.select(sum((F.coalesce(h, F.lit(0)) for h in hits), F.lit(0))).collect()} == {1}
