@@ -54,9 +54,11 @@ def _roots(links: DataFrame) -> DataFrame:
     state = cut_lineage(links.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("moved")))
     while state.where("moved").limit(1).count():
         above = state.select(F.col("id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        state = cut_lineage(state.join(above, "root", "left").select(
+        # A root that has no message above it is final, and its replies need no further join.
+        state = cut_lineage(state.where("moved").join(above, "root", "left").select(
             "id", F.coalesce("higher", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")))
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved"))
+            .unionByName(state.where("not moved")))
     return state.drop("moved")
 
 
