@@ -64,6 +64,12 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"kind": WORDS, "item": _hashes(words).view(np.int64)[known], "n": counts[known]})
 
 
+def _add(chance: np.ndarray, log: np.ndarray) -> np.ndarray:
+    """log10 of the sum of a probability and one given by its log10."""
+    with np.errstate(divide="ignore"):  # no chance at all leaves the other
+        return np.logaddexp(np.log(chance), log * np.log(10)) / np.log(10)
+
+
 class SingleWords:
     """Probabilities of words without context, in memory that the corpus cannot outgrow.
 
@@ -84,12 +90,15 @@ class SingleWords:
         return np.where(self.words[at] == hashes, at, (hashes >> np.uint64(32)).astype(np.int64) + (1 << OFTEN_BITS))
 
     def mix(self, numbers: np.ndarray, spelled: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
-        """Probabilities of words given those by spelling; ``seen`` counts them in a part of the corpus."""
+        """log10 probabilities of words given those by spelling; ``seen`` counts them in a part of the corpus.
+
+        Long words are too unlikely by spelling for a plain number, so sums are made of logarithms.
+        """
         often, rest = numbers < 1 << OFTEN_BITS, spelled
         if seen is not None and (rare := np.where(often, 0, seen)).any():
             cut, total = discount(rare), rare.sum()
-            rest = np.maximum(rare - cut, 0) / total + cut * (rare > 0).sum() / total * spelled
-        return np.where(often, self.chance[np.where(often, numbers, 0)], 0) + (1 - self.chance.sum()) * rest
+            rest = _add(np.maximum(rare - cut, 0) / total, np.log10(cut * (rare > 0).sum() / total) + spelled)
+        return _add(np.where(often, self.chance[np.where(often, numbers, 0)], 0), np.log10(1 - self.chance.sum()) + rest)
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -120,7 +129,7 @@ def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling, singles:
         for words, texts, keys, learn in _read(batches, 1 << 22):
             hashes, logs = _hashes(words), base.logs(words)
             numbers = singles.number(hashes)
-            start = np.log10(singles.mix(numbers, 10**logs))
+            start = singles.mix(numbers, logs)
             own, sizes = np.concatenate(texts), np.fromiter(map(len, texts), np.int64, len(texts))
             text, ends = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes)
             split = np.ones(len(hashes), np.uint64)
@@ -142,7 +151,7 @@ def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling, singles:
                 there, of = np.unique(text[chosen], return_inverse=True)
                 block = {"words": hashes[middles], "own": _planes(middle), "part": _planes(part[chosen]),
                          "before": _planes(last[chosen]), "numbers": _planes(numbers[nexts]),
-                         "logs": logs[nexts].astype(np.float16), "after": _planes(following), "follows": np.packbits(follows[chosen]),
+                         "logs": logs[nexts].astype(np.float32), "after": _planes(following), "follows": np.packbits(follows[chosen]),
                          "start": start[own[chosen][last[chosen] == START]], "of": _planes(of), "rows": there, "batch": row,
                          "keys": [keys[i] for i in there], "learn": np.array(learn)[there]}
                 yield pd.DataFrame({"shard": [int(shard[chosen[0]])],
@@ -157,7 +166,7 @@ def _score_shard(tokens: int, distinct: int, often: dict[int, int], singles: Sin
         blocks = [pickle.loads(zstandard.decompress(b)) for b in group["block"]]
         words = np.unique(np.concatenate([b["words"] for b in blocks]))
         numbers, at = np.unique(np.concatenate([_join(b["numbers"]) for b in blocks]), return_index=True)
-        spelled = 10.0 ** np.concatenate([b["logs"] for b in blocks])[at].astype(np.float64)
+        spelled = np.concatenate([b["logs"] for b in blocks])[at].astype(np.float64)
         counts, contexts = np.zeros(len(words), np.int64), []
         for b in blocks:
             for name in ("of", "own", "before", "after"):

@@ -141,8 +141,8 @@ class TrigramTrie:
     level has the successors of each middle word, the second the words before it, and the
     third the successors of such pairs.  A successor of a pair is stored as its place among the
     middle word's own successors, a small number.  Absolute discounting gives every unseen
-    successor its share of the shorter context, and at last of ``base``, the probability of a word
-    by its spelling.
+    successor its share of the shorter context, and at last of ``base``, the log10 probability of a
+    word without context.
     """
 
     def __init__(self, middles: int, befores: int, before: np.ndarray, middle: np.ndarray, after: np.ndarray, base: np.ndarray):
@@ -154,7 +154,7 @@ class TrigramTrie:
         cut = discount(pair_count)
         total, kinds = np.bincount(middle, minlength=middles), np.bincount(pair_middle, minlength=middles)
         self.rest = np.where(total > 0, cut * kinds / np.maximum(total, 1), 1.0)
-        chance = (pair_count - cut) / np.maximum(total[pair_middle], 1) + self.rest[pair_middle] * base[pair_word]
+        chance = (pair_count - cut) / np.maximum(total[pair_middle], 1) + self.rest[pair_middle] * 10.0 ** base[pair_word]
         self.chance = Codes(np.log10(chance))
 
         heads, head = np.unique(middle * befores + before, return_inverse=True)
@@ -176,7 +176,7 @@ class TrigramTrie:
         """log10 probability of ``after`` given the two words before it."""
         middle = middle.astype(np.int64)
         pair, head = self.next.find(middle, after), self.last.find(middle, before)
-        out = np.log10(self.rest[middle] * base[after])
+        out = np.log10(self.rest[middle]) + base[after]
         out[pair >= 0] = self.chance[pair[pair >= 0]]
         known = np.flatnonzero(head >= 0)
         out[known] += self.head_rest[head[known]]

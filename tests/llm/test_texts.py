@@ -125,6 +125,17 @@ def test_scores_match_counts_and_beat_them(spark, docs):
     assert lm_scoring.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_very_long_unseen_words_have_finite_scores(spark):
+    long = "".join(random.Random(6).choices("abcdefghij/=", k=60_000))
+    rows = [(i, "one two three four", True) for i in range(20)]
+    rows += [(100, f"one two {long[:5000]} four", False), (101, f"{long[:5000]} two", False), (102, f"one {long}", False),
+             (103, f"{long[5000:9000]} two", True), (104, f"one {long[:2500]} four", False)]
+    got = {r.doc_id: r.score for r in lm_scoring.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn")).collect()}
+    assert all(np.isfinite(score) for score in got.values())
+    assert got[102] < got[100] < got[104] < got[0]
+
+
 def test_elias_fano_reads_and_finds():
     rng = np.random.default_rng(5)
     for values in (np.array([], int), np.array([0]), np.array([7, 7, 7]), np.sort(rng.integers(0, 1 << 40, 5000)),
