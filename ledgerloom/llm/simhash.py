@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import cut_lineage
 from ledgerloom.llm.components import connected_components
-from ledgerloom.session import shuffle_width
+from ledgerloom.session import scratch_path, shuffle_width
 
 SHINGLES_AT_ONCE = 1 << 16
+#: Column that numbers the rows while one of each group is chosen.
+ROW = "_row_number"
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -99,10 +101,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
 
 
 def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **how) -> DataFrame:
-    """Keep the document with the smallest key of every near-duplicate group.
+    """Keep exactly one row of every near-duplicate group: the first of those with the smallest key.
 
-    All columns stay.  A row without a key stays only if its whole group has none.
+    All columns stay.  A row without a key stays only if its whole group has none.  The rows
+    are written once with a number each, which tells repeated keys apart.
     """
-    groups = near_duplicates(docs.select(key, text), key, text, **how)
-    firsts = groups.where(f"`{key}` <=> component_id").select(F.col(key).alias("first")).distinct()
-    return docs.join(firsts, F.col(key).eqNullSafe(F.col("first")), "left_semi")
+    path = scratch_path(docs.sparkSession, "numbered-rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    order = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.col(ROW).alias("row"))
+    groups = near_duplicates(rows.select(order.alias("place"), text), "place", text, **how)
+    firsts = groups.where("place.row = component_id.row").select(F.col("place.row").alias(ROW))
+    return rows.join(firsts, ROW, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -45,6 +45,16 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert kept.count() == len({r.component_id for r in rows}) and kept.columns == table.columns
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    rows = [(5, "a b c d", 1), (5, "a b c d", 1), (5, "a b c d", 2), (None, "a b c d", 3), (7, "a b c d", 4),
+            (None, "only without keys", 5), (None, "only without keys", 6), (None, "another one of these", 7),
+            (5, "same key but other words", 8), (9, None, 9), (9, "", 10)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n int").repartition(4)
+    kept = simhash.keep_one_each(table).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [
+        (0, "another one of these"), (0, "only without keys"), (5, "a b c d"), (5, "same key but other words"), (9, "")]
+
+
 def test_tokens_and_packing_lose_nothing(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
