@@ -21,7 +21,8 @@ LOOSE = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]*+[A-Za-z0-9]?+",
     "ip": r"(?<![0-9A-Fa-f:.])(?:[0-9A-Fa-f]{1,4}+:){3,7}+[0-9A-Fa-f]{1,4}+",
     "card": r"(?<![0-9A-Za-z])[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z+.-])[(]?[0-9]{3,4}[)]?[ -][0-9]{3,4}(?:[ -][0-9]{3,4}){0,2}+(?![0-9A-Za-z]|[.-][0-9])",
+    # 7 to 15 digits, in one run or with signs between them: countries group them in many ways.
+    "phone": r"(?<![0-9A-Za-z+.-])[(]?(?:[0-9]{7,15}+|[0-9](?:[ ().-]{0,3}+[0-9]){6,14})(?![0-9A-Za-z]|[.-][0-9])",
 }
 
 

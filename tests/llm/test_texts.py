@@ -103,6 +103,17 @@ def test_personal_data_and_contexts(spark):
     assert clean[53] == "[email], [ip] 999.1.1.1 x [card]" and clean[52] is None and clean[54] == texts[54]
 
 
+def test_phone_numbers_in_any_grouping(spark):
+    # Numbers made up for the test.
+    forms = ["5551234567", "555.123.4567", "01 23 45 67 89", "030 12345678", "(030) 123-4567", "555 1234"]
+    rows = [(i, f"ring office +1 {200 + i} 555 {1000 + i} today") for i in range(30)]
+    rows += [(100 + i, f"ring office {form} today") for i, form in enumerate(forms)]
+    rows += [(200, "we paid 5551234567 coins"), (201, "ring office 123456 today"), (202, "ring office 5551234567 20 times")]
+    clean = {r.doc_id: r.text for r in pii.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [clean[100 + i] for i in range(len(forms))] == ["ring office [phone] today"] * len(forms)
+    assert [clean[i] for i in (200, 201, 202)] == [rows[-3][1], rows[-2][1], "ring office [phone] 20 times"]
+
+
 def test_languages_on_held_out_texts(spark):
     rng, rows = random.Random(3), []
     for lang, parts in (("one", ["ka", "to", "mi"]), ("two", ["sch", "ein", "und"])):
