@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import spelling
 from ledgerloom.llm.common import cut_lineage
-from ledgerloom.llm.ngram_trie import TrigramTrie, discount, to_disk
+from ledgerloom.llm.ngram_trie import TrigramTrie, to_disk
 
-WORDS, CELLS, TOKENS = 0, 1, 2
-#: Frequent words are numbered by themselves; words before the scored pair share as many classes.
-OFTEN_BITS = 17
-START = 2 << OFTEN_BITS
+WORDS, CELLS, TOKENS, STARTS = 0, 1, 2, 3
+#: Stands before the first word of a text; no word has a space.
+START = b" "
+#: What is taken off the count of every single word and shared out by spelling.
+WORD_CUT = 0.75
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,7 +40,7 @@ def _read(batches: Iterator[pd.DataFrame], tokens: int) -> Iterator[tuple]:
     for batch in batches:
         for key, text, teaches in zip(batch["key"], batch["text"], batch["learn"], strict=True):
             words = (text or "").encode("utf-8", "replace").lower().split()
-            words.append(b"")
+            words = [START, *words, b""]
             texts.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
             keys.append(None if pd.isna(key) else int(key))
             learn.append(bool(teaches))
@@ -56,6 +57,9 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for words, texts, _, learn in _read(batches, 1 << 21):
         taught = [t for t, teaches in zip(texts, learn, strict=True) if teaches]
         counts = np.bincount(np.concatenate(taught), minlength=len(words)) if taught else np.zeros(len(words), int)
+        start = words.index(START)
+        yield pd.DataFrame({"kind": STARTS, "item": _hashes([START]).view(np.int64), "n": counts[start]})
+        counts[start] = 0
         long, short, word = spelling.cells(words)
         table = np.bincount(np.concatenate([long, short]), np.tile(counts[word], 2), spelling.ROWS * 256)
         yield pd.DataFrame({"kind": TOKENS, "item": [0], "n": [sum(map(len, texts))]})
@@ -70,37 +74,6 @@ def _add(chance: np.ndarray, log: np.ndarray) -> np.ndarray:
         return np.logaddexp(np.log(chance), log * np.log(10)) / np.log(10)
 
 
-class SingleWords:
-    """Probabilities of words without context, in memory that the corpus cannot outgrow.
-
-    Words above a fixed share of all tokens have their discounted counts.  What is left is
-    divided among all words, by their spelling or by a part of the corpus.
-    """
-
-    SHARE, DISCOUNT = 2.0**-OFTEN_BITS, 0.75
-
-    def __init__(self, counts: dict[int, int], tokens: int):
-        known = sorted(k for k, n in counts.items() if n >= tokens * self.SHARE)
-        self.words = np.array(known or [0], np.uint64)
-        self.chance = np.array([(counts[k] - self.DISCOUNT) / tokens for k in known] or [0.0])
-
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        """A frequent word's place in the table; for others 32 bits of the hash, above all places."""
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, (hashes >> np.uint64(32)).astype(np.int64) + (1 << OFTEN_BITS))
-
-    def mix(self, numbers: np.ndarray, spelled: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
-        """log10 probabilities of words given those by spelling; ``seen`` counts them in a part of the corpus.
-
-        Long words are too unlikely by spelling for a plain number, so sums are made of logarithms.
-        """
-        often, rest = numbers < 1 << OFTEN_BITS, spelled
-        if seen is not None and (rare := np.where(often, 0, seen)).any():
-            cut, total = discount(rare), rare.sum()
-            rest = _add(np.maximum(rare - cut, 0) / total, np.log10(cut * (rare > 0).sum() / total) + spelled)
-        return _add(np.where(often, self.chance[np.where(often, numbers, 0)], 0), np.log10(1 - self.chance.sum()) + rest)
-
-
 def _hashes(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
 
@@ -116,11 +89,11 @@ def _join(planes: np.ndarray) -> np.ndarray:
     return sum(p.astype(np.int64) << 8 * i for i, p in enumerate(planes))
 
 
-def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling, singles: SingleWords):
+def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling):
     """Build the function that sends every token, with its neighbours, to the shard of its word.
 
-    A frequent word is many contexts: one for each class of the word before it.  The number
-    of classes grows with the word's share of all tokens, so no shard gets too much.
+    A frequent word has many shards, chosen by the word before it, or after it for the start of a
+    text.  Their number grows with the word's share of all tokens, so no shard gets too much.
     """
     often, classes = np.array(sorted(parts), np.uint64), np.array([parts[k] for k in sorted(parts)], np.uint64)
 
@@ -128,31 +101,27 @@ def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling, singles:
         row = TaskContext.get().partitionId() << 33
         for words, texts, keys, learn in _read(batches, 1 << 22):
             hashes, logs = _hashes(words), base.logs(words)
-            numbers = singles.number(hashes)
-            start = singles.mix(numbers, logs)
             own, sizes = np.concatenate(texts), np.fromiter(map(len, texts), np.int64, len(texts))
             text, ends = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes)
             split = np.ones(len(hashes), np.uint64)
             if len(often):
                 at = np.minimum(np.searchsorted(often, hashes), len(often) - 1)
                 split = np.where(often[at] == hashes, classes[at], split)
-            last = np.where(numbers < 1 << OFTEN_BITS, numbers, numbers % (1 << OFTEN_BITS) + (1 << OFTEN_BITS))[np.roll(own, 1)]
-            last[ends - sizes] = START
             follows = np.ones(len(own), bool)
             follows[ends - 1] = False
-            after = np.roll(own, -1)
-            part = (last.astype(np.uint64) * MIX >> np.uint64(40)) % split[own]
+            before, after = np.roll(own, 1), np.roll(own, -1)
+            beside = np.where(own == words.index(START), after, before)
+            part = (hashes[beside] * MIX >> np.uint64(40)) % split[own]
             shard = (((hashes[own] + part * MIX) * MIX >> np.uint64(32)) % np.uint64(shards)).astype(np.uint32)
             order = np.argsort(shard.astype(np.uint16) if shards <= 1 << 16 else shard, kind="stable")
             cuts = np.flatnonzero(np.diff(shard[order], prepend=shards + 1))
             for chosen in np.split(order, cuts[1:]):
-                middles, middle = np.unique(own[chosen], return_inverse=True)
-                nexts, following = np.unique(after[chosen], return_inverse=True)
+                near, places = np.unique(np.concatenate([own[chosen], before[chosen], after[chosen]]), return_inverse=True)
+                at_own, at_before, at_after = np.split(places, 3)
                 there, of = np.unique(text[chosen], return_inverse=True)
-                block = {"words": hashes[middles], "own": _planes(middle), "part": _planes(part[chosen]),
-                         "before": _planes(last[chosen]), "numbers": _planes(numbers[nexts]),
-                         "logs": logs[nexts].astype(np.float32), "after": _planes(following), "follows": np.packbits(follows[chosen]),
-                         "start": start[own[chosen][last[chosen] == START]], "of": _planes(of), "rows": there, "batch": row,
+                block = {"words": hashes[near], "logs": logs[near].astype(np.float32), "own": _planes(at_own),
+                         "before": _planes(at_before), "after": _planes(at_after), "follows": np.packbits(follows[chosen]),
+                         "of": _planes(of), "rows": there, "batch": row,
                          "keys": [keys[i] for i in there], "learn": np.array(learn)[there]}
                 yield pd.DataFrame({"shard": [int(shard[chosen[0]])],
                                     "block": [zstandard.compress(pickle.dumps(block, protocol=5), 1)]})
@@ -160,46 +129,93 @@ def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling, singles:
     return run
 
 
-def _score_shard(tokens: int, distinct: int, often: dict[int, int], singles: SingleWords):
+def _unpack(packed: bytes) -> dict:
+    """A block as ``_deal`` made it, with plain numbers."""
+    block = pickle.loads(zstandard.decompress(packed))
+    for name in ("of", "own", "before", "after"):
+        block[name] = _join(block[name]).astype(np.int32)
+    block["follows"] = np.unpackbits(block["follows"], count=len(block["own"])).astype(bool)
+    return block
+
+
+def _ask(often: dict[int, int]):
+    """Build the function that lists what a shard must know of the whole corpus.
+
+    That is each word that follows another, and each pair of a frequent word, whose texts lie
+    in many shards, and the next one; ``n`` counts such pairs in the texts to learn from.
+    """
+    frequent = np.array(sorted(often), np.uint64)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard, packed in zip(batch["shard"], batch["block"], strict=True):
+                b = _unpack(packed)
+                on, words = b["follows"], b["words"].view(np.int64)
+                yield pd.DataFrame({"shard": shard, "wide": False, "middle": 0, "after": words[np.unique(b["after"][on])], "n": 0})
+                on = on & np.isin(b["words"], frequent)[b["own"]]
+                pairs, pair = np.unique(b["own"][on].astype(np.int64) * len(words) + b["after"][on], return_inverse=True)
+                counts = np.bincount(pair, b["learn"][b["of"][on]], len(pairs)).astype(np.int64)
+                yield pd.DataFrame({"shard": shard, "wide": True, "middle": words[pairs // len(words)], "after": words[pairs % len(words)],
+                                    "n": counts})
+    return run
+
+
+def _answers(dealt: DataFrame, counts: DataFrame, often: dict[int, int]) -> DataFrame:
+    """For each shard the corpus-wide counts of the words and pairs that it asks for."""
+    asked = dealt.mapInPandas(_ask(often), "shard int, wide boolean, middle long, after long, n long").groupBy(
+        "shard", "wide", "middle", "after").agg(F.sum("n").alias("n"))
+    words = counts.where(F.col("kind") == WORDS).select(F.col("item").alias("after"), "n")
+    none = F.lit(0).cast("long")
+    single = asked.where("not wide").drop("n").join(words, "after").select(
+        "shard", "wide", "middle", "after", "n", none.alias("total"), none.alias("kinds"))
+    if not often:
+        return single
+    wide = asked.where("wide")
+    pairs = wide.groupBy("middle", "after").agg(F.sum("n").alias("n"))
+    middles = pairs.where("n > 0").groupBy("middle").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+    return single.unionByName(wide.drop("n").join(pairs, ["middle", "after"]).join(F.broadcast(middles), "middle"))
+
+
+def _score_shard(tokens: int, distinct: int, often: dict[int, int]):
     """Build the function that learns one shard's trie and scores all tokens of the shard."""
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        blocks = [pickle.loads(zstandard.decompress(b)) for b in group["block"]]
-        words = np.unique(np.concatenate([b["words"] for b in blocks]))
-        numbers, at = np.unique(np.concatenate([_join(b["numbers"]) for b in blocks]), return_index=True)
-        spelled = np.concatenate([b["logs"] for b in blocks])[at].astype(np.float64)
-        counts, contexts = np.zeros(len(words), np.int64), []
+    start = _hashes([START])[0]
+
+    def run(group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        blocks = [_unpack(b) for b in group["block"]]
+        words, at = np.unique(np.concatenate([b["words"] for b in blocks]), return_index=True)
+        base = np.concatenate([b["logs"] for b in blocks])[at].astype(np.float64)
+        place = lambda column: np.searchsorted(words, column.to_numpy(np.int64).view(np.uint64))
+        single, wide = known[~known["wide"].astype(bool)], known[known["wide"].astype(bool)]
+        wide = wide.assign(middle=place(wide["middle"]), after=place(wide["after"]))
+        if tokens:
+            everywhere = np.zeros(len(words))
+            everywhere[place(single["after"])] = single["n"]
+            base = _add(np.maximum(everywhere - WORD_CUT, 0) / tokens, np.log10(WORD_CUT * distinct / tokens) + base)
+        counts = np.zeros(len(words), np.int64)
         for b in blocks:
-            for name in ("of", "own", "before", "after"):
-                b[name] = _join(b[name]).astype(np.int32)
-            b["own"] = np.searchsorted(words, b["words"]).astype(np.int32)[b["own"]]
-            b["after"] = np.searchsorted(numbers, _join(b["numbers"])).astype(np.int32)[b["after"]]
-            b["follows"] = np.unpackbits(b["follows"], count=len(b["own"])).astype(bool)
-            contexts.append(words[b["own"]] + _join(b["part"]).astype(np.uint64) * MIX)
+            here = np.searchsorted(words, b["words"]).astype(np.int32)
+            for name in ("own", "before", "after"):
+                b[name] = here[b[name]]
+            b["first"] = words[b["own"]] == start
+            b["before"][b["first"]] = -1
             counts += np.bincount(b["own"][b["learn"][b["of"]]], minlength=len(words))
-        middles, middle = np.unique(np.concatenate(contexts), return_inverse=True)
-        for b, m in zip(blocks, np.split(middle.astype(np.int32), np.cumsum([len(c) for c in contexts])[:-1]), strict=True):
-            b["middle"] = m
-        del contexts, middle
         for word, n in often.items():  # their tokens lie in many shards
             here = np.searchsorted(words, np.uint64(word))
             if here < len(words) and words[here] == np.uint64(word):
                 counts[here] = n
         taught = [b["follows"] & b["learn"][b["of"]] for b in blocks]
         before, middle, after = (np.concatenate([b[name][t] for b, t in zip(blocks, taught, strict=True)])
-                                 for name in ("before", "middle", "after"))
-        # A shard's contexts are a random part of all, so what follows them tells of rare words.
-        base = singles.mix(numbers, spelled, np.bincount(after, minlength=len(numbers)))
-        trie = TrigramTrie(len(middles), START + 1, before, middle, after, base)
+                                 for name in ("before", "own", "after"))
+        trie = TrigramTrie(before, middle, after, base, wide)
         del before, middle, after, taught
         plain, out = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1))), []
         with tempfile.TemporaryDirectory() as folder:
             to_disk([trie.next, trie.last, trie.follow, trie.chance, trie.longer, trie.head_rest], folder)
             for b in blocks:
-                on, score = b["follows"], np.zeros(len(b["own"]))
-                score[on] = trie.score(b["before"][on], b["middle"][on], b["after"][on], base)
-                score[b["before"] == START] += b["start"]
+                on, score, word = b["follows"], np.zeros(len(b["own"])), ~b["first"]
+                score[on] = trie.score(b["before"][on], b["own"][on], b["after"][on], base)
                 add = lambda values, b=b: np.bincount(b["of"], values, len(b["rows"]))
-                sums = add(None), add(counts[b["own"]] > 0), add(plain[b["own"]]), add(score)
+                sums = add(word), add(word & (counts[b["own"]] > 0)), add(word * plain[b["own"]]), add(score)
                 out.append((b["batch"], zstandard.compress(pickle.dumps((b["rows"], b["keys"], b["learn"], sums), protocol=5), 1)))
         return pd.DataFrame(out, columns=["batch", "sums"])
     return run
@@ -229,10 +245,11 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     keys are returned row by row; a null condition counts as false.
 
     Every token travels once, in compressed blocks with its two neighbours, to the shard of its
-    word.  There a trie of the learned trigrams around these words is built in Elias-Fano
+    word.  Each shard is told the corpus-wide counts of the words that follow there, and of the
+    pairs of words that lie in many shards, so scores do not depend on the shards.  There a trie of the learned trigrams around these words is built in Elias-Fano
     levels, mapped from disk, and asked for all the shard's tokens.  The number of shards
     follows the corpus, so none outgrows a task.  What reaches Spark's driver is the spelling
-    table, of fixed size, at most 2**17 frequent words, and at most two words a shard.
+    table, of fixed size, and at most two words a shard.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -243,13 +260,12 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     table = np.zeros(spelling.ROWS * 256)
     cells = counts.where(F.col("kind") == CELLS).select("item", "n").toPandas()
     table[cells["item"]] = cells["n"]
-    least = tokens * min(SingleWords.SHARE, 0.5 / shards)
-    known = {r.item % (1 << 64): r.n for r in counts.where((F.col("kind") == WORDS) & (F.col("n") >= least)).collect()}
-    often = {word: n for word, n in known.items() if 2 * shards * n >= tokens}
+    often = {r.item % (1 << 64): r.n for r in counts.where(
+        F.col("kind").isin(WORDS, STARTS) & (F.col("n") > 0) & (2 * shards * F.col("n") >= tokens)).collect()}
     parts = {word: 1 + 2 * shards * n // tokens for word, n in often.items()}
-    singles = SingleWords(known, tokens)
-    scored = (rows.mapInPandas(_deal(shards, parts, spelling.Spelling(table), singles), "shard int, block binary")
-              .groupBy("shard").applyInPandas(_score_shard(tokens, distinct, often, singles), "batch long, sums binary")
+    dealt = rows.mapInPandas(_deal(shards, parts, spelling.Spelling(table)), "shard int, block binary").repartition("shard")
+    scored = (dealt.groupBy("shard").cogroup(_answers(dealt, counts, often).groupBy("shard"))
+              .applyInPandas(_score_shard(tokens, distinct, often), "batch long, sums binary")
               .groupBy("batch").applyInPandas(_add_up, "key long, learn boolean, n_tokens long, n_known long, "
                                                        "base_score double, score double"))
     return (scored

@@ -6,6 +6,7 @@ import tempfile
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 #: For a byte and n, the place of its n-th set bit.
@@ -128,10 +129,8 @@ def to_disk(parts: list, folder: str) -> None:
                 setattr(part, name, np.load(path, mmap_mode="r"))
 
 
-def discount(counts: np.ndarray) -> float:
-    """What to take off every count: the usual estimate from how many are one and two."""
-    once, twice = (counts == 1).sum(), (counts == 2).sum()
-    return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.99))
+#: What is taken off every count of a pair and of a triple, the same for any part of a corpus.
+PAIR_CUT, TRIPLE_CUT = 0.75, 0.85
 
 
 class TrigramTrie:
@@ -142,21 +141,34 @@ class TrigramTrie:
     third the successors of such pairs.  A successor of a pair is stored as its place among the
     middle word's own successors, a small number.  Absolute discounting gives every unseen
     successor its share of the shorter context, and at last of ``base``, the log10 probability of a
-    word without context.
+    word without context.  Words are numbered by their place in ``base``; a ``before`` of -1 is no
+    word, so only the pair counts.
+
+    ``wide`` tells of middle words whose texts lie in other tries too.  Its columns ``middle``,
+    ``after``, ``n``, ``total`` and ``kinds`` have the count of each pair in all of them, and the
+    count and number of successors of the middle word.
     """
 
-    def __init__(self, middles: int, befores: int, before: np.ndarray, middle: np.ndarray, after: np.ndarray, base: np.ndarray):
+    def __init__(self, before: np.ndarray, middle: np.ndarray, after: np.ndarray, base: np.ndarray, wide: pd.DataFrame):
         middle, words = middle.astype(np.int64), len(base)
-        pairs, pair = np.unique(middle * words + after, return_inverse=True)
+        middles = befores = words
+        learned = wide[wide["n"] > 0]
+        own, far = middle * words + after, learned["middle"].to_numpy(np.int64) * words + learned["after"].to_numpy(np.int64)
+        pairs = np.union1d(own, far)
+        pair = np.searchsorted(pairs, own)
         pair_middle, pair_word = pairs // words, pairs % words
         self.next = Level(middles, pair_middle, pair_word, words)
         pair_count = np.bincount(pair, minlength=len(pairs))
-        cut = discount(pair_count)
+        pair_count[np.searchsorted(pairs, far)] = learned["n"]
+        cut = PAIR_CUT
         total, kinds = np.bincount(middle, minlength=middles), np.bincount(pair_middle, minlength=middles)
+        total[wide["middle"]], kinds[wide["middle"]] = wide["total"], wide["kinds"]
         self.rest = np.where(total > 0, cut * kinds / np.maximum(total, 1), 1.0)
         chance = (pair_count - cut) / np.maximum(total[pair_middle], 1) + self.rest[pair_middle] * 10.0 ** base[pair_word]
         self.chance = Codes(np.log10(chance))
 
+        deep = before >= 0
+        before, middle, pair = before[deep], middle[deep], pair[deep]
         heads, head = np.unique(middle * befores + before, return_inverse=True)
         self.last = Level(middles, heads // befores, heads % befores, befores)
         first = np.searchsorted(pair_middle, np.arange(middles))
@@ -165,7 +177,7 @@ class TrigramTrie:
         triples, count = np.unique(head.astype(np.int64) * width + place, return_counts=True)
         triple_head, triple_place = triples // width, triples % width
         self.follow = Level(len(heads), triple_head, triple_place, width)
-        cut = discount(count)
+        cut = TRIPLE_CUT
         total, kinds = np.bincount(head, minlength=len(heads)), np.bincount(triple_head, minlength=len(heads))
         head_rest = cut * kinds / np.maximum(total, 1)
         lower = chance[first[heads[triple_head] // befores] + triple_place]
@@ -175,7 +187,8 @@ class TrigramTrie:
     def score(self, before: np.ndarray, middle: np.ndarray, after: np.ndarray, base: np.ndarray) -> np.ndarray:
         """log10 probability of ``after`` given the two words before it."""
         middle = middle.astype(np.int64)
-        pair, head = self.next.find(middle, after), self.last.find(middle, before)
+        pair = self.next.find(middle, after)
+        head = np.where(before >= 0, self.last.find(middle, np.maximum(before, 0)), -1)
         out = np.log10(self.rest[middle]) + base[after]
         out[pair >= 0] = self.chance[pair[pair >= 0]]
         known = np.flatnonzero(head >= 0)

@@ -146,6 +146,34 @@ def test_scores_match_counts_and_beat_them(spark, docs):
     assert lm_scoring.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_scores_do_not_depend_on_shards(spark):
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(rng.choices(words, [1 / (n + 1) for n in range(400)], k=100))) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in lm_scoring.score_texts(table, F.col("doc_id") % 5 != 1, shard_tokens=size).collect()}
+                 for size in (3_000_000, 2_000))
+    assert max(abs(one[i] - many[i]) for i in one) < 1
+
+
+def test_first_words_are_scored_after_a_start(spark):
+    rows = [(i, "hello " + "a b c d e f g h " * 10, True) for i in range(200)] + [(i, "hello", True) for i in range(200, 300)]
+    table = spark.createDataFrame([*rows, (900, "hello", False), (901, "a", False)], "doc_id long, text string, learn boolean")
+    got = {r.doc_id: r for r in lm_scoring.score_texts(table, F.col("learn")).collect()}
+    assert got[900].score > -0.6 and got[901].score < -3 and got[900].n_tokens == 2
+
+
+def test_rare_words_before_a_pair_stay_apart(spark):
+    # So many rare words that any fixed number of classes would mix some of them up.
+    rare = [f"r{i}" for i in range(3000)]
+    rows = [(i, "x y z " * 20_000, True) for i in range(10)]
+    rows += [(100 + i, f"{word} m {'p' if i < 1500 else 'q'}", True) for i, word in enumerate(rare)]
+    rows += [(10_000 + i, f"s{i} m {end}", False) for i in range(3000) for end in "pq"]
+    got = lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn")).where(
+        "held_out").groupBy("doc_id").agg((F.max("score") - F.min("score")).alias("gap")).collect()
+    assert len(got) == 3000 and max(r.gap for r in got) < 0.1
+
+
 def test_very_long_unseen_words_have_finite_scores(spark):
     long = "".join(random.Random(6).choices("abcdefghij/=", k=60_000))
     rows = [(i, "one two three four", True) for i in range(20)]
