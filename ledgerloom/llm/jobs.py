@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import exact_search, langid, lm_scoring, main_text, mixing, multi_index, packing, pii, simhash
+from ledgerloom.llm import (alignment, exact_search, langid, lm_scoring, main_text, manifest, mixing, multi_index, packing,
+                            pii, quality, simhash)
 from ledgerloom.llm.common import table, word_count
 
 #: One vector in twenty asks for its neighbours.
@@ -67,8 +68,7 @@ def pack_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 def locate_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts by kind and places of personal data in every document."""
     found = pii.find_personal_data(table(spark, sf_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
-    return found.select("doc_id", *counts, F.sha2(pii.describe("base"), 256).alias("base_sha256"),
+    return found.select("doc_id", *[pii.count_of(k, "base").alias(f"n_{k}") for k in pii.KINDS], F.sha2(pii.describe("base"), 256).alias("base_sha256"),
                         pii.describe("spans").alias("spans"))
 
 
@@ -77,3 +77,23 @@ def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held = _fold(4, 2)
     return langid.label_documents(table(spark, sf_dir, "documents"), ~held).select(
         "doc_id", held.alias("held_out"), F.col("predicted.lang").alias("lang_pred"), "predicted.score")
+
+
+def judge_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What quality rules count in every document, and which documents stay."""
+    return quality.judge_quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")).drop("score")
+
+
+def verify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A manifest of all documents, checked against a copy whose every other document lost its line breaks."""
+    docs = table(spark, sf_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    harmed = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.leaf_hash(*fields, F.col("text")).alias("leaf"),
+                         manifest.leaf_hash(*fields, harmed).alias("found"))
+    return manifest.manifest(leaves, "doc_id", "source", "leaf", "found")
+
+
+def align_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies meet in every document."""
+    return alignment.align_tokenizers(table(spark, sf_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LONGEST = 4
 BITS = 15
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: ASCII signs and digits count as one space.
 _PLAIN = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -99,7 +99,8 @@ def label_column(model: LanguageModel | None, text: str) -> Column:
         for texts in batches:
             langs, scores = model.predict(texts.tolist())
             yield pd.DataFrame({"lang": langs, "score": scores})
-    return run(F.col(text))
+    # So marked, Spark runs it once a row, also where a filter and a projection both use the result.
+    return run.asNondeterministic()(F.col(text))
 
 
 def label_documents(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import cut_lineage
@@ -48,31 +48,41 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+#: Characters before a span in which its context is looked for.
+CONTEXT_WIDTH = 60
+
+
 def _matches(text: Column, kind: str, pattern: str, base: bool) -> Column:
     """Array of structs (start, rank, end, kind, value, context, base) in code points.
 
-    The text between matches gives their places; its last two words, lower-cased and with
-    digits as 0, are the context.
+    The text between matches gives their places; its last two words within ``CONTEXT_WIDTH``
+    characters, lower-cased and with digits as 0, are the context.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
-    spot = "struct<start:int,rank:int,end:int,kind:string,value:string,context:string,base:boolean>"
+    pairs = F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value")), F.lit(1), F.size(found))
+    lengths = F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["value"]))
+    ends = F.aggregate(lengths, F.array(F.lit(0)), lambda done, n: F.concat(
+        done, F.array(F.coalesce(F.element_at(done, -1) + n, F.lit(0)))))
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        context = F.regexp_extract(F.lower(F.regexp_replace(F.right(pair["gap"], F.lit(60)), "[0-9]", "0")),
+    def spot(pair: Column, end: Column) -> Column:
+        context = F.regexp_extract(F.lower(F.regexp_replace(F.right(pair["gap"], F.lit(CONTEXT_WIDTH)), "[0-9]", "0")),
                                    r"(\S+\s+\S+)\s*$", 1)
-        row = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
-                       F.lit(kind).alias("kind"), pair["value"].alias("value"), context.alias("context"),
-                       F.lit(base).alias("base"))
-        return F.struct(F.coalesce(end, start).alias("at"), F.when(pair["value"].isNull(), done["rows"])
-                        .otherwise(F.concat(done["rows"], F.array(row))).cast(f"array<{spot}>").alias("rows"))
+        return F.struct((end - F.length(pair["value"])).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
+                        F.lit(kind).alias("kind"), pair["value"].alias("value"), context.alias("context"), F.lit(base).alias("base"))
+
+    rows = F.zip_with(pairs, F.slice(ends, F.lit(2), F.size(found)), spot).cast(
+        "array<struct<start:int,rank:int,end:int,kind:string,value:string,context:string,base:boolean>>")
+    none = F.slice(rows, 1, 0)
+    return F.when(F.size(found) > 0, F.filter(rows, lambda r: _valid(kind, r["value"])) if base else rows).otherwise(none)
+
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spot}>").alias("rows"))
-    rows = F.aggregate(pairs, start, step, lambda done: done["rows"])
-    return F.when(F.size(found) > 0, F.filter(rows, lambda r: _valid(kind, r["value"]) if base else F.lit(True))
-                  ).otherwise(F.array().cast(f"array<{spot}>"))
+def _apart(mentions: DataFrame) -> DataFrame:
+    """Leave out loose spans that overlap one of a fixed format."""
+    text = Window.partitionBy("key", "text_hash").orderBy("m.start", "m.end")
+    before = F.max(F.when(F.col("m.base"), F.col("m.end"))).over(text.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min(F.when(F.col("m.base"), F.col("m.start"))).over(text.rowsBetween(1, Window.unboundedFollowing))
+    met = F.coalesce(before > F.col("m.start"), F.lit(False)) | F.coalesce(after < F.col("m.end"), F.lit(False))
+    return mentions.withColumn("met", met).where("m.base or not met").drop("met")
 
 
 def _learned(mentions: DataFrame, rounds: int, support: int, trust: float) -> DataFrame:
@@ -111,10 +121,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     loose = F.concat(*[_matches(body, k, LOOSE[k], False) for k in KINDS])
     rows = cut_lineage(docs.select(F.col(key).alias("key"), F.xxhash64(body).alias("text_hash"), found.alias("base"),
                                    loose.alias("loose")))
-    free = F.filter("loose", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    rows = rows.withColumn("loose", free)
-    mentions = rows.where("size(base) + size(loose) > 0").select("key", "text_hash", F.explode(F.concat("base", "loose")).alias("m")).select(
-        "key", "text_hash", "m", "m.kind", "m.context", "m.value", "m.base")
+    mentions = cut_lineage(_apart(rows.select("key", "text_hash", F.explode(F.concat("base", "loose")).alias("m"))).select(
+        "key", "text_hash", "m", "m.kind", "m.context", "m.value", "m.base"))
     more = (mentions.where("not base").join(_learned(mentions, rounds, support, trust), ["kind", "context"])
             .groupBy("key", "text_hash").agg(F.collect_set("m").alias("more"))
             .withColumnsRenamed({"key": "its_key", "text_hash": "its_hash"}))
@@ -123,6 +131,11 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more"))).alias("spans")))
 
 
+def count_of(kind: str, spans: str) -> Column:
+    """Number of spans of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def describe(spans: str) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -135,15 +148,15 @@ def redact(docs: DataFrame, key: str = "doc_id", text: str = "text", **how) -> D
     """
     found = find_personal_data(docs, key, text, **how).where("size(spans) > 0").select(
         F.col(key).alias("its_key"), F.col("text_hash").alias("its_hash"), "spans").dropDuplicates(["its_key", "its_hash"])
-    whole = F.col(text)
-
-    def step(done: Column, s: Column) -> Column:
-        between = F.substr(whole, done["at"] + 1, s["start"] - done["at"])
-        out = F.when(s["start"] >= done["at"], F.concat(done["out"], F.array(between, F.concat(F.lit("["), s["kind"], F.lit("]")))))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.coalesce(out, done["out"]).alias("out"))
-
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), step,
-                        lambda done: F.concat(F.array_join(done["out"], ""), F.substr(whole, done["at"] + 1)))
-    joined = docs.join(found, F.col(key).eqNullSafe(F.col("its_key")) & (F.xxhash64(whole) == F.col("its_hash")), "left")
-    return joined.select(*[(F.when(F.col("spans").isNull(), whole).otherwise(clean).alias(c) if c == text else docs[c])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(key).alias("key"), F.col(text).alias("whole"))
+    whole = F.col("whole")
+
+    # Where the text goes on after each span, with 0 in front; a span that starts before that gives nothing more.
+    ends = F.aggregate(F.transform("spans", lambda s: s["end"]), F.array(F.lit(0)), lambda done, end: F.concat(
+        done, F.array(F.coalesce(F.greatest(F.element_at(done, -1), end), F.lit(0)))))
+    parts = F.zip_with("spans", F.slice(F.col("ends"), F.lit(1), F.size("spans")), lambda s, at: F.when(
+        s["start"] >= at, F.concat(F.substr(whole, at + 1, s["start"] - at), F.lit("["), s["kind"], F.lit("]"))))
+    clean = F.concat(F.array_join(parts, ""), F.substr(whole, F.element_at("ends", -1) + 1))
+    joined = rows.join(found, F.col("key").eqNullSafe(F.col("its_key")) & (F.xxhash64(whole) == F.col("its_hash")), "left").withColumn("ends", ends)
+    return joined.select(*[F.when(F.col("spans").isNull(), whole).otherwise(clean).alias(c) if c == text else F.col(f"row.`{c}`").alias(c)
                            for c in docs.columns])

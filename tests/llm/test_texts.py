@@ -58,7 +58,6 @@ def test_one_row_of_each_group_is_kept(spark):
 def test_tokens_and_packing_lose_nothing(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = packing.pack_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), path, width=64).collect()
     whole, windows = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
@@ -114,6 +113,14 @@ def test_phone_numbers_in_any_grouping(spark):
     assert [clean[i] for i in (200, 201, 202)] == [rows[-3][1], rows[-2][1], "ring office [phone] 20 times"]
 
 
+def test_thousands_of_addresses_in_one_text(spark):
+    # Addresses made up for the test.
+    text = " ".join(f"mail u{i}@site{i}.org or call +1 200 555 {1000 + i % 9000}," for i in range(5_000))
+    table = spark.createDataFrame([(1, text, "mine", 2)], "doc_id long, text string, spans string, its_key int")
+    got = pii.redact(table).first()
+    assert got.text == " ".join(["mail [email] or call [phone],"] * 5_000) and (got.spans, got.its_key) == ("mine", 2)
+
+
 def test_languages_on_held_out_texts(spark):
     rng, rows = random.Random(3), []
     for lang, parts in (("one", ["ka", "to", "mi"]), ("two", ["sch", "ein", "und"])):
