@@ -13,8 +13,9 @@ from ledgerloom.session import scratch_path
 
 def label_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` by the text itself; documents without any language (no letters) go."""
-    labelled = langid.label_documents(docs, F.lit(True))
-    return labelled.where("predicted.lang != 'und'").withColumn("lang", F.col("predicted.lang")).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text", "lang")
+    labelled = langid.label_documents(rows, F.lit(True)).where("predicted.lang != 'und'")
+    return labelled.select(*[F.col("predicted.lang").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,13 +25,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind of personal data in place of the data."""
-    return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source by its weight; documents may go or come twice."""
-    sized = docs.select("*", word_count(F.col("text")).alias("words_in_text"))
-    return mixing.take_mix(sized, "doc_id", "source", "words_in_text").select(*docs.columns)
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("words"))
+    return mixing.take_mix(sized, "doc_id", "source", "words").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
