@@ -16,7 +16,7 @@ from ledgerloom.llm.tokens import CachedPieces, CachedTokenizer
 from ledgerloom.session import scratch_path
 
 #: Texts aligned at once, in characters; one longer text is a portion of its own.
-PORTION = 4_000_000
+PORTION = 2_000_000
 #: One row a document, and one row a portion that counts its linked pairs of ids.
 ALIGNED = pa.schema([("block", pa.int64()), ("key", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
                      ("groups_sha256", pa.string()), ("places", pa.list_(pa.int32())), ("a", pa.list_(pa.int32())),

@@ -85,7 +85,7 @@ class CachedTokenizer:
             return self.words[before + piece]
         if piece and not piece[-1].isspace():
             return b"".join(map(self.words.__getitem__, SPLIT.findall(before + piece)))
-        return None
+        return None if piece or before else b""  # a text that begins with a space
 
     def _whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -123,7 +123,7 @@ class CachedPieces:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.apart = not any(self.SPACE in p.lstrip(self.SPACE) for p in self.pieces)
-        self.words = _Remembered(self._whole, WORDS_KEPT)
+        self.words = _Remembered(self._whole, WORDS_KEPT // 2)
 
     @classmethod
     def shared(cls, model: bytes) -> CachedPieces:
