@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.time import up_to
-from ledgerloom.jobs.common import AS_OF, new_warehouse
+from ledgerloom.jobs.common import AS_OF, SNAPSHOT_DAY, new_warehouse
 from ledgerloom.operators.lines import (ORDER_LAYOUT, PRODUCT_LAYOUT, classify, invalid_lines,
                                         judge, loaded_rows, outcome_counts)
 from ledgerloom.plans.fact import build_fact
 from ledgerloom.plans.ingest import bulk_load_orders as load_orders_plan
 from ledgerloom.plans.ingest import bulk_load_products as load_products_plan
+from ledgerloom.plans.ingest import files_to_snapshot as snapshot_plan
 from ledgerloom.plans.ingest import reconcile_files
-from ledgerloom.schemas import FACT_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
+from ledgerloom.schemas import FACT_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, SNAPSHOT_COLUMNS
 from ledgerloom.sources.tables import read_lines
 
 
@@ -91,3 +92,9 @@ def files_to_fact(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, warehous
 def loaded_order_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows an order load keeps, without writing anything."""
     return loaded_rows(_order_lines(spark, sf_dir), ORDER_LAYOUT, "order_id")
+
+
+def files_to_snapshot(spark: SparkSession, order_paths, product_paths, day: str = SNAPSHOT_DAY, warehouse=None) -> DataFrame:
+    """Load order and product files from folders into staging and append the snapshot of ``day``; returns its rows."""
+    wh = warehouse or new_warehouse(spark, "files_to_snapshot")
+    return snapshot_plan(wh, order_paths, product_paths, day).select(*SNAPSHOT_COLUMNS)

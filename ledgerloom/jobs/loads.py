@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs.common import (AS_OF, BACKFILL_FIRST, BACKFILL_LAST, INCREMENT_DAY,
                                     SNAPSHOT_DAY, SNAPSHOT_FIRST, SNAPSHOT_LAST, new_warehouse)
+from ledgerloom.functions.money import line_amount
+from ledgerloom.plans import feed, upkeep
 from ledgerloom.plans import warehouse as plan
+from ledgerloom.plans.ingest import import_audited
 from ledgerloom.schemas import (FACT_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, SNAPSHOT_COLUMNS,
                                 SNAPSHOT_SUMMARY_COLUMNS)
 from ledgerloom.session import shuffle_width
@@ -131,3 +136,46 @@ def fact_key_integrity(spark: SparkSession, sf_dir: str, as_of: str = AS_OF,
                     F.count_distinct("fs_key").alias("distinct_keys"),
                     F.min("fs_key").alias("min_key"), F.max("fs_key").alias("max_key")))
     return per_day.withColumn("unique_keys", F.col("fact_rows") == F.col("distinct_keys"))
+
+
+def import_range_audit(spark: SparkSession, sf_dir: str, ranges: int = 4, warehouse=None) -> DataFrame:
+    """Copy ``order_detail`` (standing for the source table) into staging in exact ranges of last_update, with the rows
+    of each range counted on both sides; a difference fails the import."""
+    return import_audited(warehouse or new_warehouse(spark, "import_audit"), read_orders(spark, sf_dir, "order_detail"), ranges)
+
+
+def compact_warehouse(spark: SparkSession, sf_dir: str, warehouse=None) -> DataFrame:
+    """Clean up after a backfill: fold changes into the base, merge small files, delete dead ones.  Returns rows
+    and total of each table afterwards."""
+    wh = warehouse or new_warehouse(spark, "compact")
+    backfill_day_range(spark, sf_dir, warehouse=wh)
+    upkeep.compact_warehouse(wh)
+    amounts = {plan.BASE: line_amount(F.col("quantity"), F.col("price")), plan.FACT: F.col("amount"), plan.SUMMARY: F.col("totalsale"),
+               plan.DATAMART: F.col("mrpsales")}
+    shown = {plan.BASE: "order_base"}
+    totals = [wh.table(name).agg(F.count("*").alias("row_count"), F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)").alias("total"))
+              .select(F.lit(shown.get(name, name)).alias("table_name"), "*") for name, amount in amounts.items()]
+    return reduce(DataFrame.unionByName, totals)
+
+
+def snapshot_rerun(spark: SparkSession, sf_dir: str, day: str = SNAPSHOT_DAY, warehouse=None) -> DataFrame:
+    """Both snapshot tables after two runs for one day: the second run appends everything again."""
+    wh = warehouse or new_warehouse(spark, "snapshot_rerun")
+    for _ in range(2):
+        snapshot_load(spark, sf_dir, day, wh)
+    tables = [wh.table(name).withColumn("table_name", F.lit(name)) for name in (plan.SNAPSHOT_FACT, plan.SNAPSHOT_SUMMARY)]
+    return tables[0].unionByName(tables[1], allowMissingColumns=True).select("table_name", *SNAPSHOT_COLUMNS, "totalsale")
+
+
+def order_change_feed(spark: SparkSession, sf_dir: str, first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST, warehouse=None) -> DataFrame:
+    """Every order row that appears in or disappears from the merged orders on each day of [first, last]."""
+    wh = warehouse or new_warehouse(spark, "change_feed")
+    return feed.feed_days(wh, read_orders(spark, sf_dir, "order_detail"), read_orders(spark, sf_dir, "order_changes"), first, last)
+
+
+def sales_adjustment_ledger(spark: SparkSession, sf_dir: str, first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST,
+                            warehouse=None) -> DataFrame:
+    """What each day's changes, and the first base the day before, post to the sales of every order date."""
+    wh = warehouse or new_warehouse(spark, "sales_ledger")
+    feed.feed_days(wh, read_orders(spark, sf_dir, "order_detail"), read_orders(spark, sf_dir, "order_changes"), first, last)
+    return wh.table(feed.LEDGER)

@@ -49,3 +49,8 @@ def migration_symmetric_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
 def migration_mismatch_by_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per compared column, ids (present on both sides) whose value sets differ."""
     return plan.mismatch_by_column(*_sides(spark, sf_dir))
+
+
+def upgrade_check_databases(spark: SparkSession, before: str, after: str) -> DataFrame:
+    """One verdict for every table of the catalog database ``before`` against its copy in ``after``."""
+    return plan.check_databases(spark, before, after)

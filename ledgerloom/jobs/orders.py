@@ -13,6 +13,7 @@ from ledgerloom.operators.versions import (newest_version, reconcile,
                                            stale_rows, union_distinct, union_positional,
                                            version_ties, versions_as_of)
 from ledgerloom.plans import warehouse as plan
+from ledgerloom.plans.history import add_versions
 from ledgerloom.schemas import ORDER_COLUMNS
 from ledgerloom.sources.tables import read_orders
 
@@ -116,3 +117,11 @@ def change_extract_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
             .otherwise("update"))
     return (marked.groupBy(F.to_date(lu).alias("change_day"), kind.alias("kind"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def order_history(spark: SparkSession, sf_dir: str, warehouse=None) -> DataFrame:
+    """Every version of every order with the time it was replaced: the staged versions, then the changes added to them."""
+    wh = warehouse or new_warehouse(spark, "history")
+    for rows in _both(spark, sf_dir):
+        found = add_versions(wh, rows)
+    return found

@@ -3,12 +3,14 @@
 The check counts source rows without an equal target row (plain equality by default, so
 NULLs never match) and passes on zero.  The verdict is a row, never an exit status, and
 errors raise instead of passing.  Breakdowns by id, platform and column help locate what
-changed.
+changed.  ``check_databases`` compares whole databases, table by table, as the catalog lists them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.compare import (ids_differing_by_column, mark_missing,
@@ -44,3 +46,39 @@ def mismatch_by_column(source: DataFrame, target: DataFrame, key: str = "id",
                        columns: list[str] | None = None) -> DataFrame:
     compared = columns or [c for c in APPLICATION_COLUMNS if c != key]
     return ids_differing_by_column(source, target, key, compared)
+
+
+def compare_table(source: DataFrame, target: DataFrame) -> DataFrame:
+    """One row: ``source_rows``, ``diff`` (rows without an equal one, NULL equal to nothing), ``diff_null_safe``, ``passed``.
+
+    Both sides are counted per distinct row in one aggregation, so any schema does and no key can
+    be too frequent."""
+    columns = source.columns
+    lacking = [c for c in columns if c not in target.columns]
+    if lacking:
+        raise ValueError(f"the upgraded table lacks columns: {', '.join(lacking)}")
+    names = [f"`{c}`" for c in columns]
+    sides = source.select(*names, F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionByName(
+        target.select(*names, F.lit(0).alias("_before"), F.lit(1).alias("_after")))
+    rows = sides.groupBy(*names).agg(F.sum("_before").alias("_before"), F.max("_after").alias("_after"))
+    lost = F.col("_after") == 0
+    partial = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in names])
+    count = lambda which: F.coalesce(F.sum(F.when(which, F.col("_before"))), F.lit(0)).cast("bigint")
+    return rows.agg(count(F.lit(True)).alias("source_rows"), count(lost | partial).alias("diff"), count(lost).alias("diff_null_safe")) \
+        .withColumn("passed", F.col("diff") == 0)
+
+
+def check_databases(spark: SparkSession, before: str, after: str) -> DataFrame:
+    """One verdict for each table of the database ``before`` against its copy in ``after``.
+
+    Tables that only ``after`` has don't matter.  One that it lacks, or a column, is an error, raised before any row is read."""
+    tables = lambda name: {r.tableName for r in spark.sql(f"SHOW TABLES IN `{name}`").where("not isTemporary").collect()}
+    names = sorted(tables(before))
+    lacking = [name for name in names if name not in tables(after)]
+    if lacking:
+        raise ValueError(f"database {after!r} lacks tables: {', '.join(lacking)}")
+    if not names:
+        return spark.createDataFrame([], "table_name string, source_rows long, diff long, diff_null_safe long, passed boolean")
+    read = lambda database, name: spark.table(f"`{database}`.`{name}`")
+    return reduce(DataFrame.unionByName, [compare_table(read(before, n), read(after, n)).select(F.lit(n).alias("table_name"), "*")
+                                          for n in names])

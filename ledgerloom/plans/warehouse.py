@@ -2,10 +2,11 @@
 
 Initial load: stage products and orders, build the fact as of one instant, then the
 summary, datamart and report layers, each table replaced whole.  Incremental load:
-refresh products, extract one day's changed orders, merge them into the staged base by
-newest version, then replace that day's slice of all four reporting tables; slices of
+refresh products, log one day's changed orders (``plans.order_base`` merges them into the
+staged base by newest version), then replace that day's slice of all four reporting tables; slices of
 other days are never revised, so an initial load plus increments is not a full rebuild.
 Snapshot load: append every order up to the run day, stamped with it, and its daily totals.
+Each load switches all its tables with one commit.
 
 Reporting tables are partitioned by ``load_day`` (the calendar day of ``load_time``) and
 bucketed on ``fs_key``, so a day is replaced by pointing one partition at new files.
@@ -27,11 +28,12 @@ from ledgerloom.functions.time import (as_date, as_instant, date_lit, in_range,
 from ledgerloom.operators.layers import build_datamart, build_report, build_summary
 from ledgerloom.operators.versions import reconcile
 from ledgerloom.plans.fact import build_fact, snapshot_rows
+from ledgerloom.plans.order_base import (BASE, LOG, MERGED, STAGED, STATE, current_orders, log_changes,
+                                         merge_changes, write_base)
 from ledgerloom.schemas import (FACT_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS,
                                 SNAPSHOT_COLUMNS)
 from ledgerloom.sinks.warehouse import Warehouse
 
-BASE = "order_detail_base"
 INCREMENT = "order_detail_incr"
 PRODUCTS = "products"
 FACT, SUMMARY, DATAMART, REPORT = "fact", "summary", "datamart", "report"
@@ -64,7 +66,13 @@ def stage_products(wh: Warehouse, products: DataFrame) -> DataFrame:
 
 def stage_orders(wh: Warehouse, orders: DataFrame) -> DataFrame:
     """Replace all rows of the order staging table by imported ones."""
-    return wh.replace(BASE, _typed_orders(orders))
+    wh.commit(staging_switches(wh, orders), **{STATE: STAGED})
+    return wh.table(BASE)
+
+
+def staging_switches(wh: Warehouse, orders: DataFrame) -> list[dict]:
+    """Write imported orders as the base, without the changes logged on top of the old one."""
+    return [wh.write(BASE, _typed_orders(orders)), {"table": LOG, "drop": True}]
 
 
 def write_layers(wh: Warehouse, fact: DataFrame, staged: DataFrame, days: list | None = None) -> list[dict]:
@@ -92,12 +100,13 @@ def initial_load(wh: Warehouse, orders: DataFrame, products: DataFrame,
                  as_of: str | dt.datetime | None = None) -> DataFrame:
     """Full load as of one instant; returns the fact table as written.
 
-    All six tables are written before any of them switches, and switch together."""
+    All six tables are written before any of them switches, and switch together.  Days loaded on top
+    of the old tables no longer count as loaded."""
     as_of = as_instant(as_of) if as_of is not None else now_instant()
-    switches = [wh.write(PRODUCTS, products.select(*PRODUCT_COLUMNS)), wh.write(BASE, _typed_orders(orders))]
-    staged_products, staged = map(wh.staged, switches)
+    switches = [wh.write(PRODUCTS, products.select(*PRODUCT_COLUMNS)), *staging_switches(wh, orders)]
+    staged_products, staged = map(wh.staged, switches[:2])
     fact = build_fact(staged, staged_products, up_to(F.col("last_update"), as_of))
-    wh.commit(switches + write_layers(wh, fact, staged), initial_load=as_of)
+    wh.commit(switches + write_layers(wh, fact, staged), forget="day ", initial_load=as_of, **{STATE: STAGED})
     return wh.table(FACT).select(*FACT_COLUMNS)
 
 
@@ -107,15 +116,12 @@ def extract_increment(wh: Warehouse, changes: DataFrame, since=None, until=None)
     return wh.replace(INCREMENT, rows)
 
 
-def _write_merged(wh: Warehouse) -> list[dict]:
-    """Write base and increment merged; the base switches as the increment is dropped."""
-    merged = reconcile(wh.table(BASE).select(*ORDER_COLUMNS), wh.table(INCREMENT).select(*ORDER_COLUMNS))
-    return [wh.write(BASE, merged), {"table": INCREMENT, "drop": True}]
-
-
 def merge_increment(wh: Warehouse) -> DataFrame:
-    """Merge the increment into the base; a failure leaves both as they were."""
-    wh.commit(_write_merged(wh))
+    """Write base and increment merged; the base switches as the increment is dropped.
+
+    A failure leaves both as they were."""
+    merged = reconcile(current_orders(wh), wh.table(INCREMENT).select(*ORDER_COLUMNS))
+    wh.commit([write_base(wh, merged), {"table": INCREMENT, "drop": True}, {"table": LOG, "drop": True}], **{STATE: MERGED})
     return wh.table(BASE)
 
 
@@ -124,17 +130,24 @@ def incremental_load(wh: Warehouse, changes: DataFrame, products: DataFrame | No
     """One day's increment; returns the new fact slice for that day.
 
     ``products`` refreshes the product staging table; ``None`` keeps the staged one (a
-    backfill stages it once for all its days).  Products, base and the day's four slices switch
-    together after all are written."""
+    backfill stages it once for all its days).  The day's changes join the log of the order base,
+    so a day writes in proportion to them; only the first one after an import also writes
+    the base, as newest versions.  Products, log and the day's four slices switch together after
+    all are written."""
     day = as_date(day) if day is not None else dt.date.today()
-    extract_increment(wh, changes, day, day + dt.timedelta(days=1))
-    switches = _write_merged(wh)
-    merged, staged_products = wh.staged(switches[0]), None
+    switches, batch = [], f"day {day}"
+    if wh.mark(STATE) != MERGED:
+        switches = [write_base(wh, current_orders(wh, but=batch)), {"table": LOG, "drop": True}]
+    log = log_changes(wh, changes.filter(on_day(F.col("last_update"), day)), batch)
+    merged = merge_changes(wh.staged(switches[0]).select(*ORDER_COLUMNS), wh.staged(log)) if switches else current_orders(
+        wh, wh.staged(log), batch)
+    switches.append(log)
+    staged_products = None
     if products is not None:
         switches.append(wh.write(PRODUCTS, products.select(*PRODUCT_COLUMNS)))
         staged_products = wh.staged(switches[-1])
     slice_rows = build_fact(merged, staged_products or wh.table(PRODUCTS), on_day(F.col("last_update"), day))
-    wh.commit(switches + write_layers(wh, slice_rows, merged, [day]), **{f"day {day}": "loaded"})
+    wh.commit(switches + write_layers(wh, slice_rows, merged, [day]), **{batch: "loaded", STATE: MERGED})
     return _visible(wh.table(FACT).filter(F.col(DAY) == date_lit(day))).select(*FACT_COLUMNS)
 
 
@@ -156,19 +169,25 @@ def daily_totals(snapshot: DataFrame) -> DataFrame:
             .agg(to_money(F.sum("amount")).alias("totalsale")))
 
 
+def _append_snapshot(wh: Warehouse, rows: DataFrame, switches: tuple = (), **marks: str) -> DataFrame:
+    """Append snapshot rows and their totals in one commit, with other switches of the same load."""
+    scratch = require_not_null(rows, ["order_date", "load_date"]).checkpoint(eager=True)
+    parts = [wh.write_part(SNAPSHOT_FACT, scratch.select(*SNAPSHOT_COLUMNS)), wh.write_part(SNAPSHOT_SUMMARY, daily_totals(scratch))]
+    wh.commit([*switches, *parts], **marks)
+    return scratch
+
+
 def snapshot_load(wh: Warehouse, orders: DataFrame, products: DataFrame,
-                  day: str | dt.date | None = None) -> DataFrame:
+                  day: str | dt.date | None = None, switches: tuple = (), **marks: str) -> DataFrame:
     """Append all orders dated up to ``day`` stamped with it, and their daily totals.
 
-    The snapshot rows are checkpointed once and read twice (appended, then totalled).
+    The snapshot rows are checkpointed once and read twice (appended, then totalled).  Both
+    tables change together, along with ``switches`` and ``marks`` of the same load.
     A rerun appends again; nothing is deleted.
     """
     day = as_date(day) if day is not None else dt.date.today()
     rows = snapshot_rows(orders, products, date_lit(day), F.col("order_date") <= date_lit(day))
-    scratch = require_not_null(rows, ["order_date", "load_date"]).checkpoint(eager=True)
-    wh.append(SNAPSHOT_FACT, scratch.select(*SNAPSHOT_COLUMNS))
-    wh.append(SNAPSHOT_SUMMARY, daily_totals(scratch))
-    return scratch
+    return _append_snapshot(wh, rows, switches, **marks)
 
 
 def snapshot_days(wh: Warehouse, orders: DataFrame, products: DataFrame,
@@ -183,11 +202,19 @@ def snapshot_days(wh: Warehouse, orders: DataFrame, products: DataFrame,
     run_days = F.sequence(F.greatest(F.col("order_date"), date_lit(start)), date_lit(stop))
     expanded = (orders.filter(F.col("order_date") <= date_lit(stop))
                 .withColumn("_run_day", F.explode(run_days)))
-    rows = snapshot_rows(expanded, products, F.col("_run_day"))
-    scratch = require_not_null(rows, ["order_date", "load_date"]).checkpoint(eager=True)
-    wh.append(SNAPSHOT_FACT, scratch.select(*SNAPSHOT_COLUMNS))
-    wh.append(SNAPSHOT_SUMMARY, daily_totals(scratch))
-    return scratch
+    return _append_snapshot(wh, snapshot_rows(expanded, products, F.col("_run_day")))
+
+
+def resume_snapshots(wh: Warehouse, orders: DataFrame, products: DataFrame, first: str | dt.date, last: str | dt.date) -> None:
+    """Append the snapshot of each day of [first, last] in order, leaving out days that an earlier run of the range finished.
+
+    A day's rows, its totals and the mark that it is done are committed together, so a stop
+    leaves no half-written day, and running the range again goes on where it ended."""
+    day, stop, name = as_date(first), as_date(last), f"snapshots {as_date(first)}..{as_date(last)}"
+    while day <= stop:
+        if not wh.mark(f"{name} {day}"):
+            snapshot_load(wh, orders, products, day, **{f"{name} {day}": "done"})
+        day += dt.timedelta(days=1)
 
 
 def backfill_days(wh: Warehouse, changes: DataFrame, products: DataFrame,

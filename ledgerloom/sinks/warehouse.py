@@ -9,8 +9,12 @@ switches to them:
   stop in between the next session that opens the warehouse finishes them.
 * A stop before that call leaves every table as it was.
 
-Tables are external.  The folders a table no longer points to are left in place for the
-storage's own clean-up, because the library only removes what it made in the same run.
+Appended rows take part in this as partitions of their own (``write_part``), so that a load can
+add to some tables and replace others, all at once.  Columns whose names begin with ``_`` say where
+rows are stored; ``table`` leaves them out.
+
+Tables are external.  ``remove_dead_files`` deletes folders that no table points to any more, if this
+very object wrote them; those of earlier runs are left for the storage's own clean-up.
 """
 
 from __future__ import annotations
@@ -41,6 +45,7 @@ class Warehouse:
         self.database = database
         self.buckets = buckets
         self.fmt = fmt
+        self._written: list[str] = []
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_db'")
         if not self.exists(JOURNAL):
             spark.sql(f"CREATE TABLE {self.qualified(JOURNAL)} (note string) USING {fmt} LOCATION '{self.root}/{JOURNAL}'")
@@ -53,12 +58,19 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def table(self, name: str) -> DataFrame:
+    def stored(self, name: str) -> DataFrame:
+        """A table with all its columns."""
         return self.spark.table(self.qualified(name))
 
+    def table(self, name: str) -> DataFrame:
+        """A table without the columns that only say where its rows are stored."""
+        rows = self.stored(name)
+        return rows.drop(*[c for c in rows.columns if c.startswith("_")])
+
     def _fresh(self, name: str) -> str:
         stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S")
-        return f"{self.root}/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
+        self._written.append(f"{self.root}/{name}/{stamp}-{uuid.uuid4().hex[:8]}")
+        return self._written[-1]
 
     def _stage(self, name: str, df: DataFrame, path: str, partition_by: str | None,
                bucket_by: str | None) -> str:
@@ -85,20 +97,23 @@ class Warehouse:
         return df.repartitionByRange(shuffle_width(self.spark), *order)
 
     # writes ----------------------------------------------------------------------------
-    def write(self, name: str, df: DataFrame, partition_by: str | None = None, bucket_by: str | None = None) -> dict:
-        """Write all new rows of ``name``; they count once the returned switch is committed."""
-        stage = self._stage(name, self._spread(df, partition_by, bucket_by), self._fresh(name), partition_by, bucket_by)
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None, bucket_by: str | None = None,
+              near: str | None = None) -> dict:
+        """Write all new rows of ``name``; they count once the returned switch is committed.
+
+        ``near``: without buckets, rows with close values of this column share files."""
+        stage = self._stage(name, self._spread(df, partition_by, bucket_by or near), self._fresh(name), partition_by, bucket_by)
         return {"table": name, "stage": stage}
 
     def write_partitions(self, name: str, df: DataFrame, partition_by: str, values: list,
-                         bucket_by: str | None = None) -> dict:
+                         bucket_by: str | None = None, near: str | None = None) -> dict:
         """Write the new rows of some partitions; ``df`` must hold only those ``values``.
 
         A value without rows loses its partition; other partitions keep their files."""
         if not self.exists(name):
-            return self.write(name, df, partition_by, bucket_by)
+            return self.write(name, df, partition_by, bucket_by, near)
         path = self._fresh(name)
-        stage = self._stage(name, self._spread(df, partition_by, bucket_by), path, partition_by, bucket_by)
+        stage = self._stage(name, self._spread(df, partition_by, bucket_by or near), path, partition_by, bucket_by)
         filled = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS `{self.database}`.`{stage}`").collect()}
         self.spark.sql(f"DROP TABLE `{self.database}`.`{stage}`")
         texts = [v.isoformat() if hasattr(v, "isoformat") else str(v) for v in values]
@@ -106,13 +121,27 @@ class Warehouse:
                 "filled": [t for t in texts if f"{partition_by}={t}" in filled],
                 "empty": [t for t in texts if f"{partition_by}={t}" not in filled]}
 
+    def write_part(self, name: str, df: DataFrame, value: str | int | None = None, by: str = "_run") -> dict:
+        """Write rows as the partition ``value`` of ``by``, in place of that partition's rows.
+
+        Without a value they are a partition of their own, added to what the table holds."""
+        path = self._fresh(name)
+        df.write.format(self.fmt).save(path)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        return {"table": name, "by": by, "value": uuid.uuid4().hex if value is None else str(value), "from": path, "columns": columns}
+
     def staged(self, switch: dict) -> DataFrame:
-        """The rows of a whole table written but not yet committed."""
+        """The rows written for a switch that is not yet committed."""
+        if "columns" in switch:
+            return self.spark.read.format(self.fmt).load(switch["from"])
         return self.spark.read.format(self.fmt).table(f"`{self.database}`.`{switch['stage']}`")
 
-    def commit(self, switches: list[dict], **marks: str) -> None:
-        """Make written rows count, all at once, together with marks that a restart can read."""
-        values = {"pending": json.dumps(switches), **{f"mark.{k}": str(v) for k, v in marks.items()}}
+    def commit(self, switches: list[dict], *, forget: str | None = None, **marks: str) -> None:
+        """Make written rows count, all at once, together with marks that a restart can read.
+
+        Earlier marks whose names begin with ``forget`` are emptied by the same commit."""
+        old = {} if forget is None else {k: "" for k in self._journal() if k.startswith(f"mark.{forget}")}
+        values = {"pending": json.dumps(switches), **old, **{f"mark.{k}": str(v) for k, v in marks.items()}}
         pairs = ", ".join("'{}'='{}'".format(k, v.replace("\\", "\\\\").replace("'", "\\'")) for k, v in values.items())
         self.spark.sql(f"ALTER TABLE {self.qualified(JOURNAL)} SET TBLPROPERTIES ({pairs})")
         self._switch()
@@ -136,6 +165,12 @@ class Warehouse:
         name = self.qualified(switch["table"])
         if "drop" in switch:
             self.drop(switch["table"])
+        elif "columns" in switch:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({switch['columns']}, `{switch['by']}` string) USING {self.fmt} "
+                           f"PARTITIONED BY (`{switch['by']}`) LOCATION '{self.root}/{switch['table']}/_parts'")
+            part = f"PARTITION (`{switch['by']}`='{switch['value']}')"
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION '{switch['from']}'")
+            self.spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{switch['from']}'")
         elif "stage" in switch:
             if not self.exists(switch["stage"]):
                 return  # renamed before the stop
@@ -178,19 +213,33 @@ class Warehouse:
         self.commit([self.write_partitions(name, df, partition_by, values, bucket_by)])
         return self.table(name)
 
-    def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Append rows; the new files are committed only when the whole job succeeds."""
-        if not self.exists(name):
-            return self.replace(name, df, partition_by)
-        columns = self.table(name).columns
-        df.select(*columns).write.insertInto(self.qualified(name))
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to a table, which is created if it isn't there."""
+        self.commit([self.write_part(name, df)])
         return self.table(name)
 
-    def define_view(self, name: str, df: DataFrame) -> DataFrame:
-        """Name a query for the session (dropped and recreated on each call)."""
-        df.createOrReplaceTempView(name)
-        return self.spark.table(name)
-
     def drop(self, name: str) -> None:
         """Forget a table; its files stay where they are."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
+    def files(self, name: str) -> list[str]:
+        """The files that a table's rows are read from."""
+        return self.stored(name).inputFiles()
+
+    def remove_dead_files(self) -> list[str]:
+        """Delete folders that this object wrote and that no table uses any more; returns them.
+
+        Only committed tables count as users, so call it between loads.  A query that began before
+        the last switch may still read the old files: let such queries end first."""
+        self._switch()
+        names = [r.tableName for r in self.spark.sql(f"SHOW TABLES IN `{self.database}`").where("not isTemporary").collect()]
+        used = [f for name in names for f in self.files(name)]
+        used += [self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(n)}").where("col_name = 'Location'").first()["data_type"] for n in names]
+        parts = {part for path in used for part in path.split("/")}
+        dead = [path for path in self._written if path.rpartition("/")[2] not in parts]
+        jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
+        for path in dead:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+        self._written = [path for path in self._written if path not in dead]
+        return dead

@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+def read_line_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read text files as (source_file, line_no, raw_line), line numbers from 1.
 
-    ``path`` is a file, a folder or a pattern.  ``source_file`` is the full path, because files
+    ``path`` is a file, a folder or a pattern, or a list of them; one that finds nothing is an error at once.  ``source_file`` is the full path, because files
     in different folders may share a name.
 
     Files are read in the usual byte-range splits, so a large file spreads over many tasks.
     Only a newline ends a line (a carriage return stays in the raw line).  A line's number
     is its position within its split plus the line count of the file's earlier splits: the
     positions come from the row order inside each task, and only one row per split (its
-    line count and first position) is aggregated and joined back, so no line moves.
+    line count and first position) is aggregated and joined back.
     """
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select(F.col("_metadata.file_path").alias("source_file"),
@@ -34,7 +34,7 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
         Window.unboundedPreceding, -1)
     offsets = blocks.select("source_file", "_block", "_first",
                             F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
-    return (lines.join(F.broadcast(offsets), ["source_file", "_block"])
+    return (lines.join(offsets, ["source_file", "_block"])
             .select("source_file",
                     (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
                     .alias("line_no"),

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.time import in_range
+from ledgerloom.functions.time import in_range, ntz
 
 
 def _reader(spark: SparkSession, url: str, properties: dict | None):
@@ -89,6 +89,24 @@ def split_ranges(lo, hi, parts: int, column: str, timestamp: str = "TIMESTAMP")
             f"{column} >= {cuts[-1]}"]
 
 
+def exact_ranges(lo, hi, parts: int) -> list[tuple]:
+    """``parts`` ranges (number, start, end) of equal width between two instants, in whole microseconds.
+
+    A range ends before the next one starts, the last one with ``hi``.  Without bounds there are none."""
+    if lo is None or hi is None:
+        return []
+    starts = [lo + (hi - lo) * i // parts for i in range(parts)]
+    return [(i + 1, start, end) for i, (start, end) in enumerate(zip(starts, [*starts[1:], hi]))]
+
+
+def in_exact_range(column: str, ranges: list[tuple], number: int):
+    """The condition for rows of one range; number 0 are rows without a value."""
+    if number == 0:
+        return F.col(column).isNull()
+    _, start, end = ranges[number - 1]
+    return (F.col(column) >= ntz(start)) & (F.col(column) <= ntz(end) if number == len(ranges) else F.col(column) < ntz(end))
+
+
 def read_in_ranges(df: DataFrame, column: str, parts: int) -> DataFrame:
     """Read any source in ``parts`` ranges of ``column`` (one scan per range, each with its
     range predicate pushed into the source), as a split import does against a database."""

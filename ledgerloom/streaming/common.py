@@ -7,10 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.order_base import BATCH
 from ledgerloom.sinks.warehouse import Warehouse
 
-BATCH = "batch_id"
-
 
 def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,18 +40,22 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None],
     return writer.start()
 
 
+def batch_part(wh: Warehouse, table: str, rows: DataFrame, batch_id: int) -> dict:
+    """Write one batch's rows as partition ``batch_id`` of ``table``; once committed they replace
+    whatever a previous attempt of the same batch wrote."""
+    return wh.write_part(table, rows, batch_id, BATCH)
+
+
 def commit_batch(wh: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Write one batch's rows as partition ``batch_id`` of ``table``, replacing whatever a
-    previous attempt of the same batch wrote."""
-    tagged = rows.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
-    wh.replace_partitions(table, tagged, BATCH, [int(batch_id)])
+    """Write and commit one batch's rows of one table."""
+    wh.commit([batch_part(wh, table, rows, batch_id)])
 
 
 def committed(wh: Warehouse, table: str, before: int | None = None) -> DataFrame | None:
     """Rows of committed batches (optionally only those before ``before``)."""
     if not wh.exists(table):
         return None
-    df = wh.table(table)
+    df = wh.stored(table)
     if before is not None:
-        df = df.filter(F.col(BATCH) < F.lit(int(before)))
+        df = df.filter(F.col(BATCH).cast("long") < F.lit(int(before)))
     return df

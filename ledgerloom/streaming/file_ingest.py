@@ -1,10 +1,10 @@
 """Order files ingested as they arrive: staging, quarantine and outcome counts.
 
 Files stream in whole (all lines of a file arrive in one micro-batch), in any order and
-batch size.  Per batch, valid typed rows are committed to the accepted-lines table and
-invalid lines to the invalid table, each as partition ``batch_id``.  The loaded rows are
-resolved over everything accepted (repeats and key conflicts are judged across files), so
-the final staging rows equal a single bulk load of all lines.
+batch size.  Per batch, valid typed rows go to the accepted-lines table and invalid lines to the
+invalid table, each as partition ``batch_id`` and both with one commit.  At the end of a run the staging
+table is replaced by what everything accepted resolves to (repeats and key conflicts are judged
+across files), so its rows equal a single bulk load of all lines.
 
 Outcome counts are kept incrementally: per batch, the typed rows and order ids never seen in
 earlier batches are found with anti-joins against the state tables and recorded, together
@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.lines import ORDER_LAYOUT, OUTCOMES, judge, invalid_lines, resolve_loaded
+from ledgerloom.plans.warehouse import stage_orders
 from ledgerloom.schemas import ORDER_COLUMNS, ORDER_SCHEMA, REJECT_COLUMNS
 from ledgerloom.sinks.warehouse import Warehouse
-from ledgerloom.streaming.common import commit_batch, committed, run_batches
+from ledgerloom.streaming.common import batch_part, commit_batch, committed, run_batches
 
 ACCEPTED = "order_lines_accepted"
 INVALID = "order_lines_invalid"
@@ -40,12 +41,16 @@ def ingest_order_files(wh: Warehouse, stream: DataFrame, checkpoint_location: st
     rows over everything committed so far."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         judged = judge(batch, ORDER_LAYOUT).checkpoint(eager=True)
-        commit_batch(wh, INVALID, invalid_lines(judged), batch_id)
         accepted = judged.filter(F.col("valid")).select(*ORDER_COLUMNS).distinct()
-        commit_batch(wh, ACCEPTED, accepted, batch_id)
+        wh.commit([batch_part(wh, INVALID, invalid_lines(judged), batch_id), batch_part(wh, ACCEPTED, accepted, batch_id)])
 
     run_batches(stream, handle, checkpoint_location)
-    return loaded_from_accepted(wh, key)
+    return stage_accepted(wh, key)
+
+
+def stage_accepted(wh: Warehouse, key: str = "order_id") -> DataFrame:
+    """Replace the order staging table by the rows that everything accepted so far resolves to."""
+    return stage_orders(wh, loaded_from_accepted(wh, key)).select(*ORDER_COLUMNS)
 
 
 def loaded_from_accepted(wh: Warehouse, key: str = "order_id") -> DataFrame:
@@ -81,18 +86,17 @@ def count_order_files(wh: Warehouse, stream: DataFrame, checkpoint_location: str
         seen_rows = committed(wh, SEEN_ROWS, before=batch_id)
         new_rows = rows if seen_rows is None else rows.join(seen_rows.select("_t"), "_t", "left_anti")
         new_rows = new_rows.checkpoint(eager=True)
-        commit_batch(wh, SEEN_ROWS, new_rows.select("_t"), batch_id)
         ids = new_rows.filter(F.col(key).isNotNull()).select(key).distinct()
         seen_ids = committed(wh, SEEN_IDS, before=batch_id)
         new_ids = ids if seen_ids is None else ids.join(seen_ids.select(key), key, "left_anti")
-        commit_batch(wh, SEEN_IDS, new_ids, batch_id)
         delta = (_metric(judged, "valid_lines", F.sum(F.col("valid").cast("bigint")))
                  .unionByName(_metric(judged, "invalid_lines", F.sum((~F.col("valid")).cast("bigint"))))
                  .unionByName(_metric(new_rows, "new_rows", F.count(F.lit(1))))
                  .unionByName(_metric(new_rows, "new_null_key_rows",
                                       F.sum(F.col(key).isNull().cast("bigint"))))
                  .unionByName(_metric(new_ids, "new_ids", F.count(F.lit(1)))))
-        commit_batch(wh, DELTAS, delta, batch_id)
+        wh.commit([batch_part(wh, SEEN_ROWS, new_rows.select("_t"), batch_id), batch_part(wh, SEEN_IDS, new_ids, batch_id),
+                   batch_part(wh, DELTAS, delta, batch_id)])
 
     run_batches(stream, handle, checkpoint_location)
     return outcome_totals(wh)

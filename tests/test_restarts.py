@@ -3,11 +3,11 @@
 import pytest
 
 from ledgerloom.functions.fields import typed_value
+from ledgerloom.plans import order_base
 from ledgerloom.plans import warehouse as plan
 from ledgerloom.session import default_warehouse_root
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.streaming import orders as stream_orders
-from ledgerloom.streaming.common import commit_batch
 from pyspark.sql import functions as F
 
 from tests.helpers import D1, D2, D3, as_tuples, orders, products, ts
@@ -29,7 +29,7 @@ def _loaded(spark, label):
 
 
 def _contents(wh):
-    return {t: as_tuples(wh.table(t)) for t in TABLES}
+    return {t: as_tuples(wh.table(t)) for t in TABLES} | {"current": as_tuples(order_base.current_orders(wh))}
 
 
 @pytest.mark.parametrize("step", [0, 2, 4])
@@ -37,14 +37,12 @@ def test_increment_stopped_between_switches_is_finished_on_restart(spark, monkey
     whole, _ = _loaded(spark, f"whole{step}")
     plan.incremental_load(whole, orders(spark, CHANGES), products(spark), D3)
     wh, root = _loaded(spark, f"cut{step}")
-    plan.extract_increment(wh, orders(spark, CHANGES), D3)  # the increment's own table switches first
     done, apply = [], Warehouse._apply
 
     def stop_at(self, switch):
-        if switch["table"] != plan.INCREMENT or "drop" in switch:
-            if len(done) == step:
-                raise Stop
-            done.append(switch)
+        if len(done) == step:
+            raise Stop
+        done.append(switch)
         apply(self, switch)
 
     monkeypatch.setattr(Warehouse, "_apply", stop_at)
@@ -83,11 +81,12 @@ def test_daily_slices_do_not_depend_on_how_changes_are_cut(spark):
     for cuts in ([CHANGES + [(1, D1, "A", 9, "1.00", ts(D3, 8))]], [CHANGES, [(1, D1, "A", 9, "1.00", ts(D3, 8))]]):
         wh, _ = _loaded(spark, f"days{len(cuts)}")
         for number, rows in enumerate(cuts):
-            commit_batch(wh, stream_orders.CHANGES, orders(spark, rows), number)
-            stream_orders.rebuild_days(wh, wh.table(plan.PRODUCTS), [D3])
+            changes = orders(spark, rows)
+            wh.commit([order_base.log_changes(wh, changes, number),
+                       *stream_orders.rebuild_days(wh, wh.table(plan.PRODUCTS), [D3], changes, number)])
         found.append(as_tuples(wh.table(plan.FACT)))
-        merged = as_tuples(stream_orders.current_orders(wh))
-        assert as_tuples(stream_orders.compact(wh)) == merged == as_tuples(stream_orders.current_orders(wh))
+        merged = as_tuples(order_base.current_orders(wh))
+        assert as_tuples(order_base.fold(wh)) == merged == as_tuples(order_base.current_orders(wh))
     assert found[0] == found[1] and len(found[0]) == 5
 
 

@@ -75,7 +75,7 @@ def test_increment_replaces_one_day_and_reruns_cleanly(spark, wh):
     assert fact.count() == 8
     assert fact.agg(F.sum("amount")).first()[0] == money("76.00")
     assert fact.filter(F.col("order_id") == 2).count() == 2
-    base_ids = sorted(r[0] for r in wh.table(plan.BASE).select("order_id").collect())
+    base_ids = sorted(r[0] for r in plan.current_orders(wh).select("order_id").collect())
     assert base_ids == [1, 2, 3, 4, 6, 6]
     assert not wh.exists(plan.INCREMENT)
     before = as_tuples(wh.table(plan.FACT))
