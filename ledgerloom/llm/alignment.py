@@ -16,7 +16,9 @@ from ledgerloom.llm.tokens import CachedPieces, CachedTokenizer
 from ledgerloom.session import scratch_path
 
 #: Texts aligned at once, in characters; one longer text is a portion of its own.
-PORTION = 2_000_000
+PORTION = 1_000_000
+#: Words remembered by each tokenizer; both lie in memory beside a portion.
+WORDS = 200_000
 #: One row a document, and one row a portion that counts its linked pairs of ids.
 ALIGNED = pa.schema([("block", pa.int64()), ("key", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
                      ("groups_sha256", pa.string()), ("places", pa.list_(pa.int32())), ("a", pa.list_(pa.int32())),
@@ -148,7 +150,7 @@ def align_tokenizers(docs: DataFrame, byte_bpe: str, pieces: str, key: str = "do
     files = [spark.sparkContext.broadcast(open(path, "rb").read()) for path in (byte_bpe, pieces)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a = Side(CachedTokenizer.shared(files[0].value.decode(), True), "|")
+        a = Side(CachedTokenizer.shared(files[0].value.decode(), True, WORDS), "|")
         b = Side(CachedPieces.shared(files[1].value), ";")
         shown = pa.array(a.shown + b.shown, pa.large_binary())
         block, keys, texts, size = TaskContext.get().partitionId() << 33, [], [], 0
@@ -162,6 +164,7 @@ def align_tokenizers(docs: DataFrame, byte_bpe: str, pieces: str, key: str = "do
                     block, keys, texts, size = block + 1, [], [], 0
         if keys:
             yield _align(a, b, shown, keys, texts, block)
+        pa.default_memory_pool().release_unused()  # the worker waits for its next task with it otherwise
 
     path = scratch_path(spark, "aligned-texts")
     docs.selectExpr(f"cast(`{key}` as long) key", f"`{text}` text").mapInArrow(

@@ -58,14 +58,14 @@ class CachedTokenizer:
 
     _shared: ClassVar[dict] = {}
 
-    def __init__(self, source: str, plain: bool = False):
+    def __init__(self, source: str, plain: bool = False, kept: int = WORDS_KEPT):
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.encode_special_tokens = plain
         self.names = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self.tokenizer.model.tokenize
-        self.words = _Remembered(self._word, WORDS_KEPT)
-        self.first = _Remembered(lambda piece: self._piece("", piece), PIECES_KEPT)
-        self.rest = _Remembered(lambda piece: self._piece(" ", piece), PIECES_KEPT)
+        self.words = _Remembered(self._word, kept)
+        self.first = _Remembered(lambda piece: self._piece("", piece), min(kept, PIECES_KEPT))
+        self.rest = _Remembered(lambda piece: self._piece(" ", piece), min(kept, PIECES_KEPT))
 
     @classmethod
     def shared(cls, source: str, *how) -> CachedTokenizer:
@@ -123,7 +123,7 @@ class CachedPieces:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.apart = not any(self.SPACE in p.lstrip(self.SPACE) for p in self.pieces)
-        self.words = _Remembered(self._whole, WORDS_KEPT // 2)
+        self.words = _Remembered(self._whole, WORDS_KEPT // 4)
 
     @classmethod
     def shared(cls, model: bytes) -> CachedPieces:
