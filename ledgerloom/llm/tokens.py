@@ -17,7 +17,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 #: Entries remembered; single words are dear to encode, text between spaces is cheap to put together.
-WORDS_KEPT, PIECES_KEPT = 800_000, 250_000
+WORDS_KEPT, PIECES_KEPT = 800_000, 500_000
 
 
 def _packed(ids: list[int]) -> bytes:
