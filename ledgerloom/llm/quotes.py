@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import cut_lineage
 
-#: Marks at the front of a quoted line, one for each level.
-MARKS = r"^[ \t]*(?:>[ \t]?)+"
+#: Marks at the front of a quoted line, one for each level.  Possessive repeats (``++``) are matched in a loop,
+#: others by recursion, which very long mail would take too deep.
+MARKS = r"^[ \t]*+(?:>[ \t]?+)++"
 #: A line that only says who wrote what is quoted below it.
 INTRODUCES = "wrote:"
 #: Messages of this many neighbouring ids are searched together for a passage's writer.
@@ -78,9 +79,9 @@ def link_conversations(messages: DataFrame, key: str = "message_id", text: str =
                        .where("id is not null").groupBy("id").agg(F.min("text").alias("text")))
     weight = quoted_writers(passages(rows)).groupBy("id", "level", "writer").agg(F.sum("size").alias("size"))
     parents = cut_lineage(weight.groupBy("id").agg(F.max_by("writer", F.struct(-F.col("level"), "size", "writer")).alias("parent")))
-    own = F.regexp_replace("text", rf"(?m)(?:^[^\n>]*{INTRODUCES}[ \t\r]*\n)?(?:^[ \t]*>.*(?:\n|\z))+", "")
+    own = F.regexp_replace("text", rf"(?md)(?:^[^\n>]*{INTRODUCES}[ \t\r]*+\n)?(?:^[ \t]*+>.*+(?:\n|\z))++", "")
     return (rows.join(parents, "id", "left").join(_roots(parents), "id", "left")
             .select(F.coalesce("root", "id").alias("conversation_id"), F.col("id").alias("message_id"),
                     F.col("parent").alias("parent_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
-                    F.regexp_replace(own, r"^\s+|\s+\z", "").alias("text"))
+                    F.regexp_replace(own, r"\A\s++|(?<!\s)\s++\z", "").alias("text"))
             .repartitionByRange("conversation_id", "message_id").sortWithinPartitions("conversation_id", "message_id"))

@@ -222,3 +222,12 @@ def test_conversations_from_quotes(spark):
     assert {i: (r.conversation_id, r.parent_id, r.depth) for i, r in got.items()} == {
         1: (1, None, 0), 2: (2, None, 0), 3: (3, None, 0), 4: (2, 2, 1), 5: (2, 4, 2), 6: (6, None, 0), 7: (7, None, 0)}
     assert [got[i].text for i in (3, 4, 5, 6, 7)] == ["Fine, thanks", "Good!", "See you", "", "new"]
+
+
+def test_very_long_quotes_are_cut_out(spark):
+    # Mail made up for the test: very many quoted lines, a very deep quote, Windows line ends and a long gap.
+    rows = [(1, "the first words"), (2, "an answer\n\nThey wrote:\n" + "> the first words\n" * 100_000), (3, ">" * 50_000 + " deep\nown"),
+            (4, "reply\r\n> the first words\r\n> \r\nend"), (5, "a" + " " * 200_000 + "b ")]
+    got = {r.message_id: r for r in quotes.link_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert {k: r.text for k, r in got.items() if k < 5} == {1: "the first words", 2: "an answer", 3: "own", 4: "reply\r\nend"}
+    assert len(got[5].text) == 200_002 and got[4].parent_id == 1
