@@ -12,10 +12,11 @@ from ledgerloom.operators.lines import (ORDER_LAYOUT, PRODUCT_LAYOUT, classify,
 from ledgerloom.plans.fact import build_fact
 from ledgerloom.plans.ingest import bulk_load_orders as load_orders_plan
 from ledgerloom.plans.ingest import bulk_load_products as load_products_plan
+from ledgerloom.plans.ingest import dimension_changes
 from ledgerloom.plans.ingest import files_to_snapshot as snapshot_plan
 from ledgerloom.plans.ingest import reconcile_files
 from ledgerloom.schemas import FACT_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, SNAPSHOT_COLUMNS
-from ledgerloom.sources.tables import read_lines
+from ledgerloom.sources.tables import read_lines, read_orders, read_products
 
 
 def _order_lines(spark, sf_dir):
@@ -98,3 +99,9 @@ def files_to_snapshot(spark: SparkSession, order_paths, product_paths, day: str
     """Load order and product files from folders into staging and append the snapshot of ``day``; returns its rows."""
     wh = warehouse or new_warehouse(spark, "files_to_snapshot")
     return snapshot_plan(wh, order_paths, product_paths, day).select(*SNAPSHOT_COLUMNS)
+
+
+def product_refresh_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Product codes that loading the delivered product file would add, remove or rekey, with the staged orders each one touches."""
+    delivered = loaded_rows(_product_lines(spark, sf_dir), PRODUCT_LAYOUT)
+    return dimension_changes(read_products(spark, sf_dir), delivered, read_orders(spark, sf_dir, "order_detail"))

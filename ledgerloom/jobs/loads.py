@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from ledgerloom.jobs.common import (AS_OF, BACKFILL_FIRST, BACKFILL_LAST, INCREMENT_DAY,
                                     SNAPSHOT_DAY, SNAPSHOT_FIRST, SNAPSHOT_LAST, new_warehouse)
 from ledgerloom.functions.money import line_amount
-from ledgerloom.plans import feed, upkeep
+from ledgerloom.operators.versions import latest_versions
+from ledgerloom.plans import corrections, feed, order_base, upkeep
 from ledgerloom.plans import warehouse as plan
 from ledgerloom.plans.ingest import import_audited
 from ledgerloom.schemas import (FACT_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, SNAPSHOT_COLUMNS,
                                 SNAPSHOT_SUMMARY_COLUMNS)
 from ledgerloom.session import shuffle_width
 from ledgerloom.sources.jdbc import override_types, read_in_ranges
-from ledgerloom.sources.tables import read_orders, read_products
+from ledgerloom.sources.tables import read_lines, read_orders, read_products
 
 
 def initial_load(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, warehouse=None) -> DataFrame:
@@ -179,3 +180,30 @@ def sales_adjustment_ledger(spark: SparkSession, sf_dir: str, first: str = BACKF
     wh = warehouse or new_warehouse(spark, "sales_ledger")
     feed.feed_days(wh, read_orders(spark, sf_dir, "order_detail"), read_orders(spark, sf_dir, "order_changes"), first, last)
     return wh.table(feed.LEDGER)
+
+
+def snapshot_restatement(spark: SparkSession, sf_dir: str, first: str = AS_OF[:10], second: str = BACKFILL_LAST, warehouse=None) -> DataFrame:
+    """Sales per order date in a snapshot before and one after all changed orders were merged, and the difference."""
+    wh = warehouse or new_warehouse(spark, "restatement")
+    products = read_products(spark, sf_dir)
+    plan.stage_orders(wh, read_orders(spark, sf_dir, "order_detail"))
+    before = plan.snapshot_load(wh, latest_versions(wh.table(plan.BASE).select(*ORDER_COLUMNS)), products, first)
+    switches, merged = order_base.log_batch(wh, read_orders(spark, sf_dir, "order_changes"), f"until {second}")
+    after = plan.snapshot_load(wh, merged, products, second, switches, **{plan.STATE: plan.MERGED})
+    return plan.restated_totals(before, after)
+
+
+def load_order_files_as_increment(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, warehouse=None) -> DataFrame:
+    """The whole fact after an initial load and the delivery of all order files, whose days are replaced."""
+    wh = warehouse or new_warehouse(spark, "file_increment")
+    initial_load(spark, sf_dir, as_of, wh)
+    corrections.load_files_as_increment(wh, read_lines(spark, sf_dir, "order_file_lines"))
+    return wh.table(plan.FACT).select(*FACT_COLUMNS)
+
+
+def repair_stale_slices(spark: SparkSession, sf_dir: str, last: str = BACKFILL_LAST, warehouse=None) -> DataFrame:
+    """The whole fact after a backfill, once all days that differ from the merged orders were replaced."""
+    wh = warehouse or new_warehouse(spark, "repair")
+    backfill_day_range(spark, sf_dir, warehouse=wh)
+    corrections.repair_slices(wh, last, read_orders(spark, sf_dir, "order_changes"))
+    return wh.table(plan.FACT).select(*FACT_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.jobs.common import new_warehouse
 from ledgerloom.operators.compare import missing_rows as missing_rows_op
 from ledgerloom.plans import migration as plan
 from ledgerloom.schemas import APPLICATION_COLUMNS
@@ -54,3 +55,12 @@ def migration_mismatch_by_column(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upgrade_check_databases(spark: SparkSession, before: str, after: str) -> DataFrame:
     """One verdict for every table of the catalog database ``before`` against its copy in ``after``."""
     return plan.check_databases(spark, before, after)
+
+
+def restore_lost_applications(spark: SparkSession, sf_dir: str, warehouse=None) -> DataFrame:
+    """The upgraded registry after the rows that the upgrade lost were copied back into it."""
+    wh = warehouse or new_warehouse(spark, "restore")
+    source, target = _sides(spark, sf_dir)
+    if not wh.exists("applications"):
+        wh.append("applications", target)
+    return plan.restore_lost_rows(wh, source, "applications").select(*APPLICATION_COLUMNS)

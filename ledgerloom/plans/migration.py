@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.compare import (ids_differing_by_column, mark_missing,
                                           missing_rows, multiset_difference, verdict)
+from ledgerloom.operators.joins import lookup_join
 from ledgerloom.schemas import APPLICATION_COLUMNS
+from ledgerloom.sinks.warehouse import Warehouse
 
 
 def check_migration(source: DataFrame, target: DataFrame,
@@ -68,6 +70,24 @@ def compare_table(source: DataFrame, target: DataFrame) -> DataFrame:
         .withColumn("passed", F.col("diff") == 0)
 
 
+def lost_rows(source: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
+    """Source rows whose key the target no longer has, repeats kept.
+
+    A row without a key is lost if no target row equals it in every column, NULL equal to NULL.  Keys and such rows are
+    made distinct before the joins, so a frequent one is sent once."""
+    name = F.col(f"`{key}`")
+    keyed = lookup_join(source.where(name.isNotNull()), target.where(name.isNotNull()).select(key).distinct(), key, "left_anti")
+    return keyed.unionByName(missing_rows(source.where(name.isNull()), target.where(name.isNull()).distinct(), source.columns, null_safe=True))
+
+
+def restore_lost_rows(wh: Warehouse, source: DataFrame, table: str, key: str = "id") -> DataFrame:
+    """Append to ``table`` the source rows that an upgrade lost; what it kept or changed stays as it is.
+
+    The rows are written first and added with one commit.  Returns the table afterwards; restoring again adds nothing."""
+    lost = lost_rows(source, wh.table(table), key).checkpoint(eager=True)
+    return wh.table(table) if lost.isEmpty() else wh.append(table, lost)
+
+
 def check_databases(spark: SparkSession, before: str, after: str) -> DataFrame:
     """One verdict for each table of the database ``before`` against its copy in ``after``.
 

@@ -71,6 +71,20 @@ def current_orders(wh: Warehouse, changes: DataFrame | None = None, but: str | i
     return merge_changes(base, log) if wh.mark(STATE) == MERGED else reconcile(base, log)
 
 
+def log_batch(wh: Warehouse, changes: DataFrame, batch: str | int) -> tuple[list[dict], DataFrame]:
+    """Write one batch of changes to the log; returns its switches and the orders as they will stand.
+
+    The first batch after an import also writes the base, as newest versions.  Commit the switches with the mark
+    ``STATE`` = ``MERGED``."""
+    switches = []
+    if wh.mark(STATE) != MERGED:
+        switches = [write_base(wh, current_orders(wh, but=batch)), {"table": LOG, "drop": True}]
+    log = log_changes(wh, changes, batch)
+    merged = merge_changes(wh.staged(switches[0]).select(*ORDER_COLUMNS), wh.staged(log)) if switches else current_orders(
+        wh, wh.staged(log), batch)
+    return [*switches, log], merged
+
+
 def fold(wh: Warehouse) -> DataFrame:
     """Write the merged rows as the new base and drop the log, in one commit; run it between loads."""
     wh.commit([write_base(wh, current_orders(wh)), {"table": LOG, "drop": True}], **{STATE: MERGED})

@@ -28,8 +28,8 @@ from ledgerloom.functions.time import (as_date, as_instant, date_lit, in_range,
 from ledgerloom.operators.layers import build_datamart, build_report, build_summary
 from ledgerloom.operators.versions import reconcile
 from ledgerloom.plans.fact import build_fact, snapshot_rows
-from ledgerloom.plans.order_base import (BASE, LOG, MERGED, STAGED, STATE, current_orders, log_changes,
-                                         merge_changes, write_base)
+from ledgerloom.plans.order_base import (BASE, LOG, MERGED, STAGED, STATE, current_orders, log_batch,
+                                         write_base)
 from ledgerloom.schemas import (FACT_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS,
                                 SNAPSHOT_COLUMNS)
 from ledgerloom.sinks.warehouse import Warehouse
@@ -135,13 +135,8 @@ def incremental_load(wh: Warehouse, changes: DataFrame, products: DataFrame | No
     the base, as newest versions.  Products, log and the day's four slices switch together after
     all are written."""
     day = as_date(day) if day is not None else dt.date.today()
-    switches, batch = [], f"day {day}"
-    if wh.mark(STATE) != MERGED:
-        switches = [write_base(wh, current_orders(wh, but=batch)), {"table": LOG, "drop": True}]
-    log = log_changes(wh, changes.filter(on_day(F.col("last_update"), day)), batch)
-    merged = merge_changes(wh.staged(switches[0]).select(*ORDER_COLUMNS), wh.staged(log)) if switches else current_orders(
-        wh, wh.staged(log), batch)
-    switches.append(log)
+    batch = f"day {day}"
+    switches, merged = log_batch(wh, changes.filter(on_day(F.col("last_update"), day)), batch)
     staged_products = None
     if products is not None:
         switches.append(wh.write(PRODUCTS, products.select(*PRODUCT_COLUMNS)))
@@ -205,6 +200,24 @@ def snapshot_days(wh: Warehouse, orders: DataFrame, products: DataFrame,
     return _append_snapshot(wh, snapshot_rows(expanded, products, F.col("_run_day")))
 
 
+def snapshot_balance(wh: Warehouse, first: str | dt.date, last: str | dt.date) -> DataFrame:
+    """Rows and totals that both snapshot tables hold for each run day of [first, last], zero for a day without rows."""
+    days = wh.spark.range(1).select(F.explode(F.sequence(date_lit(as_date(first)), date_lit(as_date(last)))).alias("load_date"))
+    for name, amount, label in ((SNAPSHOT_FACT, "amount", "fact"), (SNAPSHOT_SUMMARY, "totalsale", "summary")):
+        held = wh.table(name).groupBy("load_date").agg(F.count("*").alias("n"), F.sum(amount).alias("total"))
+        days = days.join(held, "load_date", "left").select(
+            *days.columns, F.coalesce("n", F.lit(0)).cast("bigint").alias(f"{label}_rows"),
+            F.coalesce("total", F.lit(0)).cast("decimal(38,2)").alias(f"{label}_total"))
+    return days
+
+
+def restated_totals(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Sales per order date in the rows of two snapshots (null where one lacks the date) and what was restated."""
+    sides = [daily_totals(rows).select("order_date", F.col("totalsale").alias(name)) for rows, name in ((first, "first_sale"), (second, "second_sale"))]
+    zero = lambda name: F.coalesce(name, F.lit(0))
+    return sides[0].join(sides[1], "order_date", "full").withColumn("restated", to_money(zero("second_sale") - zero("first_sale")))
+
+
 def resume_snapshots(wh: Warehouse, orders: DataFrame, products: DataFrame, first: str | dt.date, last: str | dt.date) -> None:
     """Append the snapshot of each day of [first, last] in order, leaving out days that an earlier run of the range finished.
 

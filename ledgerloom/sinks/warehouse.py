@@ -185,11 +185,14 @@ class Warehouse:
         else:
             for text in switch["empty"]:
                 self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({switch['by']}='{text}')")
-            for text in switch["filled"]:
-                part = f"PARTITION ({switch['by']}='{text}')"
-                place = f"'{switch['from']}/{switch['by']}={text}'"
-                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION {place}")
-                self.spark.sql(f"ALTER TABLE {name} {part} SET LOCATION {place}")
+            held = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+            places = {text: f"PARTITION ({switch['by']}='{text}') {{}} '{switch['from']}/{switch['by']}={text}'" for text in switch["filled"]}
+            new = [place.format("LOCATION") for text, place in places.items() if f"{switch['by']}={text}" not in held]
+            if new:
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
+            for text, place in places.items():
+                if f"{switch['by']}={text}" in held:
+                    self.spark.sql(f"ALTER TABLE {name} {place.format('SET LOCATION')}")
         if "drop" not in switch:
             self.spark.sql(f"REFRESH TABLE {name}")
 

@@ -54,6 +54,9 @@ JOBS = {
     "snapshot_rerun": loads.snapshot_rerun,
     "import_range_audit": loads.import_range_audit,
     "order_history": orders.order_history,
+    "snapshot_restatement": loads.snapshot_restatement,
+    "product_refresh_impact": files.product_refresh_impact,
+    "restore_lost_applications": migration.restore_lost_applications,
 }
 
 
@@ -87,7 +90,8 @@ def test_job_matches_reference_sql(spark, duck, data_dir, name):
 
 
 def test_every_reference_sql_has_a_job():
-    # Fourteen committed days take long, so test_order_base.py runs a few small ones instead.
+    # Many committed days take long, so test_order_base.py and test_corrections.py run a few small ones instead.
     assert set(reference_sql()) - set(JOBS) <= {"warehouse_load_dispatch", "backfill_day_range", "compact_warehouse",
                                                 "order_change_feed", "sales_adjustment_ledger",
+                                                "load_order_files_as_increment", "repair_stale_slices",
                                                 "report_after_increment", "fact_key_integrity"}
