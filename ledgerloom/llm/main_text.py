@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.html_blocks import Block, blocks, features
 from ledgerloom.llm.layouts import MARK, make_page
 
+#: Most blocks, padding included, that pages labelled side by side may have; a longer page runs alone.
+PADDED_BLOCKS = 1 << 16
+
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
@@ -108,9 +111,13 @@ class BlockLabeller:
     def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """The probability of article text for each block; long and short pages run apart."""
         result = [np.zeros(0)] * len(pages)
-        order = [i for i in sorted(range(len(pages)), key=lambda i: len(pages[i])) if len(pages[i])]
-        for at in range(0, len(order), 64):
-            own = order[at:at + 64]
+        groups: list[list[int]] = [[]]
+        for i in sorted(range(len(pages)), key=lambda i: len(pages[i])):
+            if len(groups[-1]) == 64 or len(pages[i]) * (len(groups[-1]) + 1) > PADDED_BLOCKS:
+                groups.append([])
+            if len(pages[i]):
+                groups[-1].append(i)
+        for own in filter(None, groups):
             guess = self._run([pages[i] for i in own])[0]
             for column, i in enumerate(own):
                 result[i] = guess[:len(pages[i]), column]
@@ -129,17 +136,18 @@ def train_labeller(words: list[str], pages: int = 1200, seed: int = 7) -> BlockL
     return model
 
 
-def extract_main_text(pages: DataFrame, html: str = "html", *, sample: int = 200) -> DataFrame:
+def extract_main_text(pages: DataFrame, html: str = "html", *, sample: int = 200, words_a_page: int = 500) -> DataFrame:
     """Add ``main_text``: a page's article without menus, adverts, notices, forms and comments.
 
     A bidirectional LSTM reads each block's tag path and hashed words in the order of the
     page and labels all blocks.  Kept blocks are joined by one space; none are cut.  It is
-    trained once on made-up layouts whose words come from about ``sample`` pages of the table.
+    trained once on made-up layouts, whose vocabulary is the first ``words_a_page`` words of
+    about ``sample`` pages of the table.
     Null, empty and textless pages give an empty text.  A column ``main_text`` is replaced.
     """
     count = pages.count()
     draw = F.pmod(F.xxhash64(html), F.lit(1 << 30)) < int(min(1.0, sample / max(count, 1)) * (1 << 30))
-    words = F.slice(F.split(F.regexp_replace(html, "<[^>]*>", " "), r"\s+"), 1, 500)
+    words = F.slice(F.split(F.regexp_replace(html, "<[^>]*>", " "), r"\s+"), 1, words_a_page)
     seen = pages.where(draw).select(words.alias("words")).limit(2 * sample).collect()
     model = train_labeller(sorted({w for r in seen for w in r.words or [] if w and not set(w) & set("<>&")}))
 

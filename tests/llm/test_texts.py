@@ -5,6 +5,7 @@ All texts, addresses, numbers and pages here are made up for the tests."""
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerloom.llm import langid, lm_scoring, main_text, mixing, packing, pii, quotes, simhash
+from ledgerloom.llm import html_blocks, langid, lm_scoring, main_text, mixing, packing, pii, quotes, simhash
 from ledgerloom.llm.ngram_trie import EliasFano
 
 LONG = "alpha beta gamma " * 4000
@@ -215,6 +216,28 @@ def test_article_text(spark):
     assert got[2] == got[3] == ""
 
 
+def test_very_long_and_deep_pages_take_linear_time():
+    # Pages made up for the test: deep nesting, many items in a deep list, unclosed tags and a cut-off comment.
+    started = time.process_time()
+    deep = html_blocks.blocks("<div class=menu>x" * 50_000)
+    assert len(deep) == 50_000 and all(b.text == "x" for b in deep)
+    assert np.abs(html_blocks.features(deep)).max() < 100
+    items = html_blocks.blocks("<ul>" + "<div>" * 20_000 + "<li>item</b>" * 20_000)
+    assert [b.text for b in items] == ["item"] * 20_000
+    assert [b.text for b in html_blocks.blocks("<p>one</p>" + "<a " * 100_000 + "<!-- two")] == ["one", "<a " * 99_999 + "<a"]
+    assert time.process_time() - started < 30
+
+
+def test_pages_of_any_length_are_labelled_alike():
+    rng = np.random.default_rng(3)
+    model = main_text.BlockLabeller(5, units=4)
+    model.out[:] = rng.standard_normal(8)
+    pages = [rng.standard_normal((n, 5)).astype(np.float32) for n in (3, 0, 70_000, 9, 2_000)]
+    for page, together in zip(pages, model.label(pages), strict=True):
+        assert len(together) == len(page)
+        assert np.allclose(together, model.label([page])[0], atol=1e-5)
+
+
 def test_conversations_from_quotes(spark):
     rows = [(1, "Hello there"), (2, "Hello there"), (3, "Fine, thanks\n\nAnna wrote:\n> Hello\n"), (4, "Good!\n> hello there"),
             (5, "> > Hello there\n> Good!\nSee you"), (6, None), (None, "lost"), (7, "> never written\nnew"), (7, "> never written\nnew")]
