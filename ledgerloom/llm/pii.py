@@ -52,14 +52,13 @@ def _valid(kind: str, match: Column) -> Column:
 CONTEXT_WIDTH = 60
 
 
-def _matches(text: Column, kind: str, pattern: str, base: bool) -> Column:
+def _matches(kind: str, found: Column, gaps: Column, base: bool) -> Column:
     """Array of structs (start, rank, end, kind, value, context, base) in code points.
 
     The text between matches gives their places; its last two words within ``CONTEXT_WIDTH``
     characters, lower-cased and with digits as 0, are the context.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value")), F.lit(1), F.size(found))
+    pairs = F.slice(F.arrays_zip(gaps.alias("gap"), found.alias("value")), F.lit(1), F.size(found))
     lengths = F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["value"]))
     ends = F.aggregate(lengths, F.array(F.lit(0)), lambda done, n: F.concat(
         done, F.array(F.coalesce(F.element_at(done, -1) + n, F.lit(0)))))
@@ -72,8 +71,24 @@ def _matches(text: Column, kind: str, pattern: str, base: bool) -> Column:
 
     rows = F.zip_with(pairs, F.slice(ends, F.lit(2), F.size(found)), spot).cast(
         "array<struct<start:int,rank:int,end:int,kind:string,value:string,context:string,base:boolean>>")
-    none = F.slice(rows, 1, 0)
-    return F.when(F.size(found) > 0, F.filter(rows, lambda r: _valid(kind, r["value"])) if base else rows).otherwise(none)
+    return F.filter(rows, lambda r: _valid(kind, r["value"])) if base else rows
+
+
+def _all_matches(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``key``, ``text_hash`` and the matches of all fixed (``base``) and looser (``loose``) formats.
+
+    Each step has columns of its own: functions over arrays would otherwise search the whole
+    text anew wherever they mention the matches.  Texts are split only where something was found.
+    """
+    formats = {f"{name}_{k}": patterns[k] for name, patterns in (("base", FORMATS), ("loose", LOOSE)) for k in KINDS}
+    body = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+    found = body.select("key", "body", *[F.regexp_extract_all("body", F.lit(p), F.lit(0)).alias(f) for f, p in formats.items()])
+    split = found.select("key", F.xxhash64("body").alias("text_hash"), *formats, *[
+        F.when(F.size(f) > 0, F.split("body", p, -1)).otherwise(F.array().cast("array<string>")).alias(f"{f}_gaps")
+        for f, p in formats.items()])
+    spots = {name: F.concat(*[_matches(k, F.col(f"{name}_{k}"), F.col(f"{name}_{k}_gaps"), name == "base") for k in KINDS])
+             for name in ("base", "loose")}
+    return split.select("key", "text_hash", F.array_sort(spots["base"]).alias("base"), spots["loose"].alias("loose"))
 
 
 def _apart(mentions: DataFrame) -> DataFrame:
@@ -116,11 +131,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     has ``start``, ``end`` (code points, end exclusive), ``kind`` and more.  Null and empty
     texts have no spans; null keys and repeated rows are returned as they came.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    found = F.array_sort(F.concat(*[_matches(body, k, FORMATS[k], True) for k in KINDS]))
-    loose = F.concat(*[_matches(body, k, LOOSE[k], False) for k in KINDS])
-    rows = cut_lineage(docs.select(F.col(key).alias("key"), F.xxhash64(body).alias("text_hash"), found.alias("base"),
-                                   loose.alias("loose")))
+    rows = cut_lineage(_all_matches(docs, key, text))
     mentions = cut_lineage(_apart(rows.select("key", "text_hash", F.explode(F.concat("base", "loose")).alias("m"))).select(
         "key", "text_hash", "m", "m.kind", "m.context", "m.value", "m.base"))
     more = (mentions.where("not base").join(_learned(mentions, rounds, support, trust), ["kind", "context"])
