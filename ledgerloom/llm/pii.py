@@ -25,6 +25,9 @@ LOOSE = {
     "phone": r"(?<![0-9A-Za-z+.-])[(]?(?:[0-9]{7,15}+|[0-9](?:[ ().-]{0,3}+[0-9]){6,14})(?![0-9A-Za-z]|[.-][0-9])",
 }
 
+#: A sign that every match of a format holds, if not a digit; texts without it aren't searched for the format.
+NEEDED = {"base_email": "@", "loose_email": "@", "loose_ip": ":"}
+
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
@@ -81,11 +84,13 @@ def _all_matches(docs: DataFrame, key: str, text: str) -> DataFrame:
     text anew wherever they mention the matches.  Texts are split only where something was found.
     """
     formats = {f"{name}_{k}": patterns[k] for name, patterns in (("base", FORMATS), ("loose", LOOSE)) for k in KINDS}
+    none = F.array().cast("array<string>")
     body = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    found = body.select("key", "body", *[F.regexp_extract_all("body", F.lit(p), F.lit(0)).alias(f) for f, p in formats.items()])
-    split = found.select("key", F.xxhash64("body").alias("text_hash"), *formats, *[
-        F.when(F.size(f) > 0, F.split("body", p, -1)).otherwise(F.array().cast("array<string>")).alias(f"{f}_gaps")
+    found = body.select("key", "body", *[
+        F.when(F.col("body").rlike(NEEDED.get(f, "[0-9]")), F.regexp_extract_all("body", F.lit(p), F.lit(0))).otherwise(none).alias(f)
         for f, p in formats.items()])
+    split = found.select("key", F.xxhash64("body").alias("text_hash"), *formats, *[
+        F.when(F.size(f) > 0, F.split("body", p, -1)).otherwise(none).alias(f"{f}_gaps") for f, p in formats.items()])
     spots = {name: F.concat(*[_matches(k, F.col(f"{name}_{k}"), F.col(f"{name}_{k}_gaps"), name == "base") for k in KINDS])
              for name in ("base", "loose")}
     return split.select("key", "text_hash", F.array_sort(spots["base"]).alias("base"), spots["loose"].alias("loose"))
