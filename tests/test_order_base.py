@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.time import ntz
 from ledgerloom.operators.versions import latest_versions, versions_as_of
-from ledgerloom.plans import feed, history, ingest, migration, order_base, upkeep
+from ledgerloom.plans import day_states, feed, history, ingest, migration, order_base, upkeep
 from ledgerloom.plans import warehouse as plan
 from ledgerloom.session import default_warehouse_root
 from ledgerloom.sinks.warehouse import Warehouse
@@ -51,6 +51,32 @@ def test_replaced_rows_are_looked_up_in_few_parts(spark):
     assert len(touched.inputFiles()) < len(wh.files(order_base.BASE)) / 4
 
 
+def test_a_small_slice_makes_one_file_per_bucket(spark):
+    wh = _warehouse(spark, "slice")
+    many = [(n, D3, "A", 1, "1.00", ts(D3, 9)) for n in range(200)]
+    plan.initial_load(wh, orders(spark, ROWS), products(spark), ts(D2, 23))
+    plan.backfill_days(wh, orders(spark, many), products(spark), D3, D3)
+    for name in (plan.FACT, plan.SUMMARY, plan.DATAMART, plan.REPORT):
+        assert len([f for f in wh.files(name) if str(D3) in f]) <= wh.buckets
+
+
+def test_day_states_equal_a_merge_for_each_day(spark):
+    base = latest_versions(orders(spark, [*ROWS, (6, D1, "A", 1, "1.00", ts(D3, 8)), (7, D1, "A", 1, "1.00", ts(D2, 8))]))
+    logged = orders(spark, [(7, D2, "A", 1, "1.00", ts(D1, 23)), (8, D2, "A", 1, "1.00", ts(D2, 5)), (1, D3, "A", 2, "1.00", ts(D1, 9))])
+    changes = orders(spark, [*CHANGES, (6, D2, "A", 1, "1.00", ts(D2, 8)), (8, D3, "A", 2, None, ts(D2, 6)), (8, D3, "B", 2, None, ts(D2, 6)),
+                             (5, D1, None, 1, "7.00", ts(D2, 1)), (None, D1, "A", 1, "1.00", ts(D2, 8)), (9, None, "A", 1, "1.00", ts(D2, 8))])
+    days = [D2, D3]
+    changes = changes.where(F.to_date("last_update").isin(days))
+    versions = day_states.versions_by_day(base, logged, changes, days)
+    counts = day_states.rows_per_date(base, versions, days)
+    for day in days:
+        on_day = F.to_date("last_update") == F.lit(day)
+        merged = latest_versions(base.union(logged).union(changes.where(F.to_date("last_update") <= F.lit(day))))
+        assert as_tuples(day_states.rows_on_their_day(versions, days).where(on_day)) == as_tuples(merged.where(on_day))
+        expected = merged.where("order_date is not null").groupBy("order_date").count()
+        assert as_tuples(counts.where(F.col("load_day") == F.lit(day)), "order_date", "_n") == as_tuples(expected)
+
+
 def test_initial_load_and_backfill_twice_give_equal_tables(spark):
     wh, found = _warehouse(spark, "twice"), []
     for _ in range(2):
