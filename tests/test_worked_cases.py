@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.compare import missing_rows
-from ledgerloom.operators.lines import ORDER_LAYOUT, classify
+from ledgerloom.operators.lines import ORDER_LAYOUT, classify, invalid_lines, judge, loaded_rows
 from ledgerloom.plans import migration
 from ledgerloom.plans import warehouse as plan
 from ledgerloom.plans.fact import build_fact
@@ -151,6 +151,13 @@ def test_carriage_return_and_blank_lines(spark):
                    3: ("invalid", "type", "price")}
 
 
+def test_each_line_is_split_once(spark):
+    lines = spark.range(3).selectExpr("'f' source_file", "id line_no", "concat(id, ',x') raw_line")
+    for rows in (invalid_lines(judge(lines, ORDER_LAYOUT)), loaded_rows(lines, ORDER_LAYOUT)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert invalid_lines(judge(lines, ORDER_LAYOUT)).count() == 3
+
+
 def test_migration_check(spark):
     t = dt.datetime(2024, 1, 1, 10, 0)
     source = apps(spark, [(1, "v1", "db1", t, "linux"), (1, "v1", "db1", t, "linux"),
