@@ -53,7 +53,8 @@ def noted(spark, tmp_path):
     return Noted(spark, str(tmp_path), f"noted_{tmp_path.name.replace('-', '_')}")
 
 
-@pytest.mark.parametrize("load", [loads.initial_load], ids=["initial_load"])
+@pytest.mark.parametrize("load", [loads.initial_load, lambda *a, warehouse: loads.warehouse_load_dispatch(*a, "initial", warehouse=warehouse)],
+                         ids=["initial_load", "dispatch"])
 def test_initial_load_spreads_large_tables_over_more_tasks(spark, data_dir, small_tasks, noted, load, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 300)
     load(spark, f"{data_dir}/sf0.001", warehouse=noted)
