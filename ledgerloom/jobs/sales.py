@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import to_money
 from ledgerloom.functions.time import as_date, date_lit, end_of_day, on_day, up_to
 from ledgerloom.jobs.common import AS_OF, INCREMENT_DAY, SLICE_DAY, SNAPSHOT_DAY, new_warehouse
-from ledgerloom.operators.layers import (build_datamart, build_report, build_summary,
+from ledgerloom.operators.layers import (build_datamart, build_report, build_summary, in_load_order,
                                          report_join_rows)
 from ledgerloom.operators.versions import reconcile, union_positional
-from ledgerloom.plans.fact import (build_fact, enrich, fact_grain, number_grain, snapshot_rows,
+from ledgerloom.plans.fact import (build_fact, enrich, fact_tuples, number_grain, snapshot_rows,
                                    unkeyed_fact)
 from ledgerloom.plans.warehouse import DAY, REPORT, daily_totals
 from ledgerloom.schemas import FACT_COLUMNS, FACT_GRAIN, ORDER_COLUMNS
@@ -24,7 +24,7 @@ def _inputs(spark: SparkSession, sf_dir: str):
 
 def _fact_as_of(spark, sf_dir, as_of):
     orders, products = _inputs(spark, sf_dir)
-    return orders, build_fact(orders, products, up_to(F.col("last_update"), as_of))
+    return orders, build_fact(orders, products, up_to(F.col("last_update"), as_of), rows=orders.count())
 
 
 def merged_for_day(base: DataFrame, changes: DataFrame, day: str) -> DataFrame:
@@ -42,8 +42,8 @@ def enrich_with_product_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 def assign_fs_keys(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Distinct raw fact tuples as of ``as_of`` with gapless fs_key, before defaults."""
     orders, products = _inputs(spark, sf_dir)
-    grain = fact_grain(orders, products, up_to(F.col("last_update"), as_of))
-    return number_grain(grain).select("fs_key", *FACT_GRAIN)
+    tuples = fact_tuples(orders, products, up_to(F.col("last_update"), as_of))
+    return number_grain(tuples, rows=orders.count()).select("fs_key", *FACT_GRAIN)
 
 
 def initial_fact(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -56,22 +56,26 @@ def build_fact_day_slice(spark: SparkSession, sf_dir: str, day: str = SLICE_DAY)
     return build_fact(orders, products, on_day(F.col("last_update"), day))
 
 
+def _summary(orders: DataFrame, fact: DataFrame) -> DataFrame:
+    return build_summary(in_load_order(fact, orders.count()))
+
+
 def build_summary_layer(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Summary layer of the initial fact: amount per fs_key, order date and load time."""
-    return build_summary(initial_fact(spark, sf_dir, as_of))
+    return _summary(*_fact_as_of(spark, sf_dir, as_of))
 
 
 def build_datamart_layer(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Datamart layer: summary sales per fs_key and load time."""
-    return build_datamart(build_summary(initial_fact(spark, sf_dir, as_of)))
+    return build_datamart(_summary(*_fact_as_of(spark, sf_dir, as_of)))
 
 
 def build_report_layer(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Report measure per datamart key and load time, with the fan-out over staged orders
     of the same date kept in the numbers (computed in factored form)."""
     orders, fact = _fact_as_of(spark, sf_dir, as_of)
-    summary = build_summary(fact).checkpoint(eager=True)
-    return build_report(summary, build_datamart(summary), orders)
+    summary = _summary(orders, fact).checkpoint(eager=True)
+    return build_report(summary, build_datamart(in_load_order(summary, orders.count())), orders)
 
 
 def report_join_size(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:

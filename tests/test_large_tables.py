@@ -53,6 +53,11 @@ def noted(spark, tmp_path):
     return Noted(spark, str(tmp_path), f"noted_{tmp_path.name.replace('-', '_')}")
 
 
+def test_datamart_takes_one_wide_shuffle_after_the_keys(spark, data_dir, small_tasks):
+    found = _exchanges(sales.build_datamart_layer(spark, f"{data_dir}/sf0.001"))
+    assert found[0].startswith("rangepartitioning(load_time") and _tasks(found[0]) >= small_tasks
+
+
 @pytest.mark.parametrize("load", [loads.initial_load, lambda *a, warehouse: loads.warehouse_load_dispatch(*a, "initial", warehouse=warehouse)],
                          ids=["initial_load", "dispatch"])
 def test_initial_load_spreads_large_tables_over_more_tasks(spark, data_dir, small_tasks, noted, load, monkeypatch):
