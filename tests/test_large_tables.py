@@ -58,6 +58,12 @@ def test_datamart_takes_one_wide_shuffle_after_the_keys(spark, data_dir, small_t
     assert found[0].startswith("rangepartitioning(load_time") and _tasks(found[0]) >= small_tasks
 
 
+def test_report_counts_orders_per_date_without_shuffling_the_summary(spark, data_dir, small_tasks):
+    report = _plan(sales.build_report_layer(spark, f"{data_dir}/sf0.001"))
+    assert not re.search(r"hashpartitioning\(order_date", report)
+    assert any(_tasks(e) >= small_tasks for e in re.findall(r"rangepartitioning\(load_time.*?, \d+\)", report))
+
+
 @pytest.mark.parametrize("load", [loads.initial_load, lambda *a, warehouse: loads.warehouse_load_dispatch(*a, "initial", warehouse=warehouse)],
                          ids=["initial_load", "dispatch"])
 def test_initial_load_spreads_large_tables_over_more_tasks(spark, data_dir, small_tasks, noted, load, monkeypatch):
