@@ -70,3 +70,9 @@ def test_initial_load_spreads_large_tables_over_more_tasks(spark, data_dir, smal
     monkeypatch.setattr(session, "ROWS_PER_TASK", 300)
     load(spark, f"{data_dir}/sf0.001", warehouse=noted)
     assert all(_tasks(_exchanges(noted.rows[name])[0]) >= small_tasks for name in (plan.FACT, plan.DATAMART, plan.REPORT))
+
+
+def test_first_increment_merges_the_base_with_one_shuffle(spark, data_dir, noted):
+    plan.stage_orders(noted, read_orders(spark, f"{data_dir}/sf0.001"))
+    order_base.fold(noted)
+    assert len(_exchanges(noted.rows[order_base.BASE])) == 1
