@@ -76,3 +76,10 @@ def test_first_increment_merges_the_base_with_one_shuffle(spark, data_dir, noted
     plan.stage_orders(noted, read_orders(spark, f"{data_dir}/sf0.001"))
     order_base.fold(noted)
     assert len(_exchanges(noted.rows[order_base.BASE])) == 1
+
+
+def test_snapshot_orders_are_compared_before_they_are_repeated_per_day(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    days = F.explode(F.sequence("order_date", F.date_add("order_date", 6)))
+    found = _plan(snapshot_rows(read_orders(spark, folder), read_products(spark, folder), days))
+    assert found.index("Generate") < found.index("Exchange")
