@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import DEFAULT_ROWS_PER_TASK, lookup_join, sampled_hot_keys
 from ledgerloom.operators.keys import assign_gapless_keys
 from ledgerloom.schemas import ORDER_COLUMNS
-from ledgerloom.session import checkpoint_dir
+from ledgerloom.session import checkpoint_dir, tasks_for
 from ledgerloom.sinks.warehouse import Warehouse
 
 HISTORY = "order_history"
@@ -23,7 +23,7 @@ SLOTS, SLOT = 16, "_slot"
 
 def _next_in_window(rows: DataFrame) -> DataFrame:
     # Newest first, the rows before a version are the later ones, and the least of them comes next.
-    later = F.expr("min(last_update) OVER (PARTITION BY order_id ORDER BY last_update DESC "
+    later = F.expr("min(last_update) OVER (PARTITION BY _slot, order_id ORDER BY last_update DESC "
                    "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)")
     return rows.withColumn("valid_to", later)
 
@@ -37,22 +37,29 @@ def _next_by_number(rows: DataFrame) -> DataFrame:
     return lookup_join(rows, ends, ["order_id", "last_update"], "left")
 
 
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(SLOTS)).cast("int")
+
+
 def with_validity(rows: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK, sample_fraction: float = 1e-3) -> DataFrame:
-    """Distinct order rows with ``valid_to`` and ``is_current``; rows without an id or a version drop out."""
-    present = rows.select(*ORDER_COLUMNS).where("order_id is not null and last_update is not null").distinct()
+    """Distinct order rows with ``valid_to``, ``is_current`` and their slot; rows without an id or a version drop out.
+
+    One shuffle to ranges of slot and order id serves to find equal rows and next versions and to write the slots."""
+    present = rows.select(_slot().alias(SLOT), *ORDER_COLUMNS).where("order_id is not null and last_update is not null")
+    tasks = tasks_for(rows.sparkSession, rows.count())
+
+    def ranged(part: DataFrame) -> DataFrame:
+        return part.select(*present.columns).repartitionByRange(tasks, SLOT, "order_id").distinct()
+
     checkpoint_dir(rows.sparkSession)
     hot = sampled_hot_keys(present, ["order_id"], rows_per_task, sample_fraction).checkpoint(eager=True)
     if hot.isEmpty():
-        found = _next_in_window(present)
+        found = _next_in_window(ranged(present))
     else:
         few = F.broadcast(hot)
-        found = _next_in_window(present.join(few, "order_id", "left_anti")).unionByName(
-            _next_by_number(present.join(few, "order_id", "left_semi").checkpoint(eager=True)))
-    return found.select(*ORDER_COLUMNS, "valid_to", F.col("valid_to").isNull().alias("is_current"))
-
-
-def _slot() -> Column:
-    return F.pmod(F.xxhash64("order_id"), F.lit(SLOTS)).cast("int")
+        found = _next_in_window(ranged(present.join(few, "order_id", "left_anti"))).unionByName(
+            _next_by_number(present.join(few, "order_id", "left_semi").distinct().checkpoint(eager=True)))
+    return found.select(*ORDER_COLUMNS, "valid_to", F.col("valid_to").isNull().alias("is_current"), SLOT)
 
 
 def add_versions(wh: Warehouse, changes: DataFrame) -> DataFrame:
@@ -61,13 +68,13 @@ def add_versions(wh: Warehouse, changes: DataFrame) -> DataFrame:
     Only the parts that hold the changed orders are written again, and all of them switch together."""
     changes = changes.select(*ORDER_COLUMNS)
     if not wh.exists(HISTORY):
-        wh.commit([wh.write(HISTORY, with_validity(changes).withColumn(SLOT, _slot()), SLOT, near="order_id")])
+        wh.commit([wh.write(HISTORY, with_validity(changes), SLOT, spread=False)])
         return wh.table(HISTORY)
     slots = [r[0] for r in changes.where("order_id is not null and last_update is not null").select(_slot()).distinct().collect()]
     if slots:
         known = wh.stored(HISTORY).where(F.col(SLOT).isin(slots)).select(*ORDER_COLUMNS)
-        merged = with_validity(known.unionByName(changes)).withColumn(SLOT, _slot())
-        wh.commit([wh.write_partitions(HISTORY, merged, SLOT, slots, near="order_id")])
+        merged = with_validity(known.unionByName(changes))
+        wh.commit([wh.write_partitions(HISTORY, merged, SLOT, slots, spread=False)])
     return wh.table(HISTORY)
 
 

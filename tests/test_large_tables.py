@@ -83,3 +83,7 @@ def test_snapshot_orders_are_compared_before_they_are_repeated_per_day(spark, da
     days = F.explode(F.sequence("order_date", F.date_add("order_date", 6)))
     found = _plan(snapshot_rows(read_orders(spark, folder), read_products(spark, folder), days))
     assert found.index("Generate") < found.index("Exchange")
+
+
+def test_history_takes_one_shuffle(spark, data_dir):
+    assert len(_exchanges(history.with_validity(read_orders(spark, f"{data_dir}/sf0.001")))) == 1
