@@ -89,6 +89,13 @@ def _join(planes: np.ndarray) -> np.ndarray:
     return sum(p.astype(np.int64) << 8 * i for i, p in enumerate(planes))
 
 
+def _places(order: np.ndarray) -> np.ndarray:
+    """Where each element goes when an array is put in this order."""
+    places = np.empty(len(order), np.uint32)
+    places[order] = np.arange(len(order), dtype=np.uint32)
+    return places
+
+
 def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling):
     """Build the function that sends every token, with its neighbours, to the shard of its word.
 
@@ -101,7 +108,9 @@ def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling):
         row = TaskContext.get().partitionId() << 33
         for words, texts, keys, learn in _read(batches, 1 << 22):
             hashes, logs = _hashes(words), base.logs(words)
-            own, sizes = np.concatenate(texts), np.fromiter(map(len, texts), np.int64, len(texts))
+            by_hash = np.argsort(hashes)
+            hashes, logs, number = hashes[by_hash], logs[by_hash], _places(by_hash)
+            own, sizes = number[np.concatenate(texts)], np.fromiter(map(len, texts), np.int64, len(texts))
             text, ends = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes)
             split = np.ones(len(hashes), np.uint64)
             if len(often):
@@ -110,70 +119,89 @@ def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling):
             follows = np.ones(len(own), bool)
             follows[ends - 1] = False
             before, after = np.roll(own, 1), np.roll(own, -1)
-            beside = np.where(own == words.index(START), after, before)
+            beside = np.where(own == number[words.index(START)], after, before)
             part = (hashes[beside] * MIX >> np.uint64(40)) % split[own]
             shard = (((hashes[own] + part * MIX) * MIX >> np.uint64(32)) % np.uint64(shards)).astype(np.uint32)
             order = np.argsort(shard.astype(np.uint16) if shards <= 1 << 16 else shard, kind="stable")
             cuts = np.flatnonzero(np.diff(shard[order], prepend=shards + 1))
             for chosen in np.split(order, cuts[1:]):
-                near, places = np.unique(np.concatenate([own[chosen], before[chosen], after[chosen]]), return_inverse=True)
+                near, places, uses = np.unique(np.concatenate([own[chosen], before[chosen], after[chosen]]),
+                                               return_inverse=True, return_counts=True)
+                # Frequent words get small numbers and equally frequent ones ascend by hash, so both numbers and hashes pack well.
+                ranks = np.argsort((65535 - np.minimum(uses, 65535)).astype(np.uint16), kind="stable")
+                near, places = near[ranks], _places(ranks)[places]
                 at_own, at_before, at_after = np.split(places, 3)
                 there, of = np.unique(text[chosen], return_inverse=True)
-                block = {"words": hashes[near], "logs": logs[near].astype(np.float32), "own": _planes(at_own),
+                after_any = np.zeros(len(near), bool)  # only these words' own probabilities are ever asked for
+                after_any[at_after[follows[chosen]]] = True
+                block = {"words": _planes(np.diff(hashes[near], prepend=np.uint64(0))), "after_any": np.packbits(after_any),
+                         "logs": _planes(logs[near[after_any]].astype(np.float32).view(np.uint32)), "own": _planes(at_own),
                          "before": _planes(at_before), "after": _planes(at_after), "follows": np.packbits(follows[chosen]),
                          "of": _planes(of), "rows": there, "batch": row,
                          "keys": [keys[i] for i in there], "learn": np.array(learn)[there]}
-                yield pd.DataFrame({"shard": [int(shard[chosen[0]])],
+                yield pd.DataFrame({"shard": [int(shard[chosen[0]])], "wide": [bool((split[own[chosen]] > 1).any())],
                                     "block": [zstandard.compress(pickle.dumps(block, protocol=5), 1)]})
             row += len(texts)
     return run
 
 
+def _words(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a block's words, and which of them follow another."""
+    words = np.cumsum(_join(block["words"]).view(np.uint64))
+    return words, np.unpackbits(block["after_any"], count=len(words)).astype(bool)
+
+
 def _unpack(packed: bytes) -> dict:
     """A block as ``_deal`` made it, with plain numbers."""
     block = pickle.loads(zstandard.decompress(packed))
     for name in ("of", "own", "before", "after"):
         block[name] = _join(block[name]).astype(np.int32)
     block["follows"] = np.unpackbits(block["follows"], count=len(block["own"])).astype(bool)
+    block["words"], block["after_any"] = _words(block)
+    block["logs"] = _join(block["logs"]).astype(np.uint32).view(np.float32)
     return block
 
 
-def _ask(often: dict[int, int]):
-    """Build the function that lists what a shard must know of the whole corpus.
+def _ask_words(group: pd.DataFrame) -> pd.DataFrame:
+    """Each word that follows another in a shard, once."""
+    after = [words[follows] for words, follows in (_words(pickle.loads(zstandard.decompress(b))) for b in group["block"])]
+    return pd.DataFrame({"shard": group["shard"].iloc[0], "after": np.unique(np.concatenate(after)).view(np.int64)})
 
-    That is each word that follows another, and each pair of a frequent word, whose texts lie
-    in many shards, and the next one; ``n`` counts such pairs in the texts to learn from.
-    """
+
+def _ask_pairs(often: dict[int, int]):
+    """Build the function that counts, in the texts to learn from, each pair of a frequent word and the next one."""
     frequent = np.array(sorted(often), np.uint64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for shard, packed in zip(batch["shard"], batch["block"], strict=True):
+            for shard, packed in zip(batch["shard"][batch["wide"]], batch["block"][batch["wide"]], strict=True):
                 b = _unpack(packed)
-                on, words = b["follows"], b["words"].view(np.int64)
-                yield pd.DataFrame({"shard": shard, "wide": False, "middle": 0, "after": words[np.unique(b["after"][on])], "n": 0})
-                on = on & np.isin(b["words"], frequent)[b["own"]]
+                words, on = b["words"].view(np.int64), b["follows"] & np.isin(b["words"], frequent)[b["own"]]
                 pairs, pair = np.unique(b["own"][on].astype(np.int64) * len(words) + b["after"][on], return_inverse=True)
                 counts = np.bincount(pair, b["learn"][b["of"][on]], len(pairs)).astype(np.int64)
-                yield pd.DataFrame({"shard": shard, "wide": True, "middle": words[pairs // len(words)], "after": words[pairs % len(words)],
-                                    "n": counts})
+                yield pd.DataFrame({"shard": shard, "middle": words[pairs // len(words)], "after": words[pairs % len(words)], "n": counts})
     return run
 
 
 def _answers(dealt: DataFrame, counts: DataFrame, often: dict[int, int]) -> DataFrame:
-    """For each shard the corpus-wide counts of the words and pairs that it asks for."""
-    asked = dealt.mapInPandas(_ask(often), "shard int, wide boolean, middle long, after long, n long").groupBy(
-        "shard", "wide", "middle", "after").agg(F.sum("n").alias("n"))
+    """For each shard what it must know of the whole corpus.
+
+    That is the count of each word that follows another, left out where it is one, as it is for most words.
+    For frequent words, whose texts lie in many shards, it is also the count of each pair with the next word.
+    """
     words = counts.where(F.col("kind") == WORDS).select(F.col("item").alias("after"), "n")
     none = F.lit(0).cast("long")
-    single = asked.where("not wide").drop("n").join(words, "after").select(
-        "shard", "wide", "middle", "after", "n", none.alias("total"), none.alias("kinds"))
+    single = dealt.groupBy("shard").applyInPandas(_ask_words, "shard int, after long").join(words, "after", "left").select(
+        "shard", F.lit(False).alias("wide"), none.alias("middle"), "after", F.coalesce("n", none).alias("n"),
+        none.alias("total"), none.alias("kinds"), none.alias("here")).where("n != 1")
     if not often:
         return single
-    wide = asked.where("wide")
-    pairs = wide.groupBy("middle", "after").agg(F.sum("n").alias("n"))
+    # The count in the shard itself stays a column, so that both uses of the pairs read the same shuffled rows.
+    wide = dealt.mapInPandas(_ask_pairs(often), "shard int, middle long, after long, n long").groupBy(
+        "shard", "middle", "after").agg(F.sum("n").alias("here"))
+    pairs = wide.groupBy("middle", "after").agg(F.sum("here").alias("n"))
     middles = pairs.where("n > 0").groupBy("middle").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-    return single.unionByName(wide.drop("n").join(pairs, ["middle", "after"]).join(F.broadcast(middles), "middle"))
+    return single.unionByName(wide.join(pairs, ["middle", "after"]).join(F.broadcast(middles), "middle").withColumn("wide", F.lit(True)))
 
 
 def _score_shard(tokens: int, distinct: int, often: dict[int, int]):
@@ -182,13 +210,15 @@ def _score_shard(tokens: int, distinct: int, often: dict[int, int]):
 
     def run(group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         blocks = [_unpack(b) for b in group["block"]]
-        words, at = np.unique(np.concatenate([b["words"] for b in blocks]), return_index=True)
-        base = np.concatenate([b["logs"] for b in blocks])[at].astype(np.float64)
+        words = np.unique(np.concatenate([b["words"] for b in blocks]))
+        base = np.zeros(len(words))
         place = lambda column: np.searchsorted(words, column.to_numpy(np.int64).view(np.uint64))
+        for b in blocks:
+            base[np.searchsorted(words, b["words"][b["after_any"]])] = b["logs"]
         single, wide = known[~known["wide"].astype(bool)], known[known["wide"].astype(bool)]
         wide = wide.assign(middle=place(wide["middle"]), after=place(wide["after"]))
         if tokens:
-            everywhere = np.zeros(len(words))
+            everywhere = np.ones(len(words))
             everywhere[place(single["after"])] = single["n"]
             base = _add(np.maximum(everywhere - WORD_CUT, 0) / tokens, np.log10(WORD_CUT * distinct / tokens) + base)
         counts = np.zeros(len(words), np.int64)
@@ -206,8 +236,9 @@ def _score_shard(tokens: int, distinct: int, often: dict[int, int]):
         taught = [b["follows"] & b["learn"][b["of"]] for b in blocks]
         before, middle, after = (np.concatenate([b[name][t] for b, t in zip(blocks, taught, strict=True)])
                                  for name in ("before", "own", "after"))
+        del taught
         trie = TrigramTrie(before, middle, after, base, wide)
-        del before, middle, after, taught
+        del before, middle, after
         plain, out = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1))), []
         with tempfile.TemporaryDirectory() as folder:
             to_disk([trie.next, trie.last, trie.follow, trie.chance, trie.longer, trie.head_rest], folder)
@@ -263,7 +294,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     often = {r.item % (1 << 64): r.n for r in counts.where(
         F.col("kind").isin(WORDS, STARTS) & (F.col("n") > 0) & (2 * shards * F.col("n") >= tokens)).collect()}
     parts = {word: 1 + 2 * shards * n // tokens for word, n in often.items()}
-    dealt = rows.mapInPandas(_deal(shards, parts, spelling.Spelling(table)), "shard int, block binary").repartition("shard")
+    dealt = rows.mapInPandas(_deal(shards, parts, spelling.Spelling(table)), "shard int, wide boolean, block binary").repartition("shard")
     scored = (dealt.groupBy("shard").cogroup(_answers(dealt, counts, often).groupBy("shard"))
               .applyInPandas(_score_shard(tokens, distinct, often), "batch long, sums binary")
               .groupBy("batch").applyInPandas(_add_up, "key long, learn boolean, n_tokens long, n_known long, "

@@ -155,7 +155,8 @@ class TrigramTrie:
         learned = wide[wide["n"] > 0]
         own, far = middle * words + after, learned["middle"].to_numpy(np.int64) * words + learned["after"].to_numpy(np.int64)
         pairs = np.union1d(own, far)
-        pair = np.searchsorted(pairs, own)
+        pair = np.searchsorted(pairs, own).astype(np.int32)
+        del own  # arrays with a number for each token are what takes memory here
         pair_middle, pair_word = pairs // words, pairs % words
         self.next = Level(middles, pair_middle, pair_word, words)
         pair_count = np.bincount(pair, minlength=len(pairs))
@@ -169,12 +170,17 @@ class TrigramTrie:
 
         deep = before >= 0
         before, middle, pair = before[deep], middle[deep], pair[deep]
-        heads, head = np.unique(middle * befores + before, return_inverse=True)
+        place = (pair - np.searchsorted(pair_middle, np.arange(middles))[middle]).astype(np.int32)
+        del pair
+        head = middle * befores + before
+        del deep, middle, before
+        heads, head = np.unique(head, return_inverse=True)
+        head = head.astype(np.int32)
         self.last = Level(middles, heads // befores, heads % befores, befores)
         first = np.searchsorted(pair_middle, np.arange(middles))
-        place = pair - first[middle]
         width = int(place.max(initial=0)) + 1
         triples, count = np.unique(head.astype(np.int64) * width + place, return_counts=True)
+        del place
         triple_head, triple_place = triples // width, triples % width
         self.follow = Level(len(heads), triple_head, triple_place, width)
         cut = TRIPLE_CUT

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from ledgerloom.llm import html_blocks, langid, lm_scoring, main_text, mixing, packing, pii, quotes, simhash
 from ledgerloom.llm.ngram_trie import EliasFano
+from ledgerloom.llm.spelling import ROWS, Spelling
 
 LONG = "alpha beta gamma " * 4000
 TEXTS = ["one two three four five six", "one two three four five six", None, "", " \n ", "hi", LONG,
@@ -164,6 +165,14 @@ def test_scores_do_not_depend_on_shards(spark):
     assert max(abs(one[i] - many[i]) for i in one) < 1
 
 
+def test_tokens_travel_in_small_blocks(spark):
+    rng = random.Random(8)  # made-up words, all of them rare
+    rows = [(i, " ".join(f"w{rng.randrange(100_000)}" for _ in range(500)), True) for i in range(400)]
+    deal = lm_scoring._deal(20, {}, Spelling(np.arange(ROWS * 256) % 97.0))
+    blocks = spark.createDataFrame(rows, "key long, text string, learn boolean").coalesce(1).mapInPandas(deal, "shard int, wide boolean, block binary")
+    assert blocks.agg(F.sum(F.length("block"))).first()[0] < 26 * 400 * 501
+
+
 def test_first_words_are_scored_after_a_start(spark):
     rows = [(i, "hello " + "a b c d e f g h " * 10, True) for i in range(200)] + [(i, "hello", True) for i in range(200, 300)]
     table = spark.createDataFrame([*rows, (900, "hello", False), (901, "a", False)], "doc_id long, text string, learn boolean")
