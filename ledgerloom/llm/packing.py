@@ -13,7 +13,8 @@ from ledgerloom.llm.tokens import CachedTokenizer
 
 SCHEMA = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                     ("sequence_id", pa.int64()), ("offset", pa.int64())])
-PIECES_AT_ONCE = 4096
+#: Pieces handed over together, at most 4 MB of ids in windows of 2,048.
+PIECES_AT_ONCE = 512
 
 
 class OpenWindows:

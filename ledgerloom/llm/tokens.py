@@ -17,7 +17,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 #: Entries remembered; single words are dear to encode, text between spaces is cheap to put together.
-WORDS_KEPT, PIECES_KEPT = 800_000, 500_000
+#: Most words beyond that are too rare to come again.
+WORDS_KEPT, PIECES_KEPT = 400_000, 300_000
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -123,7 +124,7 @@ class CachedPieces:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.apart = not any(self.SPACE in p.lstrip(self.SPACE) for p in self.pieces)
-        self.words = _Remembered(self._whole, WORDS_KEPT // 4)
+        self.words = _Remembered(self._whole, 200_000)
 
     @classmethod
     def shared(cls, model: bytes) -> CachedPieces:

@@ -5,6 +5,7 @@ All texts, addresses, numbers and pages here are made up for the tests."""
 import os
 import random
 import re
+import sys
 import time
 import zlib
 
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from ledgerloom.llm import html_blocks, langid, lm_scoring, main_text, mixing, packing, pii, quotes, simhash
 from ledgerloom.llm.ngram_trie import EliasFano
 from ledgerloom.llm.spelling import ROWS, Spelling
+from ledgerloom.llm.tokens import CachedTokenizer
 
 LONG = "alpha beta gamma " * 4000
 TEXTS = ["one two three four five six", "one two three four five six", None, "", " \n ", "hi", LONG,
@@ -73,6 +75,17 @@ def test_tokens_and_packing_lose_nothing(spark, docs):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_remembered_words_stay_small():
+    """Words that never come again, made up for the test, don't fill a worker's memory."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = CachedTokenizer(file.read())
+    letters = str.maketrans("0123456789", "abcdefghij")
+    for first in range(0, 500_000, 1000):
+        tokenizer.encode(" ".join(str(n).translate(letters) for n in range(first, first + 1000)))
+    halves = [half for kept in (tokenizer.words, tokenizer.first, tokenizer.rest) for half in (kept, kept.older)]
+    assert sum(sys.getsizeof(h) + sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in h.items()) for h in halves) < 100e6
+
+
 def test_mix_meets_targets_and_repeats(spark, docs):
     rng = random.Random(2)
     rows = [(i, rng.choice(["x"] * 6 + ["y", "z", None]), rng.randint(0, 50)) for i in range(6000)]
