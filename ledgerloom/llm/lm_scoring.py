@@ -24,6 +24,8 @@ START = b" "
 #: What is taken off the count of every single word and shared out by spelling.
 WORD_CUT = 0.75
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: So many of the most frequent words, with their counts, are known to every task.
+COMMON = 1 << 18
 
 
 class _Numbers(dict):
@@ -96,7 +98,25 @@ def _places(order: np.ndarray) -> np.ndarray:
     return places
 
 
-def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling):
+def _common(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of the most frequent words, the most frequent first; at most ``most`` of them."""
+    words = counts.where(F.col("kind").isin(WORDS, STARTS) & (F.col("n") > 0)).withColumn("size", F.floor(8 * F.log2("n")))
+    sizes = sorted(((r["size"], r["count"]) for r in words.groupBy("size").count().collect()), reverse=True)
+    kept = [size for (size, _), up_to in zip(sizes, np.cumsum([n for _, n in sizes]), strict=True) if up_to <= most]
+    found = words.where(F.col("size") >= (kept[-1] if kept else 1 << 10)).select("item", "n").toPandas().sort_values(["n", "item"], ascending=[False, True])
+    return found["item"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
+
+
+def _among(common: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash among the common words, or their number if it isn't there."""
+    if not len(common):
+        return np.zeros(len(hashes), np.int64)
+    order = np.argsort(common)
+    at = order[np.minimum(np.searchsorted(common, hashes, sorter=order), len(common) - 1)]
+    return np.where(common[at] == hashes, at, len(common))
+
+
+def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling, common: np.ndarray = np.zeros(0, np.uint64)):
     """Build the function that sends every token, with its neighbours, to the shard of its word.
 
     A frequent word has many shards, chosen by the word before it, or after it for the start of a
@@ -108,8 +128,10 @@ def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling):
         row = TaskContext.get().partitionId() << 33
         for words, texts, keys, learn in _read(batches, 1 << 22):
             hashes, logs = _hashes(words), base.logs(words)
-            by_hash = np.argsort(hashes)
-            hashes, logs, number = hashes[by_hash], logs[by_hash], _places(by_hash)
+            # Common words come first and have small numbers; the others ascend by hash.  Both pack well.
+            place = _among(common, hashes)
+            order = np.lexsort((hashes, place))
+            hashes, logs, place, number = hashes[order], logs[order], place[order], _places(order)
             own, sizes = number[np.concatenate(texts)], np.fromiter(map(len, texts), np.int64, len(texts))
             text, ends = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes)
             split = np.ones(len(hashes), np.uint64)
@@ -125,16 +147,14 @@ def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling):
             order = np.argsort(shard.astype(np.uint16) if shards <= 1 << 16 else shard, kind="stable")
             cuts = np.flatnonzero(np.diff(shard[order], prepend=shards + 1))
             for chosen in np.split(order, cuts[1:]):
-                near, places, uses = np.unique(np.concatenate([own[chosen], before[chosen], after[chosen]]),
-                                               return_inverse=True, return_counts=True)
-                # Frequent words get small numbers and equally frequent ones ascend by hash, so both numbers and hashes pack well.
-                ranks = np.argsort((65535 - np.minimum(uses, 65535)).astype(np.uint16), kind="stable")
-                near, places = near[ranks], _places(ranks)[places]
+                near, places = np.unique(np.concatenate([own[chosen], before[chosen], after[chosen]]), return_inverse=True)
+                known = np.searchsorted(place[near], len(common))
                 at_own, at_before, at_after = np.split(places, 3)
                 there, of = np.unique(text[chosen], return_inverse=True)
                 after_any = np.zeros(len(near), bool)  # only these words' own probabilities are ever asked for
                 after_any[at_after[follows[chosen]]] = True
-                block = {"words": _planes(np.diff(hashes[near], prepend=np.uint64(0))), "after_any": np.packbits(after_any),
+                block = {"common": _planes(np.diff(place[near[:known]], prepend=0)),
+                         "words": _planes(np.diff(hashes[near[known:]], prepend=np.uint64(0))), "after_any": np.packbits(after_any),
                          "logs": _planes(logs[near[after_any]].astype(np.float32).view(np.uint32)), "own": _planes(at_own),
                          "before": _planes(at_before), "after": _planes(at_after), "follows": np.packbits(follows[chosen]),
                          "of": _planes(of), "rows": there, "batch": row,
@@ -145,37 +165,44 @@ def _deal(shards: int, parts: dict[int, int], base: spelling.Spelling):
     return run
 
 
-def _words(block: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a block's words, and which of them follow another."""
-    words = np.cumsum(_join(block["words"]).view(np.uint64))
+def _words(block: dict, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a block's words, common ones first, and which of them follow another."""
+    words = np.concatenate([common[np.cumsum(_join(block["common"]))], np.cumsum(_join(block["words"]).view(np.uint64))])
     return words, np.unpackbits(block["after_any"], count=len(words)).astype(bool)
 
 
-def _unpack(packed: bytes) -> dict:
+def _unpack(packed: bytes, common: np.ndarray) -> dict:
     """A block as ``_deal`` made it, with plain numbers."""
     block = pickle.loads(zstandard.decompress(packed))
     for name in ("of", "own", "before", "after"):
         block[name] = _join(block[name]).astype(np.int32)
     block["follows"] = np.unpackbits(block["follows"], count=len(block["own"])).astype(bool)
-    block["words"], block["after_any"] = _words(block)
+    block["words"], block["after_any"] = _words(block, common)
     block["logs"] = _join(block["logs"]).astype(np.uint32).view(np.float32)
     return block
 
 
-def _ask_words(group: pd.DataFrame) -> pd.DataFrame:
-    """Each word that follows another in a shard, once."""
-    after = [words[follows] for words, follows in (_words(pickle.loads(zstandard.decompress(b))) for b in group["block"])]
-    return pd.DataFrame({"shard": group["shard"].iloc[0], "after": np.unique(np.concatenate(after)).view(np.int64)})
+def _ask_words(common: np.ndarray):
+    """Build the function that names each word that follows another in a shard once, but for the common ones."""
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        after = []
+        for packed in group["block"]:
+            block = pickle.loads(zstandard.decompress(packed))
+            words, follows = _words(block, common)
+            follows[:block["common"].shape[1]] = False
+            after.append(words[follows])
+        return pd.DataFrame({"shard": group["shard"].iloc[0], "after": np.unique(np.concatenate(after)).view(np.int64)})
+    return run
 
 
-def _ask_pairs(often: dict[int, int]):
+def _ask_pairs(often: dict[int, int], common: np.ndarray):
     """Build the function that counts, in the texts to learn from, each pair of a frequent word and the next one."""
     frequent = np.array(sorted(often), np.uint64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard, packed in zip(batch["shard"][batch["wide"]], batch["block"][batch["wide"]], strict=True):
-                b = _unpack(packed)
+                b = _unpack(packed, common)
                 words, on = b["words"].view(np.int64), b["follows"] & np.isin(b["words"], frequent)[b["own"]]
                 pairs, pair = np.unique(b["own"][on].astype(np.int64) * len(words) + b["after"][on], return_inverse=True)
                 counts = np.bincount(pair, b["learn"][b["of"][on]], len(pairs)).astype(np.int64)
@@ -183,33 +210,52 @@ def _ask_pairs(often: dict[int, int]):
     return run
 
 
-def _answers(dealt: DataFrame, counts: DataFrame, often: dict[int, int]) -> DataFrame:
+def _answers(dealt: DataFrame, counts: DataFrame, often: dict[int, int], common: np.ndarray) -> DataFrame:
     """For each shard what it must know of the whole corpus.
 
-    That is the count of each word that follows another, left out where it is one, as it is for most words.
+    That is the count of each word that follows another, left out for common words and where it is one, as it is for most words.
     For frequent words, whose texts lie in many shards, it is also the count of each pair with the next word.
     """
     words = counts.where(F.col("kind") == WORDS).select(F.col("item").alias("after"), "n")
     none = F.lit(0).cast("long")
-    single = dealt.groupBy("shard").applyInPandas(_ask_words, "shard int, after long").join(words, "after", "left").select(
+    single = dealt.groupBy("shard").applyInPandas(_ask_words(common), "shard int, after long").join(words, "after", "left").select(
         "shard", F.lit(False).alias("wide"), none.alias("middle"), "after", F.coalesce("n", none).alias("n"),
         none.alias("total"), none.alias("kinds"), none.alias("here")).where("n != 1")
     if not often:
         return single
     # The count in the shard itself stays a column, so that both uses of the pairs read the same shuffled rows.
-    wide = dealt.mapInPandas(_ask_pairs(often), "shard int, middle long, after long, n long").groupBy(
+    wide = dealt.mapInPandas(_ask_pairs(often, common), "shard int, middle long, after long, n long").groupBy(
         "shard", "middle", "after").agg(F.sum("n").alias("here"))
     pairs = wide.groupBy("middle", "after").agg(F.sum("here").alias("n"))
     middles = pairs.where("n > 0").groupBy("middle").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
     return single.unionByName(wide.join(pairs, ["middle", "after"]).join(F.broadcast(middles), "middle").withColumn("wide", F.lit(True)))
 
 
-def _score_shard(tokens: int, distinct: int, often: dict[int, int]):
-    """Build the function that learns one shard's trie and scores all tokens of the shard."""
+def _score_words(blocks: list[dict], scores: list[np.ndarray], mine: np.ndarray, base: np.ndarray, wide: pd.DataFrame) -> None:
+    """Learn what follows the words ``mine`` and add its scores to those of the texts."""
+    taught = [b["follows"] & mine[b["own"]] & b["learn"][b["of"]] for b in blocks]
+    before, middle, after = (np.concatenate([b[name][t] for b, t in zip(blocks, taught, strict=True)])
+                             for name in ("before", "own", "after"))
+    del taught
+    trie = TrigramTrie(before, middle, after, base, wide)
+    del before, middle, after
+    with tempfile.TemporaryDirectory() as folder:
+        to_disk([trie.next, trie.last, trie.follow, trie.chance, trie.longer, trie.head_rest], folder)
+        for b, score in zip(blocks, scores, strict=True):
+            on = np.flatnonzero(b["follows"] & mine[b["own"]])
+            # A trie answers faster when it is asked in the order of its levels.
+            order = np.argsort(b["own"][on].astype(np.int64) * len(base) + b["after"][on])
+            asked, values = on[order], np.empty(len(on))
+            values[order] = trie.score(b["before"][asked], b["own"][asked], b["after"][asked], base)
+            score += np.bincount(b["of"][on], values, len(score))
+
+
+def _score_shard(tokens: int, distinct: int, often: dict[int, int], common: np.ndarray, uses: np.ndarray, turn_tokens: int = 1_000_000):
+    """Build the function that learns from one shard and scores all its tokens, those of about ``turn_tokens`` at a time."""
     start = _hashes([START])[0]
 
     def run(group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        blocks = [_unpack(b) for b in group["block"]]
+        blocks = [_unpack(b, common) for b in group["block"]]
         words = np.unique(np.concatenate([b["words"] for b in blocks]))
         base = np.zeros(len(words))
         place = lambda column: np.searchsorted(words, column.to_numpy(np.int64).view(np.uint64))
@@ -218,7 +264,8 @@ def _score_shard(tokens: int, distinct: int, often: dict[int, int]):
         single, wide = known[~known["wide"].astype(bool)], known[known["wide"].astype(bool)]
         wide = wide.assign(middle=place(wide["middle"]), after=place(wide["after"]))
         if tokens:
-            everywhere = np.ones(len(words))
+            everywhere, at = np.ones(len(words)), _among(common, words)
+            everywhere[at < len(common)] = uses[at[at < len(common)]]
             everywhere[place(single["after"])] = single["n"]
             base = _add(np.maximum(everywhere - WORD_CUT, 0) / tokens, np.log10(WORD_CUT * distinct / tokens) + base)
         counts = np.zeros(len(words), np.int64)
@@ -228,26 +275,25 @@ def _score_shard(tokens: int, distinct: int, often: dict[int, int]):
                 b[name] = here[b[name]]
             b["first"] = words[b["own"]] == start
             b["before"][b["first"]] = -1
+            del b["words"], b["after_any"], b["logs"]  # the shard's own numbers stand for them from here on
             counts += np.bincount(b["own"][b["learn"][b["of"]]], minlength=len(words))
         for word, n in often.items():  # their tokens lie in many shards
             here = np.searchsorted(words, np.uint64(word))
             if here < len(words) and words[here] == np.uint64(word):
                 counts[here] = n
-        taught = [b["follows"] & b["learn"][b["of"]] for b in blocks]
-        before, middle, after = (np.concatenate([b[name][t] for b, t in zip(blocks, taught, strict=True)])
-                                 for name in ("before", "own", "after"))
-        del taught
-        trie = TrigramTrie(before, middle, after, base, wide)
-        del before, middle, after
+        # A trie takes far more memory while it is built than the tokens do, so large shards take their words in turns.
+        size = sum(np.bincount(b["own"], minlength=len(words)) for b in blocks)
+        turn = (np.cumsum(size) - size) // turn_tokens
+        scores = [np.zeros(len(b["rows"])) for b in blocks]
+        for now in np.unique(turn[size > 0]):
+            mine = turn == now
+            _score_words(blocks, scores, mine, base, wide[mine[wide["middle"].to_numpy(np.int64)]])
         plain, out = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1))), []
-        with tempfile.TemporaryDirectory() as folder:
-            to_disk([trie.next, trie.last, trie.follow, trie.chance, trie.longer, trie.head_rest], folder)
-            for b in blocks:
-                on, score, word = b["follows"], np.zeros(len(b["own"])), ~b["first"]
-                score[on] = trie.score(b["before"][on], b["own"][on], b["after"][on], base)
-                add = lambda values, b=b: np.bincount(b["of"], values, len(b["rows"]))
-                sums = add(word), add(word & (counts[b["own"]] > 0)), add(word * plain[b["own"]]), add(score)
-                out.append((b["batch"], zstandard.compress(pickle.dumps((b["rows"], b["keys"], b["learn"], sums), protocol=5), 1)))
+        for b, score in zip(blocks, scores, strict=True):
+            word = ~b["first"]
+            add = lambda values, b=b: np.bincount(b["of"], values, len(b["rows"]))
+            sums = add(word), add(word & (counts[b["own"]] > 0)), add(word * plain[b["own"]]), score
+            out.append((b["batch"], zstandard.compress(pickle.dumps((b["rows"], b["keys"], b["learn"], sums), protocol=5), 1)))
         return pd.DataFrame(out, columns=["batch", "sums"])
     return run
 
@@ -266,7 +312,7 @@ def _add_up(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", *,
-                shard_tokens: int = 3_000_000) -> DataFrame:
+                shard_tokens: int = 3_000_000, common_words: int = COMMON) -> DataFrame:
     """Score every text under an n-gram model of the texts where ``learn`` holds.
 
     A-Z are lower-cased; tokens are the words between ASCII white space and one end a text.
@@ -279,8 +325,9 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     word.  Each shard is told the corpus-wide counts of the words that follow there, and of the
     pairs of words that lie in many shards, so scores do not depend on the shards.  There a trie of the learned trigrams around these words is built in Elias-Fano
     levels, mapped from disk, and asked for all the shard's tokens.  The number of shards
-    follows the corpus, so none outgrows a task.  What reaches Spark's driver is the spelling
-    table, of fixed size, and at most two words a shard.
+    follows the corpus, so none outgrows a task.  Every task knows the ``common_words`` most frequent words with
+    their counts: blocks name them by place instead of hash, and no shard has to be told about them.  What reaches
+    Spark's driver is these words and the spelling table, both of fixed size, and at most two words a shard.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -294,9 +341,10 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     often = {r.item % (1 << 64): r.n for r in counts.where(
         F.col("kind").isin(WORDS, STARTS) & (F.col("n") > 0) & (2 * shards * F.col("n") >= tokens)).collect()}
     parts = {word: 1 + 2 * shards * n // tokens for word, n in often.items()}
-    dealt = rows.mapInPandas(_deal(shards, parts, spelling.Spelling(table)), "shard int, wide boolean, block binary").repartition("shard")
-    scored = (dealt.groupBy("shard").cogroup(_answers(dealt, counts, often).groupBy("shard"))
-              .applyInPandas(_score_shard(tokens, distinct, often), "batch long, sums binary")
+    common, uses = _common(counts, common_words)
+    dealt = rows.mapInPandas(_deal(shards, parts, spelling.Spelling(table), common), "shard int, wide boolean, block binary").repartition("shard")
+    scored = (dealt.groupBy("shard").cogroup(_answers(dealt, counts, often, common).groupBy("shard"))
+              .applyInPandas(_score_shard(tokens, distinct, often, common, uses), "batch long, sums binary")
               .groupBy("batch").applyInPandas(_add_up, "key long, learn boolean, n_tokens long, n_known long, "
                                                        "base_score double, score double"))
     return (scored

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -26,10 +25,12 @@ class EliasFano:
         self.size = len(values)
         top = int(values[-1]) if self.size else 0
         self.low_bits = max(0, (top // max(self.size, 1)).bit_length() - 1)
-        self.low = _pack(values & np.uint64((1 << self.low_bits) - 1), self.low_bits)
-        high = (values >> np.uint64(self.low_bits)).astype(np.int64) + np.arange(self.size)
+        self.low = _pack(values, self.low_bits)
+        high = (values >> np.uint64(self.low_bits)).view(np.int64)
+        high += np.arange(self.size)
         bits = np.zeros((int(high[-1] if self.size else 0) // 64 + 2) * 64, bool)
         bits[high] = True
+        del high
         self.high = np.packbits(bits, bitorder="little")
         self.ones = np.append(0, np.cumsum(_ONES[self.high].reshape(-1, 8).sum(1, dtype=np.int64))).astype(np.int64)
         self.zeros = np.arange(len(self.ones)) * 64 - self.ones
@@ -70,12 +71,15 @@ class EliasFano:
         return found
 
 
-def _pack(values: np.ndarray, width: int) -> np.ndarray:
-    """Values of ``width`` bits one after the other, with room to read eight bytes anywhere."""
-    if not width:
-        return np.zeros(8, np.uint8)
-    bits = np.unpackbits(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :(width + 7) // 8], axis=1, bitorder="little")
-    return np.concatenate([np.packbits(bits[:, :width].ravel(), bitorder="little"), np.zeros(8, np.uint8)])
+def _pack(values: np.ndarray, width: int, step: int = 1 << 16) -> np.ndarray:
+    """The low ``width`` bits of values one after the other, with room to read eight bytes anywhere.
+
+    Bits take a byte each on the way, so only ``step`` values, a multiple of eight, are taken apart at a time."""
+    packed = []
+    for i in range(0, len(values) if width else 0, step):
+        bits = np.unpackbits(values[i:i + step].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :(width + 7) // 8], axis=1, bitorder="little")
+        packed.append(np.packbits(bits[:, :width].ravel(), bitorder="little"))
+    return np.concatenate([*packed, np.zeros(8, np.uint8)])
 
 
 def _unpack(packed: np.ndarray, width: int, index: np.ndarray) -> np.ndarray:
@@ -124,9 +128,10 @@ def to_disk(parts: list, folder: str) -> None:
             if isinstance(value, EliasFano):
                 to_disk([value], folder)
             elif isinstance(value, np.ndarray) and value.nbytes > 4096:
-                path = Path(tempfile.mkstemp(suffix=".npy", dir=folder)[1])
-                np.save(path, value)
-                setattr(part, name, np.load(path, mmap_mode="r"))
+                # The file is closed, or its space would stay taken after the folder is gone.
+                with tempfile.NamedTemporaryFile(suffix=".npy", dir=folder, delete=False) as file:
+                    np.save(file, value)
+                setattr(part, name, np.load(file.name, mmap_mode="r"))
 
 
 #: What is taken off every count of a pair and of a triple, the same for any part of a corpus.
@@ -167,21 +172,23 @@ class TrigramTrie:
         self.rest = np.where(total > 0, cut * kinds / np.maximum(total, 1), 1.0)
         chance = (pair_count - cut) / np.maximum(total[pair_middle], 1) + self.rest[pair_middle] * 10.0 ** base[pair_word]
         self.chance = Codes(np.log10(chance))
+        first = np.searchsorted(pair_middle, np.arange(middles))
+        del pairs, pair_middle, pair_word, pair_count
 
         deep = before >= 0
         before, middle, pair = before[deep], middle[deep], pair[deep]
-        place = (pair - np.searchsorted(pair_middle, np.arange(middles))[middle]).astype(np.int32)
+        place = (pair - first[middle]).astype(np.int32)
         del pair
         head = middle * befores + before
         del deep, middle, before
         heads, head = np.unique(head, return_inverse=True)
         head = head.astype(np.int32)
         self.last = Level(middles, heads // befores, heads % befores, befores)
-        first = np.searchsorted(pair_middle, np.arange(middles))
         width = int(place.max(initial=0)) + 1
         triples, count = np.unique(head.astype(np.int64) * width + place, return_counts=True)
         del place
-        triple_head, triple_place = triples // width, triples % width
+        triple_head, triple_place = (triples // width).astype(np.int32), (triples % width).astype(np.int32)
+        del triples
         self.follow = Level(len(heads), triple_head, triple_place, width)
         cut = TRIPLE_CUT
         total, kinds = np.bincount(head, minlength=len(heads)), np.bincount(triple_head, minlength=len(heads))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import html_blocks, langid, lm_scoring, main_text, mixing, packing, pii, quotes, simhash
-from ledgerloom.llm.ngram_trie import EliasFano
+from ledgerloom.llm.ngram_trie import EliasFano, to_disk
 from ledgerloom.llm.spelling import ROWS, Spelling
 from ledgerloom.llm.tokens import CachedTokenizer
 
@@ -186,6 +186,26 @@ def test_tokens_travel_in_small_blocks(spark):
     assert blocks.agg(F.sum(F.length("block"))).first()[0] < 26 * 400 * 501
 
 
+def test_common_words_travel_without_their_hashes(spark):
+    rng = random.Random(9)  # made-up words, all of them known to every task
+    words = [f"w{i}" for i in range(20_000)]
+    rows = [(i, " ".join(rng.choices(words, k=500)), True) for i in range(400)]
+    common = lm_scoring._hashes([w.encode() for w in words])
+    deal = lm_scoring._deal(20, {}, Spelling(np.arange(ROWS * 256) % 97.0), common)
+    blocks = spark.createDataFrame(rows, "key long, text string, learn boolean").coalesce(1).mapInPandas(deal, "shard int, wide boolean, block binary")
+    assert blocks.agg(F.sum(F.length("block"))).first()[0] < 12 * 400 * 501
+
+
+def test_scores_do_not_depend_on_common_words(spark):
+    rng = random.Random(10)
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(rng.choices(words, [1 / (n + 1) for n in range(400)], k=60))) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    none, some, most = ({r.doc_id: r.score for r in lm_scoring.score_texts(
+        table, F.col("doc_id") % 5 != 1, shard_tokens=5_000, common_words=n).collect()} for n in (0, 40, 1 << 18))
+    assert none == pytest.approx(some) and none == pytest.approx(most)
+
+
 def test_first_words_are_scored_after_a_start(spark):
     rows = [(i, "hello " + "a b c d e f g h " * 10, True) for i in range(200)] + [(i, "hello", True) for i in range(200, 300)]
     table = spark.createDataFrame([*rows, (900, "hello", False), (901, "a", False)], "doc_id long, text string, learn boolean")
@@ -226,6 +246,13 @@ def test_elias_fano_reads_and_finds():
         assert ((at >= 0) == np.isin(asked, values)).all() and (values[at[at >= 0]] == asked[at >= 0]).all()
 
 
+def test_arrays_on_disk_leave_no_file_open(tmp_path):
+    values = np.arange(0, 1 << 20, 7)
+    coded, before = EliasFano(values), len(os.listdir("/proc/self/fd"))
+    to_disk([coded], str(tmp_path))
+    assert len(os.listdir("/proc/self/fd")) == before and (coded[np.arange(len(values))] == values).all()
+
+
 def test_article_text(spark):
     filler = "some words that tell of nothing much here. " * 3
     html = (f"<html><title>no</title><nav><a href=x>Home</a></nav><div class=ad>Buy it now</div><article><h1>Title &amp; more</h1>"
